@@ -173,7 +173,9 @@ class LogitFit:
         return self.deviance + 2.0 * (len(self.terms) + 1)
 
     def std_errors(self) -> np.ndarray:
-        return np.sqrt(np.diag(np.linalg.inv(self.hessian)))
+        """Square roots of the diagonal of the inverse Fisher information
+        (pseudo-inverse, so a coefficient of a constant column gets 0)."""
+        return np.sqrt(np.clip(np.diag(np.linalg.pinv(self.hessian)), 0.0, None))
 
 
 def _eta(coef: Sequence[float], terms: Sequence[str]) -> Column:
@@ -183,32 +185,78 @@ def _eta(coef: Sequence[float], terms: Sequence[str]) -> Column:
     return expr
 
 
-def _log1p_exp(eta: Column) -> Column:
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+def _stat_count(p: int) -> int:
+    # log-likelihood, gradient (p+1), upper triangle of the Hessian
+    return 1 + (p + 1) + (p + 1) * (p + 2) // 2
 
 
-def _gram_aggs(prefix: str, coef: Sequence[float], terms: Sequence[str], label: str) -> list[Column]:
-    """Aggregates of one Newton step: gradient, Hessian entries, log-likelihood."""
-    eta = _eta(coef, terms)
-    p = sigmoid(eta)
-    w = p * (F.lit(1.0) - p)
-    y = F.col(label)
-    xs: list[Column] = [F.lit(1.0)] + [F.col(t) for t in terms]
-    aggs = [F.sum(y * eta - _log1p_exp(eta)).alias(f"{prefix}ll")]
-    for j, xj in enumerate(xs):
-        aggs.append(F.sum(xj * (y - p)).alias(f"{prefix}g{j}"))
-        for k in range(j, len(xs)):
-            aggs.append(F.sum(w * xj * xs[k]).alias(f"{prefix}h{j}_{k}"))
-    return aggs
+def gram_pass(
+    data: DataFrame, label: str, models: Sequence[tuple[Sequence[str], np.ndarray]]
+) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """One distributed pass: log-likelihood, gradient and Hessian of each model.
 
-
-def _unpack(row, prefix: str, dim: int) -> tuple[float, np.ndarray, np.ndarray]:
-    g = np.array([row[f"{prefix}g{j}"] for j in range(dim)], dtype=float)
-    h = np.zeros((dim, dim))
-    for j in range(dim):
-        for k in range(j, dim):
-            h[j, k] = h[k, j] = row[f"{prefix}h{j}_{k}"]
-    return float(row[f"{prefix}ll"]), g, h
+    Every task reduces its Arrow batches with numpy to one partial vector per
+    model and emits it as ``(pos, value)`` rows; Spark sums them by position
+    (a partial aggregation), and only the summed statistics, a few hundred
+    numbers, reach the driver. The coefficients travel with the function, so
+    the plan stays the same from pass to pass and is not recompiled.
+    """
+    cols = [label] + sorted({t for terms, _ in models for t in terms})
+    specs = [(list(terms), np.asarray(coef, dtype=float)) for terms, coef in models]
+    offsets = []
+    total = 0
+    for terms, _ in specs:
+        offsets.append(total)
+        total += _stat_count(len(terms))
+    label_name = label
+
+    # Self-contained (numpy and pandas only), so executors need not import
+    # this package to run it.
+    def reduce_partition(batches):
+        import numpy
+        import pandas
+
+        acc = numpy.zeros(total)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            y = pdf[label_name].to_numpy(dtype=float)
+            for (terms, coef), off in zip(specs, offsets):
+                x = numpy.column_stack([numpy.ones(len(pdf))] + [pdf[t].to_numpy(dtype=float) for t in terms])
+                eta = x @ coef
+                prob = numpy.exp(-numpy.logaddexp(0.0, -eta))
+                w = prob * (1.0 - prob)
+                k = len(terms) + 1
+                acc[off] += float(numpy.sum(y * eta - numpy.logaddexp(0.0, eta)))
+                acc[off + 1 : off + 1 + k] += x.T @ (y - prob)
+                h = (x * w[:, None]).T @ x
+                upper = h[numpy.triu_indices(k)]
+                acc[off + 1 + k : off + 1 + k + len(upper)] += upper
+        yield pandas.DataFrame({"pos": numpy.arange(total, dtype=numpy.int32), "value": acc})
+
+    partials = data.select(*cols).mapInPandas(reduce_partition, "pos int, value double")
+    sums = partials.groupBy("pos").agg(F.sum("value").alias("value")).collect()
+    vec = np.zeros(total)
+    for r in sums:
+        vec[r["pos"]] = r["value"]
+    out = []
+    for (terms, _), off in zip(specs, offsets):
+        k = len(terms) + 1
+        ll = float(vec[off])
+        g = vec[off + 1 : off + 1 + k].copy()
+        h = np.zeros((k, k))
+        h[np.triu_indices(k)] = vec[off + 1 + k : off + _stat_count(k - 1)]
+        h = h + np.triu(h, 1).T
+        out.append((ll, g, h))
+    return out
+
+
+def newton_step(h: np.ndarray, g: np.ndarray) -> np.ndarray:
+    """Solve ``h d = g``; least squares when ``h`` is singular (a constant column)."""
+    try:
+        return np.linalg.solve(h, g)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(h, g, rcond=None)[0]
 
 
 def model_frame(df: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
@@ -249,17 +297,10 @@ def fit_logits(
         active = [m for m in range(len(models)) if not done[m]]
         if not active:
             break
-        aggs: list[Column] = []
-        for m in active:
-            aggs += _gram_aggs(f"m{m}_", coefs[m], models[m], label)
-        row = data.agg(*aggs).first()
-        for m in active:
-            ll, g, h = _unpack(row, f"m{m}_", len(models[m]) + 1)
+        stats = gram_pass(data, label, [(models[m], coefs[m]) for m in active])
+        for m, (ll, g, h) in zip(active, stats):
             hess[m] = h
-            try:
-                step = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
+            step = newton_step(h, g)
             prev = lls[m]
             lls[m] = ll
             iters[m] += 1
@@ -396,13 +437,13 @@ class LassoProblem:
         self.T = t
         self.passes = 0
         self._cache: tuple[np.ndarray, float, np.ndarray, np.ndarray] | None = None
+        self._center: np.ndarray | None = None
 
     def _pass(self, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         if self._cache is not None and np.array_equal(self._cache[0], beta):
             return self._cache[1], self._cache[2], self._cache[3]
-        row = self.data.agg(*_gram_aggs("q_", beta, self.terms, self.label)).first()
+        ll, g, h = gram_pass(self.data, self.label, [(self.terms, beta)])[0]
         self.passes += 1
-        ll, g, h = _unpack(row, "q_", len(self.terms) + 1)
         self._cache = (beta.copy(), ll, g, h)
         return ll, g, h
 
@@ -413,39 +454,46 @@ class LassoProblem:
         return g
 
     def solve(self, lam: float, gamma: np.ndarray, max_outer: int = 100, tol: float = 1e-9) -> tuple[np.ndarray, float]:
-        """Minimise at ``lam`` from a warm start (standardised coefficients)."""
+        """Minimise at ``lam`` from a warm start (standardised coefficients).
+
+        Each outer step builds the quadratic model of the smooth part at the
+        last evaluated point (one distributed pass, reused when the point has
+        not changed) and solves the penalised model by coordinate descent.
+        The fit is accepted once the solution stays within ``tol`` of the
+        point the model was built at.
+        """
         p = len(self.terms)
         active = np.array([True] + [s > 0 for s in self.sds])
+        center = self._center if self._center is not None else gamma.copy()
+        new = gamma.copy()
         ll = float("nan")
         for _ in range(max_outer):
-            beta = self.T @ gamma
-            ll, g, h = self._pass(beta)
-            # Quadratic model in gamma: 1/2 d'A d - r'd, d = gamma - gamma0.
+            ll, g, h = self._pass(self.T @ center)
             a = self.T.T @ (h / self.n) @ self.T
             r = self.T.T @ (g / self.n)
-            new = gamma.copy()
             for _sweep in range(10_000):
                 biggest = 0.0
                 for j in range(p + 1):
                     if not active[j] or a[j, j] <= 0:
-                        new[j] = 0.0 if j > 0 and not active[j] else new[j]
+                        if j > 0:
+                            new[j] = 0.0
                         continue
-                    grad_j = a[j] @ (new - gamma) - r[j]
+                    grad_j = a[j] @ (new - center) - r[j]
                     z = a[j, j] * new[j] - grad_j
-                    if j == 0:
-                        val = z / a[j, j]
-                    else:
-                        val = math.copysign(max(abs(z) - lam, 0.0), z) / a[j, j]
+                    val = z / a[j, j] if j == 0 else math.copysign(max(abs(z) - lam, 0.0), z) / a[j, j]
                     biggest = max(biggest, abs(val - new[j]))
                     new[j] = val
-                if biggest < 1e-13:
+                if biggest < 1e-14:
                     break
-            moved = float(np.max(np.abs(new - gamma)))
-            gamma = new
-            if moved < tol:
+            step = new - center
+            if float(np.max(np.abs(step))) < tol:
+                # Log-likelihood at the accepted point from the quadratic model.
+                d = self.T @ step
+                ll = ll + float(g @ d) - 0.5 * float(d @ h @ d)
                 break
-        ll, _, _ = self._pass(self.T @ gamma)
-        return gamma, ll
+            center = new.copy()
+        self._center = center
+        return new.copy(), ll
 
     def coefficients(self, gamma: np.ndarray) -> np.ndarray:
         return self.T @ gamma
@@ -453,6 +501,7 @@ class LassoProblem:
     def path(self, steps: int = S.LASSO_PATH_STEPS, min_ratio: float = S.LASSO_PATH_MIN_RATIO) -> list[LassoFit]:
         lams = [self.lambda_max * (min_ratio ** (k / (steps - 1))) for k in range(steps)] if steps > 1 else [self.lambda_max]
         gamma = self.initial()
+        self._center = None
         fits = []
         for lam in lams:
             gamma, ll = self.solve(lam, gamma)
@@ -460,6 +509,7 @@ class LassoProblem:
         return fits
 
     def fit(self, lam: float) -> LassoFit:
+        self._center = None
         gamma, ll = self.solve(lam, self.initial())
         return LassoFit(lam, self.coefficients(gamma), ll, self.passes)
 
