@@ -23,31 +23,57 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def read_lines(spark: SparkSession, path: str, file_col: str = "file") -> DataFrame:
+def read_lines(spark: SparkSession, path, file_col: str = "file", base: str | None = None) -> DataFrame:
     """Read text files as ``(file, line_no, line)`` with 1-based line numbers per file.
 
-    Lines split on ``\\n`` only, so a carriage return stays part of its line.
-    A file may be split across tasks: within a split, lines come in order, so
-    a line's number is its position in its split plus the line count of the
-    file's earlier splits. The per-split counts form a small table (one row
-    per split) whose running sums give the offsets.
+    ``path`` is a folder, a file or a list of them. When the folder is
+    partitioned by ``file=<name>`` directories, the file name is that
+    partition value; otherwise it is the file's path. Lines split on ``\\n``
+    only, so a carriage return stays part of its line.
+
+    A file may be split across tasks: within a split, lines come in order,
+    so a line's number is its position in its split plus the line count of
+    the file's earlier splits. The per-split counts form a small table (one
+    row per split) whose running sums give the offsets.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    reader = spark.read.option("lineSep", "\n")
+    if base is not None:
+        reader = reader.option("basePath", base)
+    text = reader.text(path if isinstance(path, str) else list(path))
+    name = F.col(file_col) if file_col in text.columns else F.col("_metadata.file_path")
+    raw = text.select(
         F.col("value").alias("line"),
+        name.cast("string").alias("_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    split_key = ["_path", "_start"]
+    split_key = ["_name", "_path", "_start"]
     splits = raw.groupBy(*split_key).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    per_file = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = Window.partitionBy("_name").orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
-    lines = raw.join(_broadcast_if_small(offsets), split_key).select(
-        F.col("_path").alias(file_col),
+    return raw.join(_broadcast_if_small(offsets), split_key).select(
+        F.col("_name").alias(file_col),
         (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
         "line",
     )
-    return lines
+
+
+def write_lines_by_file(lines: DataFrame, path: str, file_col: str = "file", mode: str = "overwrite") -> None:
+    """Write ``(file, line_no, line)`` rows as one text file per source file, lines in order.
+
+    The folder is partitioned by ``file=<name>``; all lines of one file go to
+    one task, sorted by line number, so they are written in order.
+    """
+    (
+        lines.repartition(F.col(file_col))
+        .sortWithinPartitions(file_col, "line_no")
+        .select(file_col, F.col("line").alias("value"))
+        .write.mode(mode)
+        .partitionBy(file_col)
+        .option("lineSep", "\n")
+        .text(path)
+    )
 
 
 def _broadcast_if_small(df: DataFrame, limit: int = 2_000_000) -> DataFrame:
@@ -59,6 +85,38 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
+INT_TOKEN = r"[+-]?[0-9]+"
+DOUBLE_TOKEN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def _null_token_pattern(null_tokens: Sequence[str]) -> str:
+    import re
+
+    return "|".join(re.escape(t) for t in null_tokens)
+
+
+def _field_pattern(dtype: T.DataType, null_tokens: Sequence[str], sep: str) -> str:
+    import re
+
+    nulls = _null_token_pattern(null_tokens)
+    if isinstance(dtype, T.StringType):
+        body = f"[^{re.escape(sep)}]*"
+    elif isinstance(dtype, (T.IntegerType, T.LongType)):
+        body = INT_TOKEN
+    elif isinstance(dtype, T.DoubleType):
+        body = DOUBLE_TOKEN
+    else:
+        raise TypeError(f"unsupported field type {dtype}")
+    return f"(?:{body}|{nulls})" if nulls else f"(?:{body})"
+
+
+def line_pattern(columns: Sequence[tuple[str, T.DataType]], null_tokens: Sequence[str], sep: str = ",") -> str:
+    """One regex that accepts a line whose fields all have the right form."""
+    import re
+
+    return "^" + re.escape(sep).join(_field_pattern(t, null_tokens, sep) for _, t in columns) + "$"
+
+
 def typed_field(text: Column, dtype: T.DataType, null_tokens: Sequence[str]) -> tuple[Column, Column]:
     """(value, ok) for one text field of the given type.
 
@@ -79,6 +137,16 @@ def typed_field(text: Column, dtype: T.DataType, null_tokens: Sequence[str]) ->
     return F.when(~is_null, value), is_null | value.isNotNull()
 
 
+def _cast_name(dtype: T.DataType) -> str | None:
+    if isinstance(dtype, T.IntegerType):
+        return "int"
+    if isinstance(dtype, T.LongType):
+        return "bigint"
+    if isinstance(dtype, T.DoubleType):
+        return "double"
+    return None
+
+
 def parse_delimited(
     lines: DataFrame,
     columns: Sequence[tuple[str, T.DataType]],
@@ -92,8 +160,9 @@ def parse_delimited(
     A trailing carriage return is removed and empty lines are skipped. With
     ``header`` a line equal to the column names joined by ``sep`` is skipped
     as well. A line must have exactly one field per column and every field
-    must parse; otherwise it goes to the quarantine ``(keep..., line,
-    reason)``.
+    must have its column's form (one regex over the whole line checks all of
+    them) and fit its type's range; otherwise it goes to the quarantine
+    ``(keep..., line, reason)``.
     """
     names = [c for c, _ in columns]
     text = strip_cr(F.col("line"))
@@ -101,18 +170,44 @@ def parse_delimited(
     if header:
         base = base.where(F.col("_text") != F.lit(sep.join(names)))
     fields = F.split(F.col("_text"), sep_pattern(sep), -1)
-    base = base.withColumn("_fields", fields)
-    parsed: list[Column] = []
-    checks: list[tuple[str, Column]] = []
-    for i, (name, dtype) in enumerate(columns):
-        value, ok = typed_field(F.get(F.col("_fields"), i), dtype, null_tokens)
-        parsed.append(value.alias(name))
-        checks.append((name, ok))
-    reason = F.when(F.size("_fields") != F.lit(len(columns)), F.concat(F.lit("expected "), F.lit(str(len(columns))), F.lit(" fields, got "), F.size("_fields").cast("string")))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(f"bad value in {name}"))
-    checked = base.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(*keep, *parsed)
+    # Validated lines are converted by the built-in CSV reader: NULL tokens
+    # are blanked first (a blank field reads as NULL), quoting is off, and a
+    # number that does not fit its type marks the record as corrupt.
+    nulls = [t for t in null_tokens if t != ""]
+    normalised = F.col("_text")
+    if nulls:
+        import re
+
+        esc = re.escape(sep)
+        normalised = F.regexp_replace(
+            normalised, f"(?<=^|{esc})(?:{_null_token_pattern(nulls)})(?={esc}|$)", ""
+        )
+    ddl = ", ".join(f"`{n}` {t.simpleString()}" for n, t in columns) + ", `_corrupt` string"
+    options = {
+        "sep": sep,
+        "quote": "\u0000",
+        "escape": "\u0000",
+        "nullValue": "",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "_corrupt",
+    }
+    staged = base.select(
+        *keep,
+        "line",
+        F.size(fields).alias("_n"),
+        F.col("_text").rlike(line_pattern(columns, null_tokens, sep)).alias("_form_ok"),
+        F.from_csv(normalised, ddl, options).alias("_v"),
+    )
+    reason = (
+        F.when(
+            F.col("_n") != F.lit(len(columns)),
+            F.concat(F.lit(f"expected {len(columns)} fields, got "), F.col("_n").cast("string")),
+        )
+        .when(~F.col("_form_ok"), F.lit("a field is not a value of its column's type"))
+        .when(F.col("_v._corrupt").isNotNull(), F.lit("a number is out of its column's range"))
+    )
+    checked = staged.withColumn("reason", reason)
+    good = checked.where(F.col("reason").isNull()).select(*keep, *[F.col(f"_v.{n}").alias(n) for n in names])
     bad = checked.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
     return good, bad
 
