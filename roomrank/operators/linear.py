@@ -480,7 +480,14 @@ class LassoProblem:
                         continue
                     grad_j = a[j] @ (new - center) - r[j]
                     z = a[j, j] * new[j] - grad_j
-                    val = z / a[j, j] if j == 0 else math.copysign(max(abs(z) - lam, 0.0), z) / a[j, j]
+                    if j == 0:
+                        val = z / a[j, j]
+                    elif abs(z) <= lam * (1.0 + 1e-10):
+                        # At the threshold (as at lambda_max) round-off must not
+                        # admit a coefficient of size 1e-17.
+                        val = 0.0
+                    else:
+                        val = math.copysign(abs(z) - lam, z) / a[j, j]
                     biggest = max(biggest, abs(val - new[j]))
                     new[j] = val
                 if biggest < 1e-14:
