@@ -48,14 +48,35 @@ def dot(a: Column, b: Column) -> Column:
     )
 
 
-def factor_score(mu: float | Column, pu: Column, bu: Column, qi: Column, bi: Column) -> Column:
-    """Biased factor prediction ``mu + Bu + Bi + Pu.Qi``; missing parts count as 0."""
+def dot_fixed(a: Column, b: Column, length: int) -> Column:
+    """Dot product over the first ``length`` positions, as one arithmetic expression.
+
+    Same value as ``dot`` for arrays of at most ``length`` elements (a
+    missing or NULL element adds nothing, products are added in position
+    order from 0.0), but without lambda functions, so it compiles into the
+    surrounding generated code. NULL if either array is NULL.
+    """
+    total: Column = F.lit(0.0)
+    for i in range(length):
+        total = total + F.coalesce(F.get(a, i) * F.get(b, i), F.lit(0.0))
+    return F.when(a.isNotNull() & b.isNotNull(), total)
+
+
+def factor_score(
+    mu: float | Column, pu: Column, bu: Column, qi: Column, bi: Column, length: int | None = None
+) -> Column:
+    """Biased factor prediction ``mu + Bu + Bi + Pu.Qi``; missing parts count as 0.
+
+    With ``length`` (the model's rank) the dot product is the fixed-length
+    expression; otherwise a lambda over the arrays.
+    """
     mu_col = mu if isinstance(mu, Column) else F.lit(float(mu))
+    product = dot_fixed(pu, qi, length) if length is not None else dot(pu, qi)
     return (
         mu_col
         + F.coalesce(bu, F.lit(0.0))
         + F.coalesce(bi, F.lit(0.0))
-        + F.coalesce(dot(pu, qi), F.lit(0.0))
+        + F.coalesce(product, F.lit(0.0))
     )
 
 

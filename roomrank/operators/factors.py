@@ -38,6 +38,10 @@ class FactorModel:
     users: DataFrame  # srch_id, factors, bias
     items: DataFrame  # prop_id, factors, bias
     mu: float
+    rank: int | None = None  # longest factor array, when known
+
+    def score(self, pu, bu, qi, bi):
+        return factor_score(self.mu, pu, bu, qi, bi, self.rank)
 
 
 def average_factor_model(user_parts: DataFrame, item_parts: DataFrame, mu: float = S.FACTOR_MU) -> FactorModel:
@@ -48,7 +52,7 @@ def average_factor_model(user_parts: DataFrame, item_parts: DataFrame, mu: float
     )
     users = average_vectors(user_parts, "srch_id", length=length)
     items = average_vectors(item_parts, "prop_id", length=length)
-    return FactorModel(users, items, mu)
+    return FactorModel(users, items, mu, length)
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -65,9 +69,7 @@ def predict_ratings(pairs: DataFrame, model: FactorModel, keep: tuple[str, ...]
         model.items.select("prop_id", F.col("factors").alias("Qi"), F.col("bias").alias("Bi"))
     )
     joined = pairs.join(users, "srch_id", "left").join(items, "prop_id", "left")
-    return joined.withColumn(
-        "predicted", factor_score(model.mu, F.col("Pu"), F.col("Bu"), F.col("Qi"), F.col("Bi"))
-    )
+    return joined.withColumn("predicted", model.score(F.col("Pu"), F.col("Bu"), F.col("Qi"), F.col("Bi")))
 
 
 def seen_sets(impressions: DataFrame, users: DataFrame, with_null: bool = False) -> DataFrame:
@@ -139,7 +141,7 @@ def candidate_pairs(
         "Bu",
         "Qi",
         "Bi",
-        factor_score(model.mu, F.col("Pu"), F.col("Bu"), F.col("Qi"), F.col("Bi")).alias("predicted"),
+        model.score(F.col("Pu"), F.col("Bu"), F.col("Qi"), F.col("Bi")).alias("predicted"),
     )
 
 
@@ -281,4 +283,4 @@ def train_factors(
     to_double = F.transform(F.col("factors"), lambda v: v.cast("double"))
     users = users_b.join(uf, "srch_id", "left").select("srch_id", to_double.alias("factors"), F.col("bu").alias("bias"))
     items = items_b.join(itf, "prop_id", "left").select("prop_id", to_double.alias("factors"), F.col("bi").alias("bias"))
-    return FactorModel(users, items, mu)
+    return FactorModel(users, items, mu, rank)

@@ -113,36 +113,53 @@ def predict_sparse(rows: DataFrame, weights: Mapping[int, float], threshold: flo
 
 
 def dense_from_sparse(col: str, size: int) -> Column:
-    """Sparse entries to a dense array of ``size`` doubles (feature i at i-1)."""
-    def at(i: int) -> Column:
-        hits = F.filter(F.col(col), lambda e: e["feature"] == F.lit(i))
-        return F.coalesce(F.get(F.transform(hits, lambda e: e["value"]), 0), F.lit(0.0))
+    """Sparse entries to ``size`` dense columns' values (feature i at position i-1, absent = 0)."""
+    lookup = F.map_from_entries(F.filter(F.col(col), lambda e: e["feature"].between(1, size)))
+    return F.array(*[F.coalesce(F.element_at(lookup, F.lit(i)), F.lit(0.0)) for i in range(1, size + 1)])
 
-    return F.array(*[at(i) for i in range(1, size + 1)])
 
+def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_iter: int = 50) -> DataFrame:
+    """Fit an unpenalised logistic model with intercept on sparse rows; return ``(feature, weight)``.
 
-def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_iter: int = 200, tol: float = 1e-9) -> DataFrame:
-    """Fit an unpenalised logistic model with intercept; return ``(feature, weight)``.
+    Entries are laid out as dense columns (absent = 0) and fitted with
+    ``train_logistic_dense``.
+    """
+    names = [f"x{i}" for i in range(1, size + 1)]
+    dense = sparse.select(F.col("label").cast("double").alias("label"), dense_from_sparse("features", size).alias("_x"))
+    frame = dense.select("label", *[F.get(F.col("_x"), i).alias(n) for i, n in enumerate(names)])
+    return train_logistic_dense(frame, "label", names, list(range(1, size + 1)), max_iter)
+
+
+def train_logistic_dense(
+    rows: DataFrame, label: str, columns: Sequence[str], features: Sequence[int], max_iter: int = 50
+) -> DataFrame:
+    """Unpenalised logistic fit on dense columns (NULL counts as 0) as ``(feature, weight)``.
 
-    Features that are zero (absent) in every row are left out of the fit and
-    of the model. The fit is MLlib's distributed L-BFGS.
+    Newton-Raphson with one distributed pass per step (``fit_logits``) over
+    a cached frame, which converges in a handful of passes where a
+    first-order solver needs hundreds. A column that is 0 in every row has
+    a zero Hessian diagonal at the first pass; it is left out of the fit and
+    of the model.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    spark = sparse.sparkSession
-    dense = sparse.select(F.col("label").cast("double").alias("label"), dense_from_sparse("features", size).alias("x"))
-    present = dense.agg(
-        *[F.count_if(F.get(F.col("x"), i) != F.lit(0.0)).alias(f"f{i + 1}") for i in range(size)]
-    ).first()
-    used = [i + 1 for i in range(size) if present[f"f{i + 1}"] > 0]
-    vec = array_to_vector(F.array(*[F.get(F.col("x"), i - 1) for i in used])) if used else array_to_vector(F.array(F.lit(0.0)))
-    data = dense.select("label", vec.alias("features"))
-    lr = LogisticRegression(maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True, standardization=True)
-    fitted = lr.fit(data)
-    coefs = fitted.coefficients.toArray().tolist() if used else []
-    rows = [(S.INTERCEPT_FEATURE, float(fitted.intercept))] + [(i, float(w)) for i, w in zip(used, coefs)]
-    return spark.createDataFrame(rows, "feature int, weight double")
+    from pyspark import StorageLevel
+
+    from roomrank.session import spread
+
+    spark = rows.sparkSession
+    names = [f"_f{i}" for i in range(len(columns))]
+    frame = rows.select(
+        F.col(label).cast("double").alias("label"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(n) for c, n in zip(columns, names)],
+    )
+    frame = spread(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _, _, h = gram_pass(frame, "label", [(names, np.zeros(len(names) + 1))])[0]
+        used = [i for i in range(len(names)) if h[i + 1, i + 1] > 0]
+        fit = fit_logits(frame, "label", [[names[i] for i in used]], max_iter=max_iter)[0]
+    finally:
+        frame.unpersist()
+    out = [(S.INTERCEPT_FEATURE, float(fit.coef[0]))] + [(int(features[i]), float(w)) for i, w in zip(used, fit.coef[1:])]
+    return spark.createDataFrame(out, "feature int, weight double")
 
 
 # --------------------------------------------------------------------------
@@ -271,6 +288,7 @@ def fit_logits(
     models: Sequence[Sequence[str]],
     max_iter: int = 50,
     tol: float = 1e-10,
+    starts: Sequence[np.ndarray | None] | None = None,
 ) -> list[LogitFit]:
     """Fit several logistic models on the same rows by Newton-Raphson (IRLS).
 
@@ -284,9 +302,13 @@ def fit_logits(
     n_rows = int(ybar_row["n"])
     ybar = float(ybar_row["ybar"]) if ybar_row["ybar"] is not None else 0.5
     ybar = min(max(ybar, 1e-12), 1 - 1e-12)
-    for terms in models:
-        c = np.zeros(len(terms) + 1)
-        c[0] = math.log(ybar / (1 - ybar))
+    for m, terms in enumerate(models):
+        start = starts[m] if starts is not None else None
+        if start is not None:
+            c = np.asarray(start, dtype=float).copy()
+        else:
+            c = np.zeros(len(terms) + 1)
+            c[0] = math.log(ybar / (1 - ybar))
         coefs.append(c)
     done = [False] * len(models)
     lls = [float("-inf")] * len(models)
@@ -364,20 +386,23 @@ def stepwise_aic(data: DataFrame, label: str, terms: Sequence[str], max_iter: in
     Returns ``(step, removed, aic, terms)`` rows starting at the full model.
     """
     current = list(terms)
-    full = fit_logits(data, label, [current], max_iter=max_iter)[0]
-    trace = [(0, None, full.aic, list(current))]
-    aic = full.aic
+    fit = fit_logits(data, label, [current], max_iter=max_iter)[0]
+    trace = [(0, None, fit.aic, list(current))]
+    aic = fit.aic
     step = 0
     while current:
         candidates = [[t for t in current if t != drop] for drop in current]
-        fits = fit_logits(data, label, candidates, max_iter=max_iter)
+        # Each candidate starts from the current fit without the dropped term.
+        starts = [np.delete(fit.coef, j + 1) for j in range(len(current))]
+        fits = fit_logits(data, label, candidates, max_iter=max_iter, starts=starts)
         best = min(range(len(fits)), key=lambda i: fits[i].aic)
         if not fits[best].aic < aic:
             break
         step += 1
         removed = current[best]
         current = candidates[best]
-        aic = fits[best].aic
+        fit = fits[best]
+        aic = fit.aic
         trace.append((step, removed, aic, list(current)))
     return trace
 

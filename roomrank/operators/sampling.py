@@ -21,6 +21,7 @@ from fractions import Fraction
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -205,8 +206,9 @@ def assign_row_ids(
     so a hot key is split across partitions) and sorted within partitions.
     The partition sizes, one number per partition, give each partition's
     first id; an Arrow-batched pass then numbers the rows of each partition.
-    The partitioned rows are checkpointed so both passes see the same rows,
-    and recomputation after a lost executor cannot reorder them.
+    The partitioned rows are checkpointed to the shared checkpoint folder,
+    so both passes read the same stored rows and a lost executor cannot
+    move a row to another partition between them.
     """
     spark = df.sparkSession
     from roomrank.session import work_dir
@@ -238,14 +240,14 @@ def prefix_sums(
 
     Same plan as ``assign_row_ids``: range partitions, per-partition totals
     (one row per partition), then a per-partition cumulative sum plus the
-    totals of earlier partitions.
+    totals of earlier partitions. Meant for aggregated inputs (one row per
+    distinct score or bin); the partitions are persisted rather than
+    checkpointed, which keeps both passes on one physical plan whose range
+    bounds are fixed once it runs, including when a lost block is recomputed.
     """
     spark = df.sparkSession
-    from roomrank.session import work_dir
-
-    work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
     totals = ranged.groupBy(F.spark_partition_id().alias("pid")).agg(
         *[F.sum(F.col(v)).alias(v) for v in values]
     ).collect()

@@ -93,6 +93,10 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.save(L.train_logistic(sparse), "model")
 
 
+def _encode(rows: DataFrame) -> DataFrame:
+    return SP.encode_sparse(rows, S.FEATURE_COLUMNS, S.LABEL, keep=ROW_KEYS)
+
+
 def booking_classifier(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
     """From the raw log to hold-out predictions of a logistic booking model.
 
@@ -104,11 +108,16 @@ def booking_classifier(spark: SparkSession, data_dir: str, seed: int = S.SEED) -
     log_rows = impressions(spark, data_dir)
     store.save(ST.correlation_screen(log_rows.where(F.col("random_bool") == 0)), "correlation_screen")
     view = store.save(log_rows.where(F.col("random_bool") == 0).select(*ROW_KEYS, *S.FEATURE_VIEW_COLUMNS), "feature_view")
-    sparse = SP.encode_sparse(view, S.FEATURE_COLUMNS, S.LABEL, keep=ROW_KEYS)
-    split = store.save(split_feature_rows(sparse, seed), "split")
-    train = store.save(split.where(F.col("split") == "train").drop("split", "rnd"), "train")
-    test = store.save(split.where(F.col("split") == "test").drop("split", "rnd"), "test")
-    model = store.save(L.train_logistic(train), "model")
+    # The seeded key and the split work on the dense rows (plain scalar
+    # columns); each side is then encoded as sparse rows.
+    split = store.save(split_feature_rows(view, seed, store=store), "split")
+    train_rows = split.where(F.col("split") == "train")
+    store.save(_encode(train_rows), "train")
+    test = store.save(_encode(split.where(F.col("split") == "test")), "test")
+    # The dense training rows hold the same values as the sparse ones
+    # (absent = NULL or 0 = 0), so the fit reads them directly.
+    features = list(range(1, len(S.FEATURE_COLUMNS) + 1))
+    model = store.save(L.train_logistic_dense(train_rows, S.LABEL, S.FEATURE_COLUMNS, features), "model")
     weights = L.model_weights(model, len(S.FEATURE_COLUMNS))
     margin = L.sparse_margin(weights)
     out = SP.add_bias(test).select(

@@ -20,7 +20,7 @@ from roomrank.operators import metrics as M
 from roomrank.operators import prepare as P
 from roomrank.operators import sampling as SA
 from roomrank.plans.common import glm_rows
-from roomrank.session import default_store, read_table
+from roomrank.session import default_store, read_table, spread
 from roomrank.sources import text as TX
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ ROW_KEYS = ("srch_id", "prop_id", "position")
 
 
 def _frame(df: DataFrame, predictors) -> DataFrame:
-    return L.model_frame(df, S.LABEL, predictors).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(L.model_frame(df, S.LABEL, predictors)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_glm_model(rows: DataFrame, predictors=tuple(S.GLM_PREDICTORS)) -> L.LogitFit:
@@ -198,7 +198,7 @@ def glm_study(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFra
     n = frame_all.count()
     train_n, test_n = SA.sampled_sizes(n)
     split = store.save(SA.split_by_rank(keyed, "rnd", [train_n, test_n], ["train", "test"], rest_label="unused"), "glm_split")
-    train = split.where(F.col("split") == "train").drop("split", "rnd").persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(split.where(F.col("split") == "train").drop("split", "rnd")).persist(StorageLevel.MEMORY_AND_DISK)
     test = split.where(F.col("split") == "test").drop("split", "rnd")
     try:
         fit = L.fit_logits(train, S.LABEL, [S.GLM_PREDICTORS])[0]

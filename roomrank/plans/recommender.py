@@ -221,7 +221,7 @@ def store_model(store: TableStore, model: FX.FactorModel, prefix: str = "") -> F
     users = store.save(model.users, f"{prefix}user_factors")
     items = store.save(model.items, f"{prefix}item_factors")
     store.save(model.users.sparkSession.createDataFrame([(float(model.mu),)], "mu double"), f"{prefix}mu")
-    return FX.FactorModel(users, items, model.mu)
+    return FX.FactorModel(users, items, model.mu, model.rank)
 
 
 def train_factors(

@@ -75,3 +75,17 @@ def default_store(spark: SparkSession) -> TableStore:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path in the session's work folder."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores when it has fewer partitions.
+
+    Iterative fits scan the same cached frame many times; a frame read from
+    a few large files would leave most cores idle on every pass. Frames that
+    already have at least as many partitions as cores are returned as they
+    are, so a large input is never shuffled just for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
