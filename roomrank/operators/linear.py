@@ -380,6 +380,13 @@ GLM_SUMMARY_SCHEMA = (
 )
 
 
+def _restricted_start(coef: np.ndarray, hessian: np.ndarray, drop: int) -> np.ndarray:
+    keep = [i for i in range(len(coef)) if i != drop]
+    h_kk = hessian[np.ix_(keep, keep)]
+    shift = newton_step(h_kk, hessian[keep, drop] * coef[drop])
+    return coef[keep] + shift
+
+
 def stepwise_aic(data: DataFrame, label: str, terms: Sequence[str], max_iter: int = 50) -> list[tuple]:
     """Backward elimination by AIC; one batched fit per step.
 
@@ -392,8 +399,10 @@ def stepwise_aic(data: DataFrame, label: str, terms: Sequence[str], max_iter: in
     step = 0
     while current:
         candidates = [[t for t in current if t != drop] for drop in current]
-        # Each candidate starts from the current fit without the dropped term.
-        starts = [np.delete(fit.coef, j + 1) for j in range(len(current))]
+        # Each candidate starts from the current fit with the dropped term's
+        # effect moved onto the others (the Newton step of the restricted
+        # model at the current optimum), which leaves about two passes.
+        starts = [_restricted_start(fit.coef, fit.hessian, j + 1) for j in range(len(current))]
         fits = fit_logits(data, label, candidates, max_iter=max_iter, starts=starts)
         best = min(range(len(fits)), key=lambda i: fits[i].aic)
         if not fits[best].aic < aic:
