@@ -31,6 +31,11 @@ from roomrank.functions.columns import factor_score
 from roomrank.operators.stats import average_vectors
 
 BROADCAST_ROWS = 2_000_000
+# Largest catalogue scored inside tasks from a broadcast copy (10 factors of
+# 8 bytes each: about 40 MB at this size); larger catalogues are paired by
+# a join instead.
+LOCAL_CATALOGUE_ROWS = 500_000
+USER_SLICE = 256
 
 
 @dataclass
@@ -39,6 +44,7 @@ class FactorModel:
     items: DataFrame  # prop_id, factors, bias
     mu: float
     rank: int | None = None  # longest factor array, when known
+    item_count: int | None = None  # rows of the item table, once counted
 
     def score(self, pu, bu, qi, bi):
         return factor_score(self.mu, pu, bu, qi, bi, self.rank)
@@ -55,6 +61,13 @@ def average_factor_model(user_parts: DataFrame, item_parts: DataFrame, mu: float
     return FactorModel(users, items, mu, length)
 
 
+def catalogue_size(model: FactorModel) -> int:
+    """Row count of the model's item table, counted once per model."""
+    if model.item_count is None:
+        model.item_count = model.items.count()
+    return model.item_count
+
+
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint only when the row count is within ``limit``."""
     return F.broadcast(df) if df.count() <= limit else df
@@ -145,6 +158,101 @@ def candidate_pairs(
     )
 
 
+def _catalogue_arrays(model: FactorModel, rank: int):
+    """Item ids (sorted), factor matrix and biases of the catalogue as numpy arrays."""
+    import numpy as np
+
+    rows = model.items.select("prop_id", "factors", "bias").orderBy("prop_id").collect()
+    ids = np.array([r["prop_id"] for r in rows], dtype=np.int64)
+    q = np.zeros((len(rows), rank))
+    for i, r in enumerate(rows):
+        if r["factors"] is not None:
+            vals = [0.0 if v is None else v for v in r["factors"][:rank]]
+            q[i, : len(vals)] = vals
+    bi = np.array([0.0 if r["bias"] is None else r["bias"] for r in rows])
+    return ids, q, bi
+
+
+def _top_k_in_tasks(users: DataFrame, model: FactorModel, k_col: str) -> DataFrame:
+    """Top k unseen catalogue items per user row, scored inside the tasks.
+
+    ``users`` holds srch_id, Pu, Bu, seen (array of prop_id) and the wanted
+    count ``k_col``. The catalogue is broadcast once; every task scores a
+    slice of users against it with numpy, adding the factor products in
+    position order so the values equal the SQL expression's, masks the seen
+    items and keeps the k best (score descending, prop_id ascending). Only
+    k rows per user leave the task.
+    """
+    import numpy as np
+
+    spark = users.sparkSession
+    rank = model.rank if model.rank is not None else 0
+    ids, q, bi = _catalogue_arrays(model, rank)
+    shared = spark.sparkContext.broadcast((ids, q, bi, float(model.mu), rank))
+    schema = "srch_id bigint, rank int, prop_id int, predicted double"
+
+    def score(batches):
+        import numpy
+        import pandas
+
+        item_ids, qm, item_bias, mu, r = shared.value
+        for pdf in batches:
+            out_user, out_rank, out_item, out_score = [], [], [], []
+            for start in range(0, len(pdf), USER_SLICE):
+                part = pdf.iloc[start : start + USER_SLICE]
+                b = len(part)
+                pu = numpy.zeros((b, r))
+                for row, vec in enumerate(part["Pu"]):
+                    if vec is not None:
+                        vals = [0.0 if v is None else v for v in list(vec)[:r]]
+                        pu[row, : len(vals)] = vals
+                bu = part["Bu"].astype("float64").fillna(0.0).to_numpy()
+                dot = numpy.zeros((b, len(item_ids)))
+                for f in range(r):
+                    dot = dot + numpy.outer(pu[:, f], qm[:, f])
+                scores = ((mu + bu[:, None]) + item_bias[None, :]) + dot
+                for row in range(b):
+                    k = int(part["k"].iloc[row])
+                    s = scores[row].copy()
+                    seen = part["seen"].iloc[row]
+                    if seen is not None and len(seen):
+                        seen_ids = numpy.asarray([v for v in seen if v is not None], dtype=numpy.int64)
+                        pos = numpy.searchsorted(item_ids, seen_ids)
+                        inside = pos < len(item_ids)
+                        pos, seen_ids = pos[inside], seen_ids[inside]
+                        s[pos[item_ids[pos] == seen_ids]] = -numpy.inf
+                    valid = numpy.flatnonzero(s > -numpy.inf)
+                    if k <= 0 or not len(valid):
+                        continue
+                    take = min(k, len(valid))
+                    kth = numpy.partition(s[valid], len(valid) - take)[len(valid) - take]
+                    cand = valid[s[valid] >= kth]
+                    order = numpy.lexsort((item_ids[cand], -s[cand]))[:take]
+                    chosen = cand[order]
+                    out_user.extend([int(part["srch_id"].iloc[row])] * take)
+                    out_rank.extend(range(1, take + 1))
+                    out_item.extend(item_ids[chosen].tolist())
+                    out_score.extend(s[chosen].tolist())
+            yield pandas.DataFrame(
+                {
+                    "srch_id": numpy.asarray(out_user, dtype=numpy.int64),
+                    "rank": numpy.asarray(out_rank, dtype=numpy.int32),
+                    "prop_id": numpy.asarray(out_item, dtype=numpy.int32),
+                    "predicted": numpy.asarray(out_score, dtype=numpy.float64),
+                }
+            )
+
+    return users.select("srch_id", "Pu", "Bu", "seen", F.col(k_col).alias("k")).mapInPandas(score, schema)
+
+
+def _users_with_seen(users: DataFrame, impressions: DataFrame, model: FactorModel) -> DataFrame:
+    wanted = users.select("srch_id").distinct()
+    u = model.users.join(wanted, "srch_id", "left_semi").select(
+        "srch_id", F.col("factors").alias("Pu"), F.col("bias").alias("Bu")
+    )
+    return u.join(seen_sets(impressions, wanted), "srch_id", "left")
+
+
 def top_k(scored: DataFrame, k: int | str, by: str = "srch_id", score: str = "predicted", item: str = "prop_id") -> DataFrame:
     """Keep the k best rows per ``by`` (score descending, item ascending) with ``rank``.
 
@@ -164,7 +272,15 @@ def recommend(
     model: FactorModel,
     k: int = S.DEFAULT_TOP_K,
 ) -> DataFrame:
-    """Top-k unseen model items per requested user: ``(srch_id, rank, prop_id, predicted)``."""
+    """Top-k unseen model items per requested user: ``(srch_id, rank, prop_id, predicted)``.
+
+    A catalogue within ``LOCAL_CATALOGUE_ROWS`` is scored inside the tasks
+    (no pair rows at all); a larger one is paired block by block and ranked
+    with a per-user window limit.
+    """
+    if model.rank is not None and catalogue_size(model) <= LOCAL_CATALOGUE_ROWS:
+        u = _users_with_seen(users, impressions, model).withColumn("_k", F.lit(int(k)))
+        return _top_k_in_tasks(u, model, "_k")
     pairs = candidate_pairs(users, impressions, model)
     return top_k(pairs.select("srch_id", "prop_id", "predicted"), k).select("srch_id", "rank", "prop_id", "predicted")
 
@@ -185,6 +301,13 @@ def recommend_requests(
     reqs = requests.select(
         "request_id", "srch_id", F.coalesce(F.col("k"), F.lit(int(default_k))).alias("k")
     ).where(F.col("k") > 0)
+    if model.rank is not None and catalogue_size(model) <= LOCAL_CATALOGUE_ROWS:
+        per_user = reqs.groupBy("srch_id").agg(F.max("k").alias("_k"))
+        u = _users_with_seen(per_user, impressions, model).join(per_user, "srch_id")
+        best = _top_k_in_tasks(u, model, "_k")
+        return reqs.join(best, "srch_id").where(F.col("rank") <= F.col("k")).select(
+            "request_id", "srch_id", "rank", "prop_id", "predicted"
+        )
     k_cap = reqs.agg(F.max("k")).first()[0]
     if not k_cap:
         return reqs.select("request_id", "srch_id", F.lit(1).alias("rank"), F.lit(None).cast("int").alias("prop_id"), F.lit(None).cast("double").alias("predicted")).limit(0)

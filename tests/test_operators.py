@@ -294,3 +294,18 @@ def test_feature_lines_keep_first_line_and_only_backslash_n_is_null(spark):
     assert cast == {1: 0, 2: None, 3: None}
     fields_rows = TX.sentinel_to_null(lines.where("line_no = 2")).where("pos = 1").first()
     assert fields_rows["field"] is None
+
+
+def test_top_k_in_tasks_equals_the_join_path_with_many_ties(spark, monkeypatch):
+    # Made-up model with small integer factors, so many scores tie exactly.
+    users = [(u, [float(u % 3), float(u % 2)], float(u % 2)) for u in range(1, 40)]
+    items = [(i, [float(i % 2), float(i % 3)], float(i % 4) / 2) for i in range(1, 60)]
+    model = _model(spark, users, items, mu=0.5)
+    model.rank = 2
+    log_rows = spark.createDataFrame([(u, i) for u in range(1, 40) for i in range(1, 60) if (u * i) % 7 == 0], "srch_id long, prop_id int")
+    wanted = spark.createDataFrame([(u,) for u in range(1, 45)], "srch_id long")
+    in_tasks = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
+    monkeypatch.setattr(FX, "LOCAL_CATALOGUE_ROWS", 0)
+    joined = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
+    # Users divisible by 7 have seen every item and get no rows.
+    assert in_tasks == joined and len(in_tasks) == 34 * 7
