@@ -36,22 +36,27 @@ COPY_CHUNK = 100_000
 def number_copies(df: DataFrame, col: str = "copy_no", chunk: int = COPY_CHUNK) -> DataFrame:
     """Each row once per occurrence with ``copy_no`` 1..c among identical rows.
 
-    Identical rows are counted with a partial (map-side) aggregation. Each
-    distinct row is then expanded in chunks of at most ``chunk`` copies that
-    are spread over partitions before the final expansion, so no task
-    expands a hot group alone.
+    Identical rows are counted with a partial (map-side) aggregation. A
+    distinct row with at most ``chunk`` copies is expanded where it lands.
+    A hot row is first cut into chunks of ``chunk`` copies that are spread
+    over partitions and expanded there, so no task expands a hot group
+    alone; only those few chunk rows take the extra shuffle.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    chunks = counted.select(
+    small = counted.where(F.col("_copies") <= F.lit(chunk)).select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias(col)
+    )
+    hot = counted.where(F.col("_copies") > F.lit(chunk)).select(
         *cols,
         "_copies",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(chunk)).cast("int"))).alias("_chunk"),
     )
-    chunks = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in cols])
+    hot = hot.repartition(F.col("_chunk"), *[F.col(c) for c in cols])
     first = F.col("_chunk") * F.lit(chunk) + F.lit(1)
     last = F.least(F.col("_copies"), (F.col("_chunk") + F.lit(1)) * F.lit(chunk))
-    return chunks.select(*cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(col))
+    spread_hot = hot.select(*cols, F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias(col))
+    return small.unionByName(spread_hot)
 
 
 def shuffle_key(df: DataFrame, seed: int = S.SEED, col: str = "rnd", key: Sequence[str] | None = None) -> DataFrame:
