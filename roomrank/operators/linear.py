@@ -118,7 +118,7 @@ def dense_from_sparse(col: str, size: int) -> Column:
     return F.array(*[F.coalesce(F.element_at(lookup, F.lit(i)), F.lit(0.0)) for i in range(1, size + 1)])
 
 
-def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_iter: int = 50) -> DataFrame:
+def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_iter: int = 25) -> DataFrame:
     """Fit an unpenalised logistic model with intercept on sparse rows; return ``(feature, weight)``.
 
     Entries are laid out as dense columns (absent = 0) and fitted with
@@ -131,7 +131,7 @@ def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_it
 
 
 def train_logistic_dense(
-    rows: DataFrame, label: str, columns: Sequence[str], features: Sequence[int], max_iter: int = 50
+    rows: DataFrame, label: str, columns: Sequence[str], features: Sequence[int], max_iter: int = 25
 ) -> DataFrame:
     """Unpenalised logistic fit on dense columns (NULL counts as 0) as ``(feature, weight)``.
 
@@ -243,8 +243,19 @@ def gram_pass(
                 eta = x @ coef
                 prob = numpy.exp(-numpy.logaddexp(0.0, -eta))
                 w = prob * (1.0 - prob)
+                # Beyond |eta| = 30 the mean is held at eps from 0 or 1 and the
+                # weight at eps, as the logit link of R's glm does, so separated
+                # classes give large but finite coefficients.
+                far = numpy.abs(eta) > 30.0
+                if far.any():
+                    eps = numpy.finfo(float).eps
+                    prob = numpy.where(eta > 30.0, 1.0 / (1.0 + eps), numpy.where(eta < -30.0, eps / (1.0 + eps), prob))
+                    w = numpy.where(far, eps, w)
                 k = len(terms) + 1
-                acc[off] += float(numpy.sum(y * eta - numpy.logaddexp(0.0, eta)))
+                loglik = numpy.where(
+                    far, y * numpy.log(prob) + (1.0 - y) * numpy.log1p(-prob), y * eta - numpy.logaddexp(0.0, eta)
+                )
+                acc[off] += float(numpy.sum(loglik))
                 acc[off + 1 : off + 1 + k] += x.T @ (y - prob)
                 h = (x * w[:, None]).T @ x
                 upper = h[numpy.triu_indices(k)]
@@ -268,12 +279,19 @@ def gram_pass(
     return out
 
 
-def newton_step(h: np.ndarray, g: np.ndarray) -> np.ndarray:
-    """Solve ``h d = g``; least squares when ``h`` is singular (a constant column)."""
-    try:
-        return np.linalg.solve(h, g)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(h, g, rcond=None)[0]
+def newton_step(h: np.ndarray, g: np.ndarray, rcond: float = 1e-12) -> np.ndarray:
+    """Solve ``h d = g`` for the Newton step, rank-revealing.
+
+    The Hessian is scaled to a unit diagonal, so only true collinearity
+    (a constant column beside the intercept, a column repeating another)
+    shows as a small singular value; such directions get no step, as R's
+    glm leaves aliased terms out, instead of a step that runs away.
+    """
+    diag = np.diag(h).copy()
+    scale = np.where(diag > 0, 1.0 / np.sqrt(np.where(diag > 0, diag, 1.0)), 0.0)
+    hs = h * scale[:, None] * scale[None, :]
+    z = np.linalg.lstsq(hs, g * scale, rcond=rcond)[0]
+    return z * scale
 
 
 def model_frame(df: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
@@ -286,8 +304,8 @@ def fit_logits(
     data: DataFrame,
     label: str,
     models: Sequence[Sequence[str]],
-    max_iter: int = 50,
-    tol: float = 1e-10,
+    max_iter: int = 25,
+    tol: float = 1e-8,
     starts: Sequence[np.ndarray | None] | None = None,
 ) -> list[LogitFit]:
     """Fit several logistic models on the same rows by Newton-Raphson (IRLS).
@@ -327,7 +345,12 @@ def fit_logits(
             lls[m] = ll
             iters[m] += 1
             coefs[m] = coefs[m] + step
-            if abs(ll - prev) <= tol * (abs(ll) + tol) and np.max(np.abs(step)) < 1e-6:
+            # Converged when the deviance stops changing relative to its size
+            # (R's glm rule, epsilon 1e-8, at most 25 steps); the step just
+            # taken makes the coefficients far more precise than the test. With
+            # separated classes the coefficients keep growing while the
+            # likelihood flattens, so this also ends those fits.
+            if abs(ll - prev) <= tol * (abs(ll) + 0.1):
                 done[m] = True
     return [
         LogitFit(
@@ -387,7 +410,7 @@ def _restricted_start(coef: np.ndarray, hessian: np.ndarray, drop: int) -> np.nd
     return coef[keep] + shift
 
 
-def stepwise_aic(data: DataFrame, label: str, terms: Sequence[str], max_iter: int = 50) -> list[tuple]:
+def stepwise_aic(data: DataFrame, label: str, terms: Sequence[str], max_iter: int = 25) -> list[tuple]:
     """Backward elimination by AIC; one batched fit per step.
 
     Returns ``(step, removed, aic, terms)`` rows starting at the full model.
@@ -487,6 +510,41 @@ class LassoProblem:
         g[0] = math.log(yb / (1 - yb))
         return g
 
+    def _quadratic(self, ll: float, g: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The smooth part's quadratic model in standardised coordinates."""
+        return self.T.T @ (h / self.n) @ self.T, self.T.T @ (g / self.n)
+
+    def _descend(self, a: np.ndarray, r: np.ndarray, center: np.ndarray, start: np.ndarray, lam: float) -> np.ndarray:
+        """Coordinate descent on ``1/2 d'Ad - r'd + lam |gamma|_1`` with d = gamma - center."""
+        p = len(self.terms)
+        active = [True] + [s > 0 for s in self.sds]
+        new = start.copy()
+        for _sweep in range(10_000):
+            biggest = 0.0
+            for j in range(p + 1):
+                if not active[j] or a[j, j] <= 0:
+                    if j > 0:
+                        new[j] = 0.0
+                    continue
+                z = a[j, j] * new[j] - (a[j] @ (new - center) - r[j])
+                if j == 0:
+                    val = z / a[j, j]
+                elif abs(z) <= lam * (1.0 + 1e-10):
+                    # At the threshold (as at lambda_max) round-off must not
+                    # admit a coefficient of size 1e-17.
+                    val = 0.0
+                else:
+                    val = math.copysign(abs(z) - lam, z) / a[j, j]
+                biggest = max(biggest, abs(val - new[j]))
+                new[j] = val
+            if biggest < 1e-14:
+                break
+        return new
+
+    def _accept_loglik(self, ll: float, g: np.ndarray, h: np.ndarray, step: np.ndarray) -> float:
+        d = self.T @ step
+        return ll + float(g @ d) - 0.5 * float(d @ h @ d)
+
     def solve(self, lam: float, gamma: np.ndarray, max_outer: int = 100, tol: float = 1e-9) -> tuple[np.ndarray, float]:
         """Minimise at ``lam`` from a warm start (standardised coefficients).
 
@@ -496,57 +554,76 @@ class LassoProblem:
         The fit is accepted once the solution stays within ``tol`` of the
         point the model was built at.
         """
-        p = len(self.terms)
-        active = np.array([True] + [s > 0 for s in self.sds])
         center = self._center if self._center is not None else gamma.copy()
         new = gamma.copy()
         ll = float("nan")
         for _ in range(max_outer):
             ll, g, h = self._pass(self.T @ center)
-            a = self.T.T @ (h / self.n) @ self.T
-            r = self.T.T @ (g / self.n)
-            for _sweep in range(10_000):
-                biggest = 0.0
-                for j in range(p + 1):
-                    if not active[j] or a[j, j] <= 0:
-                        if j > 0:
-                            new[j] = 0.0
-                        continue
-                    grad_j = a[j] @ (new - center) - r[j]
-                    z = a[j, j] * new[j] - grad_j
-                    if j == 0:
-                        val = z / a[j, j]
-                    elif abs(z) <= lam * (1.0 + 1e-10):
-                        # At the threshold (as at lambda_max) round-off must not
-                        # admit a coefficient of size 1e-17.
-                        val = 0.0
-                    else:
-                        val = math.copysign(abs(z) - lam, z) / a[j, j]
-                    biggest = max(biggest, abs(val - new[j]))
-                    new[j] = val
-                if biggest < 1e-14:
-                    break
+            a, r = self._quadratic(ll, g, h)
+            new = self._descend(a, r, center, new, lam)
             step = new - center
             if float(np.max(np.abs(step))) < tol:
-                # Log-likelihood at the accepted point from the quadratic model.
-                d = self.T @ step
-                ll = ll + float(g @ d) - 0.5 * float(d @ h @ d)
+                ll = self._accept_loglik(ll, g, h, step)
                 break
             center = new.copy()
         self._center = center
         return new.copy(), ll
 
+    def path_block(self, lams: Sequence[float], gamma: np.ndarray, tol: float = 1e-9, max_rounds: int = 50) -> list[tuple[np.ndarray, float]]:
+        """Solve several consecutive lambdas with batched passes.
+
+        Starting points for the whole block come from the current quadratic
+        model; then every round evaluates all unfinished points in one
+        distributed pass (one model per lambda) and refines each on its own
+        quadratic model, until each solution stays within ``tol``.
+        """
+        center = self._center if self._center is not None else gamma.copy()
+        ll0, g0, h0 = self._pass(self.T @ center)
+        a0, r0 = self._quadratic(ll0, g0, h0)
+        points, start = [], gamma.copy()
+        for lam in lams:
+            start = self._descend(a0, r0, center, start, lam)
+            points.append(start.copy())
+        results: list[tuple[np.ndarray, float] | None] = [None] * len(lams)
+        pending = list(range(len(lams)))
+        for _ in range(max_rounds):
+            if not pending:
+                break
+            stats = gram_pass(self.data, self.label, [(self.terms, self.T @ points[i]) for i in pending])
+            self.passes += 1
+            still = []
+            for i, (ll, g, h) in zip(pending, stats):
+                a, r = self._quadratic(ll, g, h)
+                new = self._descend(a, r, points[i], points[i], lams[i])
+                step = new - points[i]
+                if float(np.max(np.abs(step))) < tol:
+                    results[i] = (new, self._accept_loglik(ll, g, h, step))
+                    if i == len(lams) - 1:
+                        self._cache = (self.T @ points[i], ll, g, h)
+                        self._center = points[i].copy()
+                else:
+                    points[i] = new
+                    still.append(i)
+            pending = still
+        for i in pending:
+            results[i] = self.solve(lams[i], points[i])
+        return [r for r in results if r is not None]
+
     def coefficients(self, gamma: np.ndarray) -> np.ndarray:
         return self.T @ gamma
 
-    def path(self, steps: int = S.LASSO_PATH_STEPS, min_ratio: float = S.LASSO_PATH_MIN_RATIO) -> list[LassoFit]:
+    def path(self, steps: int = S.LASSO_PATH_STEPS, min_ratio: float = S.LASSO_PATH_MIN_RATIO, block: int = 10) -> list[LassoFit]:
+        """Fits over ``steps`` lambdas falling geometrically from lambda_max,
+        solved ``block`` lambdas at a time with batched passes."""
         lams = [self.lambda_max * (min_ratio ** (k / (steps - 1))) for k in range(steps)] if steps > 1 else [self.lambda_max]
         gamma = self.initial()
         self._center = None
         fits = []
-        for lam in lams:
-            gamma, ll = self.solve(lam, gamma)
-            fits.append(LassoFit(lam, self.coefficients(gamma), ll, self.passes))
+        for i in range(0, len(lams), block):
+            chunk = lams[i : i + block]
+            for lam, (g, ll) in zip(chunk, self.path_block(chunk, gamma)):
+                fits.append(LassoFit(lam, self.coefficients(g), ll, self.passes))
+                gamma = g
         return fits
 
     def fit(self, lam: float) -> LassoFit:

@@ -134,8 +134,8 @@ def lasso_classify(spark: SparkSession, data_dir: str, lam: float = S.LASSO_LAMB
 def split_sampled(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
     """floor(0.8n) rows for training, then floor(0.2n) of the rest for testing."""
     rows = glm_rows(spark, data_dir)
-    keyed = SA.shuffle_key(rows, seed)
-    n = rows.count()
+    keyed = default_store(spark).save(SA.shuffle_key(rows, seed), "glm_keyed")
+    n = keyed.count()
     train, test = SA.sampled_sizes(n)
     return SA.split_by_rank(keyed, "rnd", [train, test], ["train", "test"], rest_label="unused").drop("rnd")
 
@@ -194,8 +194,8 @@ def glm_study(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFra
     store = default_store(spark)
     rows = prepare_glm_input(spark, data_dir)
     frame_all = L.model_frame(rows, S.LABEL, S.GLM_PREDICTORS)
-    keyed = SA.shuffle_key(frame_all, seed)
-    n = frame_all.count()
+    keyed = store.save(SA.shuffle_key(frame_all, seed), "glm_keyed")
+    n = keyed.count()
     train_n, test_n = SA.sampled_sizes(n)
     split = store.save(SA.split_by_rank(keyed, "rnd", [train_n, test_n], ["train", "test"], rest_label="unused"), "glm_split")
     train = spread(split.where(F.col("split") == "train").drop("split", "rnd")).persist(StorageLevel.MEMORY_AND_DISK)
