@@ -162,7 +162,8 @@ def _catalogue_arrays(model: FactorModel, rank: int):
     """Item ids (sorted), factor matrix and biases of the catalogue as numpy arrays."""
     import numpy as np
 
-    rows = model.items.select("prop_id", "factors", "bias").orderBy("prop_id").collect()
+    rows = model.items.select("prop_id", "factors", "bias").collect()
+    rows.sort(key=lambda r: r["prop_id"])
     ids = np.array([r["prop_id"] for r in rows], dtype=np.int64)
     q = np.zeros((len(rows), rank))
     for i, r in enumerate(rows):

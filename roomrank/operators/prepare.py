@@ -24,6 +24,17 @@ def feature_view(impressions: DataFrame, columns: Sequence[str] = tuple(S.FEATUR
     return impressions.where(F.col("random_bool") == 0).select(*columns)
 
 
+def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
+    """Rename columns by a mapping (old to new) or by position (a list of new
+    names for the leading columns; later columns keep theirs)."""
+    if isinstance(names, Mapping):
+        return df.withColumnsRenamed(dict(names))
+    new = list(names)
+    if len(new) > len(df.columns):
+        raise ValueError(f"{len(new)} names for {len(df.columns)} columns")
+    return df.toDF(*new, *df.columns[len(new):])
+
+
 def filter_known_hotels(impressions: DataFrame) -> DataFrame:
     """Keep only rows that name a hotel."""
     return impressions.where(F.col("prop_id").isNotNull())

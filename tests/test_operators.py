@@ -309,3 +309,11 @@ def test_top_k_in_tasks_equals_the_join_path_with_many_ties(spark, monkeypatch):
     joined = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
     # Users divisible by 7 have seen every item and get no rows.
     assert in_tasks == joined and len(in_tasks) == 34 * 7
+
+
+def test_rename_by_position_and_mapping(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "X0 int, X5 int, file int")
+    assert P.rename_columns(df, ["a", "b"]).columns == ["a", "b", "file"]
+    assert P.rename_columns(df, {"X5": "b"}).columns == ["X0", "b", "file"]
+    with pytest.raises(ValueError):
+        P.rename_columns(df, ["a", "b", "c", "d"])
