@@ -45,6 +45,7 @@ class FactorModel:
     mu: float
     rank: int | None = None  # longest factor array, when known
     item_count: int | None = None  # rows of the item table, once counted
+    shared_catalogue: object = None  # broadcast catalogue arrays, once built
 
     def score(self, pu, bu, qi, bi):
         return factor_score(self.mu, pu, bu, qi, bi, self.rank)
@@ -188,8 +189,12 @@ def _top_k_in_tasks(users: DataFrame, model: FactorModel, k_col: str) -> DataFra
 
     spark = users.sparkSession
     rank = model.rank if model.rank is not None else 0
-    ids, q, bi = _catalogue_arrays(model, rank)
-    shared = spark.sparkContext.broadcast((ids, q, bi, float(model.mu), rank))
+    if model.shared_catalogue is None:
+        # Built once per model, so a stream answering many micro-batches
+        # broadcasts the catalogue a single time.
+        ids, q, bi = _catalogue_arrays(model, rank)
+        model.shared_catalogue = spark.sparkContext.broadcast((ids, q, bi, float(model.mu), rank))
+    shared = model.shared_catalogue
     schema = "srch_id bigint, rank int, prop_id int, predicted double"
 
     def score(batches):

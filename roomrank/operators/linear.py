@@ -153,9 +153,12 @@ def train_logistic_dense(
     )
     frame = spread(frame).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _, _, h = gram_pass(frame, "label", [(names, np.zeros(len(names) + 1))])[0]
-        used = [i for i in range(len(names)) if h[i + 1, i + 1] > 0]
-        fit = fit_logits(frame, "label", [[names[i] for i in used]], max_iter=max_iter)[0]
+        # The Hessian diagonal of the first step is zero exactly for columns
+        # that are 0 in every row; those are dropped before the fit.
+        first = fit_logits(frame, "label", [names], max_iter=1)[0]
+        used = [i for i in range(len(names)) if first.hessian[i + 1, i + 1] > 0]
+        start = np.concatenate([[first.coef[0]], np.asarray(first.coef[1:])[used]])
+        fit = fit_logits(frame, "label", [[names[i] for i in used]], max_iter=max_iter, starts=[start])[0]
     finally:
         frame.unpersist()
     out = [(S.INTERCEPT_FEATURE, float(fit.coef[0]))] + [(int(features[i]), float(w)) for i, w in zip(used, fit.coef[1:])]

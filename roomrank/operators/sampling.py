@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -75,7 +75,7 @@ def shuffle_key(df: DataFrame, seed: int = S.SEED, col: str = "rnd", key: Sequen
 def split_by_rank(
     df: DataFrame,
     key: str,
-    sizes: Sequence[int],
+    sizes: Sequence[int] | Callable[[int], Sequence[int]],
     labels: Sequence[str],
     rest_label: str | None = None,
     tiebreak: Sequence[str] = (),
@@ -85,18 +85,21 @@ def split_by_rank(
 
     The first ``sizes[0]`` ranks get ``labels[0]``, the next ``sizes[1]``
     ``labels[1]`` and so on; later ranks get ``rest_label`` or are dropped
-    when it is None. ``key`` must be roughly uniform on [0, 1) (a seeded
+    when it is None. ``sizes`` may be a function of the row count, which
+    then comes from the same aggregation as the bucket sizes. ``key`` must be roughly uniform on [0, 1) (a seeded
     hash), so equal-width buckets are balanced. One aggregation gives the
     bucket sizes, a few hundred kilobytes at most; only the rows in the
     buckets that hold a cut are ranked exactly, by (key desc, tiebreak...).
     """
-    if len(sizes) != len(labels):
-        raise ValueError("one label per size")
     bucket = F.least(F.floor(F.col(key) * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
     with_bucket = df.withColumn("_bucket", bucket)
-    hist = with_bucket.groupBy("_bucket").count().orderBy(F.col("_bucket").desc()).collect()
-    counts = [(int(r["_bucket"]), int(r["count"])) for r in hist]
+    hist = with_bucket.groupBy("_bucket").count().collect()
+    counts = sorted(((int(r["_bucket"]), int(r["count"])) for r in hist), reverse=True)
     total = sum(n for _, n in counts)
+    if callable(sizes):
+        sizes = sizes(total)
+    if len(sizes) != len(labels):
+        raise ValueError("one label per size")
     cuts: list[int] = []
     running = 0
     for size in sizes:

@@ -60,9 +60,7 @@ def split_feature_rows(rows: DataFrame, seed: int = S.SEED, train_share: float =
     keyed = SA.shuffle_key(rows, seed)
     if store is not None:
         keyed = store.save(keyed, "shuffled")
-    n = keyed.count()
-    train, test = SA.train_test_sizes(n, train_share)
-    return SA.split_by_rank(keyed, "rnd", [train, test], ["train", "test"])
+    return SA.split_by_rank(keyed, "rnd", lambda n: SA.train_test_sizes(n, train_share), ["train", "test"])
 
 
 def store_split_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:

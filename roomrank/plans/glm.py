@@ -135,9 +135,7 @@ def split_sampled(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> Dat
     """floor(0.8n) rows for training, then floor(0.2n) of the rest for testing."""
     rows = glm_rows(spark, data_dir)
     keyed = default_store(spark).save(SA.shuffle_key(rows, seed), "glm_keyed")
-    n = keyed.count()
-    train, test = SA.sampled_sizes(n)
-    return SA.split_by_rank(keyed, "rnd", [train, test], ["train", "test"], rest_label="unused").drop("rnd")
+    return SA.split_by_rank(keyed, "rnd", SA.sampled_sizes, ["train", "test"], rest_label="unused").drop("rnd")
 
 
 # --------------------------------------------------------------------------
