@@ -369,6 +369,10 @@ def train_factors(
 
     work_dir(ratings.sparkSession)
     mu, items_b, users_b, _ = bias_model(ratings)
+    # One row per hotel and per search; checkpointed so the residuals and the
+    # final model tables read them instead of recomputing the grouped means.
+    items_b = items_b.checkpoint()
+    users_b = users_b.checkpoint()
     resid = (
         ratings.join(maybe_broadcast(items_b), "prop_id", "left")
         .join(users_b, "srch_id", "left")

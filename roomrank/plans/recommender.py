@@ -245,7 +245,7 @@ def hotel_recommender(
     default_k: int = S.DEFAULT_TOP_K,
     seed: int = S.SEED,
     rank: int = S.FACTOR_RANK,
-    iterations: int = S.FACTOR_ITERATIONS,
+    iterations: int = S.ALS_SWEEPS,
     reg: float = 1.0,
 ) -> DataFrame:
     """From the raw log to a trained factor model, hold-out errors and recommendations.
