@@ -30,7 +30,11 @@ from roomrank import schema as S
 from roomrank.functions.columns import factor_score
 from roomrank.operators.stats import average_vectors
 
+# Broadcast limits by row width: narrow tables (ids with a bias or a flag,
+# about 20 bytes a row) up to 2,000,000 rows; factor tables (ten doubles and
+# a bias, about 100 bytes a row) up to 500,000 rows, about 50 MB either way.
 BROADCAST_ROWS = 2_000_000
+FACTOR_BROADCAST_ROWS = 500_000
 # Largest catalogue scored inside tasks from a broadcast copy (10 factors of
 # 8 bytes each: about 40 MB at this size); larger catalogues are paired by
 # a join instead.
@@ -79,9 +83,8 @@ def predict_ratings(pairs: DataFrame, model: FactorModel, keep: tuple[str, ...]
     users = model.users.select(
         "srch_id", F.col("factors").alias("Pu"), F.col("bias").alias("Bu")
     )
-    items = maybe_broadcast(
-        model.items.select("prop_id", F.col("factors").alias("Qi"), F.col("bias").alias("Bi"))
-    )
+    items = model.items.select("prop_id", F.col("factors").alias("Qi"), F.col("bias").alias("Bi"))
+    items = F.broadcast(items) if catalogue_size(model) <= FACTOR_BROADCAST_ROWS else items
     joined = pairs.join(users, "srch_id", "left").join(items, "prop_id", "left")
     return joined.withColumn("predicted", model.score(F.col("Pu"), F.col("Bu"), F.col("Qi"), F.col("Bi")))
 
@@ -106,7 +109,7 @@ def seen_sets(impressions: DataFrame, users: DataFrame, with_null: bool = False)
     return out
 
 
-def blocked_pairs(users: DataFrame, items: DataFrame, block_rows: int = BROADCAST_ROWS) -> DataFrame:
+def blocked_pairs(users: DataFrame, items: DataFrame, block_rows: int = FACTOR_BROADCAST_ROWS) -> DataFrame:
     """Every (user, item) pair, formed block by block.
 
     Items get a block id by hash, about ``block_rows`` items per block, and

@@ -76,7 +76,9 @@ def write_lines_by_file(lines: DataFrame, path: str, file_col: str = "file", mod
     )
 
 
-def _broadcast_if_small(df: DataFrame, limit: int = 2_000_000) -> DataFrame:
+def _broadcast_if_small(df: DataFrame, limit: int = 200_000) -> DataFrame:
+    """Broadcast the per-split offsets (a path and four numbers a row, a few
+    hundred bytes) when there are at most ``limit`` splits."""
     return F.broadcast(df) if df.count() <= limit else df
 
 
