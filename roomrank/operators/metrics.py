@@ -124,10 +124,10 @@ def roc_curve(scored: DataFrame, score: str = "probability", actual: str = "actu
     P, N = int(totals["positives"]), int(totals["negatives"])
     cum = _cumulative(score_counts(scored, score, actual, digits))
 
-    def rate(col: str):
-        return (F.col(col) / F.lit(float(N if col == "neg_cum" else P))) if (N if col == "neg_cum" else P) else F.lit(None).cast("double")
+    def share(col: str, total: int):
+        return F.col(col) / F.lit(float(total)) if total else F.lit(None).cast("double")
 
-    points = cum.select("threshold", rate("neg_cum").alias("fpr"), rate("pos_cum").alias("tpr"))
+    points = cum.select("threshold", share("neg_cum", N).alias("fpr"), share("pos_cum", P).alias("tpr"))
     origin = cum.sparkSession.range(1).select(
         F.lit(None).cast("double").alias("threshold"),
         (F.lit(0.0) if N else F.lit(None).cast("double")).alias("fpr"),
