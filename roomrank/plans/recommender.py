@@ -277,3 +277,71 @@ def hotel_recommender(
 def hotel_recommender_variant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy run: star weight 0.5 in the rating, ten hotels per request."""
     return hotel_recommender(spark, data_dir, star_weight=S.VARIANT_STAR_WEIGHT, default_k=S.VARIANT_TOP_K)
+
+
+def factor_holdout_errors(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = S.SEED,
+    rank: int = S.FACTOR_RANK,
+    iterations: int = S.ALS_SWEEPS,
+    reg: float = 1.0,
+) -> DataFrame:
+    """Test errors of three models fitted on the same training split.
+
+    'mean' predicts the training mean, 'biases' adds search and hotel
+    biases, 'factors' adds the latent factors: the baselines a factor model
+    must beat, side by side. One row per model: n, mae, rmse.
+    """
+    store = default_store(spark)
+    ratings = store.save(SA.shuffle_key(rating_rows(spark, data_dir), seed), "ratings")
+    split = store.save(split_ratings(ratings, seed), "rating_split")
+    train = split.where(F.col("split") == "train").select("srch_id", "prop_id", "rating")
+    test = split.where(F.col("split") == "test").select("srch_id", "prop_id", "rating")
+    model = store_model(store, FX.train_factors(train, rank, iterations, reg))
+    mu = model.mu
+    scored = FX.predict_ratings(test, model)
+    no_factors = F.lit(mu) + F.coalesce(F.col("Bu"), F.lit(0.0)) + F.coalesce(F.col("Bi"), F.lit(0.0))
+    predictions = scored.select(
+        F.col("rating").alias("actual"),
+        F.lit(mu).alias("mean"),
+        no_factors.alias("biases"),
+        F.col("predicted").alias("factors"),
+    )
+    parts = []
+    for name in ("mean", "biases", "factors"):
+        diff = F.col(name) - F.col("actual")
+        parts.append(
+            predictions.agg(
+                F.lit(name).alias("model"),
+                F.count(F.lit(1)).alias("n"),
+                F.avg(F.abs(diff)).alias("mae"),
+                F.sqrt(F.avg(diff * diff)).alias("rmse"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def rating_split_balance(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
+    """Per split: rows, distinct searches and hotels, and for the test split
+    the share of rows whose search or hotel never appears in training."""
+    ratings = SA.shuffle_key(rating_rows(spark, data_dir), seed)
+    split = default_store(spark).save(split_ratings(ratings, seed), "rating_split")
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    seen_users = train.select("srch_id").distinct().withColumn("_user_known", F.lit(True))
+    seen_items = train.select("prop_id").distinct().withColumn("_item_known", F.lit(True))
+    flagged = test.join(seen_users, "srch_id", "left").join(seen_items, "prop_id", "left")
+    cold = flagged.agg(
+        F.lit("test").alias("split"),
+        F.try_divide(F.count_if(F.col("_user_known").isNull()).cast("double"), F.count(F.lit(1))).alias("unseen_search_share"),
+        F.try_divide(F.count_if(F.col("_item_known").isNull()).cast("double"), F.count(F.lit(1))).alias("unseen_hotel_share"),
+    )
+    sizes = split.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("srch_id").alias("searches"),
+        F.count_distinct("prop_id").alias("hotels"),
+    )
+    return sizes.join(cold, "split", "left").select(
+        "split", "rows", "searches", "hotels", "unseen_search_share", "unseen_hotel_share"
+    )

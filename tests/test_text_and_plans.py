@@ -157,3 +157,19 @@ def test_scoring_plan_is_one_codegen_scan_with_pushdown(spark, small):
 def test_correlation_screen_reads_only_needed_columns(spark, small):
     plan = _plan(classifier.correlation_screen(spark, small))
     assert "date_time" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_factor_holdout_errors_rank_the_baselines(spark, small):
+    rows = {r["model"]: r for r in recommender.factor_holdout_errors(spark, small, iterations=5).collect()}
+    assert set(rows) == {"mean", "biases", "factors"}
+    assert len({r["n"] for r in rows.values()}) == 1
+    assert rows["biases"]["rmse"] <= rows["mean"]["rmse"]
+    assert rows["factors"]["rmse"] <= rows["mean"]["rmse"]
+
+
+def test_rating_split_balance_counts(spark, small):
+    rows = {r["split"]: r for r in recommender.rating_split_balance(spark, small).collect()}
+    n = recommender.rating_rows(spark, small).count()
+    assert rows["train"]["rows"] + rows["test"]["rows"] == n
+    assert rows["train"]["unseen_search_share"] is None
+    assert 0.0 <= rows["test"]["unseen_search_share"] <= 1.0 and 0.0 <= rows["test"]["unseen_hotel_share"] <= 1.0
