@@ -173,3 +173,14 @@ def test_rating_split_balance_counts(spark, small):
     assert rows["train"]["rows"] + rows["test"]["rows"] == n
     assert rows["train"]["unseen_search_share"] is None
     assert 0.0 <= rows["test"]["unseen_search_share"] <= 1.0 and 0.0 <= rows["test"]["unseen_hotel_share"] <= 1.0
+
+
+def test_recommendation_plan_forms_no_pair_rows(spark, small):
+    plan = _plan(recommender.recommend_for_requests(spark, small))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+def test_running_sums_use_no_single_partition_window(spark, small):
+    plan = _plan(scoring.roc_curve(spark, small))
+    assert "SinglePartition" not in plan
