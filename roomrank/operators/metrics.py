@@ -163,17 +163,26 @@ def approx_roc_auc(scored: DataFrame, margin: str = "margin", actual: str = "act
     Bins are equal-width on the margin (logit) scale, which keeps small
     probabilities apart; only pairs inside one bin are counted as ties, so
     the error is at most half the share of positive-negative pairs that
-    share a bin. The bins table is bounded by construction, so its running
-    sums are cheap.
+    share a bin. The bin table is bounded by construction (80,001 rows at
+    the defaults, whatever the input size), so its running sums are taken
+    on the driver after the one distributed aggregation.
     """
+    import numpy as np
+
     m = F.greatest(F.least(F.col(margin), F.lit(clamp)), F.lit(-clamp))
     binned = scored.where(F.col(margin).isNotNull()).withColumn("_bin", F.round(m / F.lit(step)).cast("long"))
-    counts = binned.groupBy(F.col("_bin").cast("double").alias("threshold")).agg(
+    rows = binned.groupBy("_bin").agg(
         F.count_if(F.col(actual) == F.lit(1)).alias("pos"),
         F.count_if(F.col(actual) == F.lit(0)).alias("neg"),
-    )
-    cum = prefix_sums(counts, [F.col("threshold").desc()], ["pos", "neg"], partitions=1)
-    return _auc_from_counts(cum)
+    ).collect()
+    rows.sort(key=lambda r: r["_bin"], reverse=True)
+    pos = np.array([r["pos"] for r in rows], dtype=float)
+    neg = np.array([r["neg"] for r in rows], dtype=float)
+    P, N = int(pos.sum()), int(neg.sum())
+    above = np.cumsum(pos) - pos
+    auc = float(np.sum(neg * (above + 0.5 * pos)) / (P * N)) if P and N else None
+    spark = scored.sparkSession
+    return spark.createDataFrame([(P, N, auc)], "positives bigint, negatives bigint, auc double")
 
 
 def rating_errors(pairs: DataFrame, predicted: str = "predicted", actual: str = "actual") -> DataFrame:
