@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.llm import decontaminate, jaccard_join, language, line_dedup, piece_tokens, toxicity
+from roomrank.llm import decontaminate, jaccard_join, language, line_dedup, nearest, page_text, piece_tokens, toxicity
 from roomrank.session import read_table
 
 #: Texts with at least this toxicity score count as toxic.
@@ -68,3 +68,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(_fold(3) != 1).select("text", "lang"))
     found = language.detect_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    found = page_text.extract_articles(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    table = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(table, table.where(F.col("vec_id") % 50 == 0))
