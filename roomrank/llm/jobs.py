@@ -52,7 +52,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """Learn from labelled documents outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
-    return toxicity.learn_toxicity(docs.where(_fold(4) != 2).join(labels, "doc_id"))
+    return toxicity.learn_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,22 +213,22 @@ def fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = 6000, landmarks: int = 64) -> ToxicityModel:
-    """Learn from at most ``rows`` labelled texts, up to half of them toxic.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 6000, landmarks: int = 64) -> ToxicityModel:
+    """Learn from the texts of at most ``rows`` labels, up to half of them toxic.
 
-    They are drawn by the hash of their text. Landmarks are the words that tell
-    toxic texts apart most surely, by the likelihood ratio of their document
-    counts. ``rows * landmarks`` numbers reach the driver.
+    Labels are drawn by the hash of their id, so the texts are only read, never
+    shuffled. Landmarks are the words that tell toxic texts apart most surely,
+    by the likelihood ratio of their document counts. ``rows * landmarks``
+    numbers reach the driver.
     """
-    usable = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("hash"))
-    limits = usable.groupBy("label").agg(F.count("*").alias("n")).collect()
-    counts = {r["label"]: r["n"] for r in limits}
+    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    counts = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     if len(counts) < 2:
         return ToxicityModel(np.zeros((LETTERS**3, 0), np.float32), np.zeros(0), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    # Hashes are even, so a bound on them draws the wanted number of rows closely enough.
-    bound = {k: int(min(1.0, rows / 2 / n) * 2.0**63) for k, n in counts.items()}
-    sample = usable.where(F.abs(F.col("hash") / 2.0) * 2 <= F.when(F.col("label") == 1, float(bound[1])).otherwise(float(bound[0]))).select("text", "label").persist()
+    order = F.xxhash64(id_col), F.col(id_col)
+    chosen = usable.where("label = 1").orderBy(*order).limit(rows // 2).union(usable.where("label = 0").orderBy(*order).limit(rows // 2))
+    sample = docs.join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), "label").persist()
     drawn = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     ones, zeros = F.lit(float(drawn.get(1, 1))), F.lit(float(drawn.get(0, 1)))
     words = sample.select("label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))).alias("word")).where(F.length("word").between(3, LONGEST))
