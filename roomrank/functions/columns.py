@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 _TWO_POW_53 = float(2**53)
 
+#: Plain decimal numbers; casts also take forms such as ``3d`` and ``0x1p3``.
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def sigmoid(margin: Column) -> Column:
     """Logistic function ``1 / (1 + exp(-x))``; NULL stays NULL.
@@ -34,9 +37,11 @@ def seeded_uniform(seed: int, cols: Iterable[Column | str]) -> Column:
     """A uniform double in [0, 1) that depends only on the seed and the values.
 
     The top 53 bits of a 64-bit xxhash of (seed, values) scaled by 2^-53, so
-    the draw is the same on every rerun and under any partitioning.
+    the draw is the same on every rerun and under any partitioning. The hash
+    skips NULLs, so it also takes which values are NULL.
     """
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    values = [F.col(c) if isinstance(c, str) else c for c in cols]
+    h = F.xxhash64(F.lit(int(seed)), *values, F.array(*[v.isNull() for v in values]))
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
@@ -85,18 +90,23 @@ def shortest_decimal(value: Column) -> Column:
     shortest decimal form that reads back to the same double.
 
     Spark prints doubles in shortest round-trip form, switching to E notation
-    below 1e-3 and from 1e7 on; in that range the digits are re-spelled
-    through a decimal cast with trailing zeros removed.
+    below 1e-3 and from 1e7 on; there the same digits are written out around
+    the decimal point.
     """
     d = value.cast("double")
     whole = (F.abs(d) < F.lit(1e15)) & (d == F.floor(d))
-    plain_range = (F.abs(d) >= F.lit(1e-3)) & (F.abs(d) < F.lit(1e7))
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(d.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ""
+    text = d.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$", ""), r"\.", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    left = exponent + F.lit(1)  # digits before the decimal point
+    written = (
+        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -left), digits))
+        .when(F.length(digits) <= left, F.rpad(digits, left, F.lit("0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), left), F.lit("."), F.substr(digits, left + F.lit(1))))
     )
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(whole, d.cast("long").cast("string"))
-        .when(plain_range, d.cast("string"))
-        .otherwise(F.coalesce(as_decimal, d.cast("string")))
+        .when(exponent.isNotNull(), F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), written))
+        .otherwise(text)
     )

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,11 +35,15 @@ from roomrank.operators.stats import average_vectors
 # a bias, about 100 bytes a row) up to 500,000 rows, about 50 MB either way.
 BROADCAST_ROWS = 2_000_000
 FACTOR_BROADCAST_ROWS = 500_000
-# Largest catalogue scored inside tasks from a broadcast copy (10 factors of
-# 8 bytes each: about 40 MB at this size); larger catalogues are paired by
-# a join instead.
-LOCAL_CATALOGUE_ROWS = 500_000
-USER_SLICE = 256
+# Items and users that one task scores against each other, and the scores it
+# holds at a time (8 bytes each).
+ITEM_BLOCK_ROWS = 50_000
+USER_BLOCK_ROWS = 5_000
+SCORES_AT_A_TIME = 2_000_000
+
+
+# Penalties of the latent factors to choose from.
+PENALTIES = (0.05, 1.0)
 
 
 @dataclass
@@ -49,7 +53,6 @@ class FactorModel:
     mu: float
     rank: int | None = None  # longest factor array, when known
     item_count: int | None = None  # rows of the item table, once counted
-    shared_catalogue: object = None  # broadcast catalogue arrays, once built
 
     def score(self, pu, bu, qi, bi):
         return factor_score(self.mu, pu, bu, qi, bi, self.rank)
@@ -109,24 +112,27 @@ def seen_sets(impressions: DataFrame, users: DataFrame, with_null: bool = False)
     return out
 
 
-def blocked_pairs(users: DataFrame, items: DataFrame, block_rows: int = FACTOR_BROADCAST_ROWS) -> DataFrame:
-    """Every (user, item) pair, formed block by block.
+def in_blocks(users: DataFrame, items: DataFrame, item_rows: int | None = None, user_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Users and items with the keys ``_user_block`` and ``_item_block``, each pair of blocks meeting once.
 
-    Items get a block id by hash, about ``block_rows`` items per block, and
-    each user row is replicated once per block and joined on the block id.
-    A single block passes the size check and is broadcast, so pairs are
-    formed map-side next to the user rows; with several blocks each task
-    pairs one slice of users with one item block.
+    Blocks are drawn by hash and have about ``user_rows`` and ``item_rows`` rows.
     """
-    n_items = items.count()
-    blocks = max(1, -(-n_items // block_rows))
-    if blocks == 1:
-        return users.withColumn("_block", F.lit(0)).join(
-            F.broadcast(items.withColumn("_block", F.lit(0))), "_block"
-        ).drop("_block")
-    replicated = users.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    blocked = items.withColumn("_block", F.pmod(F.xxhash64("prop_id"), F.lit(blocks)).cast("int"))
-    return replicated.join(blocked, "_block").drop("_block")
+    item_blocks = max(1, -(-items.count() // (item_rows or ITEM_BLOCK_ROWS)))
+    user_blocks = max(1, -(-users.count() // (user_rows or USER_BLOCK_ROWS)))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    users = users.withColumn("_user_block", F.pmod(F.xxhash64("srch_id"), F.lit(user_blocks)).cast("int")).withColumn("_item_block", every(item_blocks))
+    items = items.withColumn("_item_block", F.pmod(F.xxhash64("prop_id"), F.lit(item_blocks)).cast("int")).withColumn("_user_block", every(user_blocks))
+    return users, items
+
+
+def blocked_pairs(users: DataFrame, items: DataFrame, item_rows: int | None = None, user_rows: int | None = None) -> DataFrame:
+    """Every (user, item) pair, formed by many tasks: one for each block of users and of items."""
+    keys = ["_user_block", "_item_block"]
+    users, items = in_blocks(users, items, item_rows, user_rows)
+    return users.join(items, keys).drop(*keys)
 
 
 def candidate_pairs(
@@ -162,96 +168,74 @@ def candidate_pairs(
     )
 
 
-def _catalogue_arrays(model: FactorModel, rank: int):
-    """Item ids (sorted), factor matrix and biases of the catalogue as numpy arrays."""
-    import numpy as np
+def _padded(vectors, rank: int):
+    """Factor arrays as the rows of a matrix; what is missing counts as 0."""
+    import numpy
 
-    rows = model.items.select("prop_id", "factors", "bias").collect()
-    rows.sort(key=lambda r: r["prop_id"])
-    ids = np.array([r["prop_id"] for r in rows], dtype=np.int64)
-    q = np.zeros((len(rows), rank))
-    for i, r in enumerate(rows):
-        if r["factors"] is not None:
-            vals = [0.0 if v is None else v for v in r["factors"][:rank]]
-            q[i, : len(vals)] = vals
-    bi = np.array([0.0 if r["bias"] is None else r["bias"] for r in rows])
-    return ids, q, bi
+    out = numpy.zeros((len(vectors), rank))
+    for row, vector in enumerate(vectors):
+        if vector is not None:
+            values = [0.0 if v is None else v for v in list(vector)[:rank]]
+            out[row, : len(values)] = values
+    return out
 
 
-def _top_k_in_tasks(users: DataFrame, model: FactorModel, k_col: str) -> DataFrame:
-    """Top k unseen catalogue items per user row, scored inside the tasks.
+def _best_of_block(mu: float, rank: int):
+    """Scores a block of users against a block of items; keeps each user's k best unseen items."""
 
-    ``users`` holds srch_id, Pu, Bu, seen (array of prop_id) and the wanted
-    count ``k_col``. The catalogue is broadcast once; every task scores a
-    slice of users against it with numpy, adding the factor products in
-    position order so the values equal the SQL expression's, masks the seen
-    items and keeps the k best (score descending, prop_id ascending). Only
-    k rows per user leave the task.
-    """
-    import numpy as np
-
-    spark = users.sparkSession
-    rank = model.rank if model.rank is not None else 0
-    if model.shared_catalogue is None:
-        # Built once per model, so a stream answering many micro-batches
-        # broadcasts the catalogue a single time.
-        ids, q, bi = _catalogue_arrays(model, rank)
-        model.shared_catalogue = spark.sparkContext.broadcast((ids, q, bi, float(model.mu), rank))
-    shared = model.shared_catalogue
-    schema = "srch_id bigint, rank int, prop_id int, predicted double"
-
-    def score(batches):
+    def run(users, items):
         import numpy
         import pandas
 
-        item_ids, qm, item_bias, mu, r = shared.value
-        for pdf in batches:
-            out_user, out_rank, out_item, out_score = [], [], [], []
-            for start in range(0, len(pdf), USER_SLICE):
-                part = pdf.iloc[start : start + USER_SLICE]
-                b = len(part)
-                pu = numpy.zeros((b, r))
-                for row, vec in enumerate(part["Pu"]):
-                    if vec is not None:
-                        vals = [0.0 if v is None else v for v in list(vec)[:r]]
-                        pu[row, : len(vals)] = vals
-                bu = part["Bu"].astype("float64").fillna(0.0).to_numpy()
-                dot = numpy.zeros((b, len(item_ids)))
-                for f in range(r):
-                    dot = dot + numpy.outer(pu[:, f], qm[:, f])
-                scores = ((mu + bu[:, None]) + item_bias[None, :]) + dot
-                for row in range(b):
-                    k = int(part["k"].iloc[row])
-                    s = scores[row].copy()
-                    seen = part["seen"].iloc[row]
-                    if seen is not None and len(seen):
-                        seen_ids = numpy.asarray([v for v in seen if v is not None], dtype=numpy.int64)
-                        pos = numpy.searchsorted(item_ids, seen_ids)
-                        inside = pos < len(item_ids)
-                        pos, seen_ids = pos[inside], seen_ids[inside]
-                        s[pos[item_ids[pos] == seen_ids]] = -numpy.inf
-                    valid = numpy.flatnonzero(s > -numpy.inf)
-                    if k <= 0 or not len(valid):
-                        continue
-                    take = min(k, len(valid))
+        items = items.sort_values("prop_id")
+        item_ids = items["prop_id"].to_numpy(numpy.int64)
+        qm, item_bias = _padded(items["Qi"], rank), items["Bi"].astype("float64").fillna(0.0).to_numpy()
+        found = []
+        step = max(1, SCORES_AT_A_TIME // max(1, len(item_ids)))
+        for start in range(0, len(users) if len(item_ids) else 0, step):
+            part = users.iloc[start : start + step]
+            pu, bu = _padded(part["Pu"], rank), part["Bu"].astype("float64").fillna(0.0).to_numpy()
+            # Products are added by position, so scores equal those of the SQL expression.
+            dot = numpy.zeros((len(part), len(item_ids)))
+            for f in range(rank):
+                dot += numpy.outer(pu[:, f], qm[:, f])
+            scores = ((mu + bu[:, None]) + item_bias[None, :]) + dot
+            for row, (user, k, seen) in enumerate(zip(part["srch_id"], part["k"], part["seen"])):
+                s = scores[row]
+                if seen is not None and len(seen):
+                    s[numpy.isin(item_ids, numpy.asarray([v for v in seen if v is not None], dtype=numpy.int64))] = -numpy.inf
+                valid = numpy.flatnonzero(s > -numpy.inf)
+                take = min(int(k), len(valid))
+                if take > 0:
                     kth = numpy.partition(s[valid], len(valid) - take)[len(valid) - take]
-                    cand = valid[s[valid] >= kth]
-                    order = numpy.lexsort((item_ids[cand], -s[cand]))[:take]
-                    chosen = cand[order]
-                    out_user.extend([int(part["srch_id"].iloc[row])] * take)
-                    out_rank.extend(range(1, take + 1))
-                    out_item.extend(item_ids[chosen].tolist())
-                    out_score.extend(s[chosen].tolist())
-            yield pandas.DataFrame(
-                {
-                    "srch_id": numpy.asarray(out_user, dtype=numpy.int64),
-                    "rank": numpy.asarray(out_rank, dtype=numpy.int32),
-                    "prop_id": numpy.asarray(out_item, dtype=numpy.int32),
-                    "predicted": numpy.asarray(out_score, dtype=numpy.float64),
-                }
-            )
-
-    return users.select("srch_id", "Pu", "Bu", "seen", F.col(k_col).alias("k")).mapInPandas(score, schema)
+                    near = valid[s[valid] >= kth]
+                    best = near[numpy.argsort(-s[near], kind="stable")[:take]]
+                    found.append(pandas.DataFrame({"srch_id": user, "k": k, "prop_id": item_ids[best], "predicted": s[best]}))
+        return pandas.concat(found) if found else pandas.DataFrame({"srch_id": [], "k": [], "prop_id": [], "predicted": []})
+
+    return run
+
+
+def best_unseen(users: DataFrame, model: FactorModel, k_col: str, item_rows: int | None = None, user_rows: int | None = None) -> DataFrame:
+    """Each user's k best unseen catalogue items: ``(srch_id, rank, prop_id, predicted)``.
+
+    ``users`` holds srch_id, Pu, Bu, seen (array of prop_id) and the wanted
+    count ``k_col``. Blocks of users meet blocks of items, and only a user's k
+    best of each block leave a task; the best of these are the answer. A NaN
+    bias counts as missing; items whose score is NaN are never recommended.
+    """
+    rank = model.rank
+    if rank is None:
+        longest = [t.agg(F.max(F.size("factors"))).first()[0] or 0 for t in (model.users, model.items)]
+        rank = max(0, *longest)
+    users = users.select("srch_id", "Pu", "Bu", "seen", F.col(k_col).cast("int").alias("k"))
+    items = model.items.select("prop_id", F.col("factors").alias("Qi"), F.col("bias").alias("Bi"))
+    users, items = in_blocks(users, items, item_rows, user_rows)
+    keys = ["_user_block", "_item_block"]
+    of_blocks = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(
+        _best_of_block(float(model.mu), rank), "srch_id bigint, k int, prop_id int, predicted double"
+    )
+    return top_k(of_blocks, "k").select("srch_id", "rank", "prop_id", "predicted")
 
 
 def _users_with_seen(users: DataFrame, impressions: DataFrame, model: FactorModel) -> DataFrame:
@@ -282,16 +266,8 @@ def recommend(
     k: int = S.DEFAULT_TOP_K,
 ) -> DataFrame:
     """Top-k unseen model items per requested user: ``(srch_id, rank, prop_id, predicted)``.
-
-    A catalogue within ``LOCAL_CATALOGUE_ROWS`` is scored inside the tasks
-    (no pair rows at all); a larger one is paired block by block and ranked
-    with a per-user window limit.
     """
-    if model.rank is not None and catalogue_size(model) <= LOCAL_CATALOGUE_ROWS:
-        u = _users_with_seen(users, impressions, model).withColumn("_k", F.lit(int(k)))
-        return _top_k_in_tasks(u, model, "_k")
-    pairs = candidate_pairs(users, impressions, model)
-    return top_k(pairs.select("srch_id", "prop_id", "predicted"), k).select("srch_id", "rank", "prop_id", "predicted")
+    return best_unseen(_users_with_seen(users, impressions, model).withColumn("_k", F.lit(int(k))), model, "_k")
 
 
 def recommend_requests(
@@ -303,25 +279,14 @@ def recommend_requests(
     """Answer each request with its own k (NULL means ``default_k``, k <= 0 none).
 
     Scoring runs once per distinct requested user and keeps the largest k
-    any request asks for (one number read back to the driver, so the
-    per-user limit is a literal that Spark applies inside each task); each
-    request then takes its own first k ranks.
+    any request asks for; each request then takes its own first k ranks.
     """
     reqs = requests.select(
         "request_id", "srch_id", F.coalesce(F.col("k"), F.lit(int(default_k))).alias("k")
     ).where(F.col("k") > 0)
-    if model.rank is not None and catalogue_size(model) <= LOCAL_CATALOGUE_ROWS:
-        per_user = reqs.groupBy("srch_id").agg(F.max("k").alias("_k"))
-        u = _users_with_seen(per_user, impressions, model).join(per_user, "srch_id")
-        best = _top_k_in_tasks(u, model, "_k")
-        return reqs.join(best, "srch_id").where(F.col("rank") <= F.col("k")).select(
-            "request_id", "srch_id", "rank", "prop_id", "predicted"
-        )
-    k_cap = reqs.agg(F.max("k")).first()[0]
-    if not k_cap:
-        return reqs.select("request_id", "srch_id", F.lit(1).alias("rank"), F.lit(None).cast("int").alias("prop_id"), F.lit(None).cast("double").alias("predicted")).limit(0)
-    pairs = candidate_pairs(reqs.select("srch_id"), impressions, model)
-    best = top_k(pairs.select("srch_id", "prop_id", "predicted"), int(k_cap))
+    per_user = reqs.groupBy("srch_id").agg(F.max("k").alias("_k"))
+    users = _users_with_seen(per_user, impressions, model).join(per_user, "srch_id")
+    best = best_unseen(users, model, "_k")
     return reqs.join(best, "srch_id").where(F.col("rank") <= F.col("k")).select(
         "request_id", "srch_id", "rank", "prop_id", "predicted"
     )
@@ -356,7 +321,7 @@ def train_factors(
     ratings: DataFrame,
     rank: int = S.FACTOR_RANK,
     iterations: int = S.FACTOR_ITERATIONS,
-    reg: float = 1.0,
+    reg: float | None = None,
     seed: int = S.SEED,
 ) -> FactorModel:
     """Fit mu, user and item biases, then ALS factors on what the biases leave.
@@ -364,7 +329,9 @@ def train_factors(
     Spark's ALS has no bias terms, so the biases are grouped means and ALS
     models the residual ``r - mu - bu - bi``. ALS needs 32-bit ids: search
     ids are mapped to dense ints when any falls outside that range.
-    Repeated (user, item) pairs count as separate observations.
+    Repeated (user, item) pairs count as separate observations. Without
+    ``reg`` the penalty is the one of ``PENALTIES`` with the smallest error on a
+    tenth of the rows, held out by hash.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -396,20 +363,34 @@ def train_factors(
         id_map = assign_row_ids(ratings.select("srch_id").distinct(), [F.col("srch_id").asc()], col="user", tiebreak=False)
         id_map = id_map.withColumn("user", F.col("user").cast("int"))
         data = resid.join(id_map, "srch_id")
-    als = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=reg,
-        userCol="user",
-        itemCol="prop_id",
-        ratingCol="resid",
-        nonnegative=False,
-        implicitPrefs=False,
-        coldStartStrategy="nan",
-        seed=seed,
-        checkpointInterval=10,
-    )
-    fitted = als.fit(data.select("user", "prop_id", "resid"))
+    data = data.select("user", "prop_id", "resid").checkpoint()
+    blocks = max(10, data.rdd.getNumPartitions())
+
+    def fit(rows: DataFrame, penalty: float):
+        return ALS(
+            rank=rank,
+            maxIter=iterations,
+            regParam=penalty,
+            userCol="user",
+            itemCol="prop_id",
+            ratingCol="resid",
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            coldStartStrategy="nan",
+            seed=seed,
+            checkpointInterval=10,
+        ).fit(rows)
+
+    if reg is None:
+        held_out = F.pmod(F.xxhash64(F.lit(seed), "user", "prop_id"), F.lit(10)) == 0
+        errors = []
+        for penalty in PENALTIES:
+            tried = fit(data.where(~held_out), penalty).transform(data.where(held_out))
+            # A user or item without other rows gets no factors, which counts as 0.
+            error = tried.agg(F.avg((F.nanvl("prediction", F.lit(0.0)) - F.col("resid")) ** 2)).first()[0]
+            errors.append((float("inf") if error is None else error, penalty))
+        reg = min(errors)[1]
+    fitted = fit(data, reg)
     uf = fitted.userFactors.select(F.col("id").alias("user"), F.col("features").alias("factors"))
     if id_map is None:
         uf = uf.select(F.col("user").cast("bigint").alias("srch_id"), "factors")

@@ -20,7 +20,6 @@ import math
 from fractions import Fraction
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,9 +156,7 @@ def split_by_rank(
     out = whole
     if boundary_starts:
         start_map = F.create_map(*[x for b, s0 in boundary_starts.items() for x in (F.lit(b), F.lit(s0))])
-        ties = [F.col(c).asc_nulls_first() for c in tiebreak] or [
-            F.xxhash64(*[F.col(c) for c in df.columns]).asc()
-        ]
+        ties = [F.col(c).asc_nulls_first() for c in tiebreak or df.columns]
         w = Window.partitionBy("_bucket").orderBy(F.col(key).desc(), *ties)
         edge = (
             with_bucket.where(in_boundary)
@@ -186,21 +183,6 @@ def sampled_sizes(n: int, train_share: float = S.TRAIN_SHARE) -> tuple[int, int]
     return train, test
 
 
-def _number_partition(offsets: dict[int, int], col: str):
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        next_id = offsets.get(pid, 0) + 1
-        for pdf in batches:
-            n = len(pdf)
-            pdf[col] = pd.Series(range(next_id, next_id + n), dtype="int64")
-            next_id += n
-            yield pdf
-
-    return run
-
-
 def assign_row_ids(
     df: DataFrame,
     order: Sequence[Column],
@@ -213,7 +195,7 @@ def assign_row_ids(
     Rows are range-partitioned on the order (plus a hash of the whole row,
     so a hot key is split across partitions) and sorted within partitions.
     The partition sizes, one number per partition, give each partition's
-    first id; an Arrow-batched pass then numbers the rows of each partition.
+    first id, to which each row's position in its partition is added.
     The partitioned rows are checkpointed to the shared checkpoint folder,
     so both passes read the same stored rows and a lost executor cannot
     move a row to another partition between them.
@@ -233,8 +215,9 @@ def assign_row_ids(
     for row in sorted(sizes, key=lambda r: r["pid"]):
         offsets[int(row["pid"])] = running
         running += int(row["count"])
-    schema = T.StructType(ranged.schema.fields + [T.StructField(col, T.LongType(), False)])
-    return ranged.mapInPandas(_number_partition(offsets, col), schema)
+    first = F.lit([offsets.get(pid, 0) for pid in range(max(offsets, default=0) + 1)])
+    position = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the lower bits count within a partition
+    return ranged.withColumn(col, F.get(first, F.spark_partition_id()) + position + F.lit(1).cast("long"))
 
 
 def prefix_sums(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomrank import schema as S
+from roomrank.functions.columns import DOUBLE_PATTERN
 
 ENTRY_TYPE = T.StructType(
     [T.StructField("feature", T.IntegerType(), True), T.StructField("value", T.DoubleType(), True)]
@@ -74,7 +75,7 @@ def parse_features(text: Column) -> Column:
         idx_text = F.when(colon > 0, F.substring_index(tok, ":", 1)).otherwise(tok)
         val_text = F.when(colon > 0, F.substr(tok, colon + F.lit(1)))
         idx = F.when(idx_text.rlike(r"^[+-]?[0-9]+$"), idx_text.try_cast("int"))
-        return F.struct(idx.alias("feature"), val_text.try_cast("double").alias("value"))
+        return F.struct(idx.alias("feature"), F.when(val_text.rlike(DOUBLE_PATTERN), val_text.try_cast("double")).alias("value"))
 
     return F.transform(split_entries(text), one).cast(FEATURES_TYPE)
 
@@ -91,9 +92,9 @@ def label_code(token: Column) -> Column:
 
 def recode_labels(lines: DataFrame, keep: Sequence[str] = ("file", "line_no")) -> DataFrame:
     """Recode the label token of non-blank sparse lines; the rest stays as text."""
-    text = F.trim(F.col("line"))
+    text = F.ltrim(F.col("line"))
     label_tok = F.substring_index(text, " ", 1)
-    rest = F.when(F.instr(text, " ") > 0, F.ltrim(F.substr(text, F.instr(text, " ") + F.lit(1)))).otherwise(F.lit(""))
+    rest = F.when(F.instr(text, " ") > 0, F.substr(text, F.instr(text, " ") + F.lit(1))).otherwise(F.lit(""))
     return lines.where(text != F.lit("")).select(*keep, label_code(label_tok).alias("label"), rest.alias("rest"))
 
 
@@ -106,7 +107,7 @@ def parse_sparse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(file, line_no, label, features)`` with entries sorted by index; bad
     lines ``(file, line_no, line, reason)``.
     """
-    text = F.trim(F.regexp_replace(F.col("line"), r"\r$", ""))
+    text = F.trim(F.regexp_replace(F.col("line"), r"\r\z", ""))
     tokens = F.split(text, " +")
     parsed = lines.where(text != F.lit("")).select(
         "file",

@@ -211,6 +211,8 @@ def glm_study(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFra
         test_scored = test.select(F.col(S.LABEL).cast("int").alias("actual"), classify(prob, 0.5, inclusive=False).alias("predicted"))
         glm_cells = M.confusion_counts(test_scored).first()
         lasso = L.LassoProblem(train, S.LABEL, S.LASSO_PREDICTORS)
+        path = lasso.path(S.LASSO_PATH_STEPS)
+        at_coef = lasso.fit(S.LASSO_LAMBDA_COEF)
         lfit = lasso.fit(S.LASSO_LAMBDA_CLASSIFY)
         lprob = L.linear_probability(lfit.coef, S.LASSO_PREDICTORS)
         lasso_scored = test.select(F.col(S.LABEL).cast("int").alias("actual"), classify(lprob, 0.5, inclusive=False).alias("predicted"))
@@ -224,5 +226,9 @@ def glm_study(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFra
     for prefix, cells in (("glm_test", glm_cells), ("lasso_test", lasso_cells)):
         out += [(prefix, k, float(cells[k])) for k in ("tn", "fp", "fn", "tp")]
         out.append((prefix, "error", (cells["fp"] + cells["fn"]) / cells["n"] if cells["n"] else None))
-    out += [("lasso", name, float(b)) for name, b in zip([S.INTERCEPT_TERM, *S.LASSO_PREDICTORS], lfit.coef)]
+    terms = [S.INTERCEPT_TERM, *S.LASSO_PREDICTORS]
+    out += [("lasso", name, float(b)) for name, b in zip(terms, lfit.coef)]
+    out += [("lasso_coefficients", name, float(b)) for name, b in zip(terms, at_coef.coef)]
+    out += [("lasso_path", f"{step}:{name}", float(b)) for step, f in enumerate(path, start=1) for name, b in zip(["lambda", *terms], [f.lam, *f.coef])]
+    out += [("importance", r["term"], abs(r["z_value"])) for r in summary.collect() if r["term"] != S.INTERCEPT_TERM and r["z_value"] is not None]
     return spark.createDataFrame(out, "section string, name string, value double")

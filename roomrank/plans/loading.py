@@ -18,7 +18,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.session import default_store, read_table
+from roomrank.operators.sampling import assign_row_ids as assign_ids
+from roomrank.session import FILES_PER_BATCH, default_store, read_if_there, read_table
 from roomrank.sources import text as TX
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,13 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: str, root: str) -
     return spark.table(table)
 
 
+def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the log's rows 1..n by search, place in the list, hotel, price and click."""
+    columns = ["srch_id", "position", "prop_id", "price_usd", "click_bool"]
+    rows = read_table(spark, data_dir, "impressions").select(*columns)
+    return assign_ids(rows, [F.col(c).asc_nulls_first() for c in columns]).select("rowid", *columns)
+
+
 def load_drop_into_table(spark: SparkSession, lines: DataFrame, table: str, root: str) -> DataFrame:
     """Parse one drop (good lines only; bad ones quarantined) and make it the table's content."""
     good, bad = TX.parse_impression_lines(lines)
@@ -79,7 +87,7 @@ def append_new_drops(
     target: str,
     checkpoint: str,
     quarantine: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load every drop file of ``landing`` not loaded before, then stop.
 
@@ -130,8 +138,4 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
         + [T.StructField(n, t) for n, t in IMPRESSION_COLUMNS]
         + [T.StructField("batch", T.LongType())]
     )
-    try:
-        rows = spark.read.schema(schema).parquet(target)
-    except Exception:  # the folder does not exist before the first batch
-        return spark.createDataFrame([], schema).drop("batch")
-    return rows.drop("batch")
+    return read_if_there(spark, target, schema).drop("batch")

@@ -229,7 +229,7 @@ def train_factors(
     data_dir: str,
     rank: int = S.FACTOR_RANK,
     iterations: int = S.FACTOR_ITERATIONS,
-    reg: float = 1.0,
+    reg: float | None = None,
 ) -> DataFrame:
     """Biased factor model of all rating rows: mu, biases and rank-10 factors."""
     store = default_store(spark)
@@ -245,8 +245,8 @@ def hotel_recommender(
     default_k: int = S.DEFAULT_TOP_K,
     seed: int = S.SEED,
     rank: int = S.FACTOR_RANK,
-    iterations: int = S.ALS_SWEEPS,
-    reg: float = 1.0,
+    iterations: int = S.FACTOR_ITERATIONS,
+    reg: float | None = None,
 ) -> DataFrame:
     """From the raw log to a trained factor model, hold-out errors and recommendations.
 
@@ -284,8 +284,8 @@ def factor_holdout_errors(
     data_dir: str,
     seed: int = S.SEED,
     rank: int = S.FACTOR_RANK,
-    iterations: int = S.ALS_SWEEPS,
-    reg: float = 1.0,
+    iterations: int = S.FACTOR_ITERATIONS,
+    reg: float | None = None,
 ) -> DataFrame:
     """Test errors of three models fitted on the same training split.
 
@@ -308,18 +308,18 @@ def factor_holdout_errors(
         no_factors.alias("biases"),
         F.col("predicted").alias("factors"),
     )
-    parts = []
+    errors = []
     for name in ("mean", "biases", "factors"):
         diff = F.col(name) - F.col("actual")
-        parts.append(
-            predictions.agg(
+        errors.append(
+            F.struct(
                 F.lit(name).alias("model"),
                 F.count(F.lit(1)).alias("n"),
                 F.avg(F.abs(diff)).alias("mae"),
                 F.sqrt(F.avg(diff * diff)).alias("rmse"),
             )
         )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return predictions.agg(F.array(*errors).alias("errors")).select(F.inline("errors"))
 
 
 def rating_split_balance(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:

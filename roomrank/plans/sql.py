@@ -226,10 +226,16 @@ FROM good
 RECODED_LABELS = """
 SELECT file, line_no,
   CASE split_part(trim(line), ' ', 1) WHEN '1' THEN 1 WHEN '+1' THEN 1 WHEN '0' THEN 0 WHEN '-1' THEN 0 END AS label,
-  CASE WHEN strpos(trim(line), ' ') > 0 THEN ltrim(substr(trim(line), strpos(trim(line), ' ') + 1)) ELSE '' END AS rest
+  CASE WHEN strpos(ltrim(line), ' ') > 0 THEN substr(ltrim(line), strpos(ltrim(line), ' ') + 1) ELSE '' END AS rest
 FROM libsvm_lines WHERE trim(line) <> ''
 """
 
+NUMBERED_IMPRESSIONS = """
+SELECT row_number() OVER (ORDER BY srch_id, position, prop_id NULLS FIRST, price_usd, click_bool) AS rowid,
+  srch_id, position, prop_id, price_usd, click_bool
+FROM impressions
+"""
+
 SPARSE_ROWS_WITH_INTERCEPT = f"""
 SELECT rowid, label, list_append(features, {{'feature': 0, 'value': 1.0}}) AS features FROM ({SPARSE_ROWS})
 """
@@ -522,6 +528,7 @@ def reference_sql() -> dict[str, str]:
         "cast_columns": CAST_FEATURE_FIELDS,
         "prepare_glm_input": GLM_INPUT_FROM_FILES,
         "design_matrix": DESIGN_ROWS,
+        "assign_row_ids": NUMBERED_IMPRESSIONS,
         "union_export_parts": ALL_LINES,
         "filter_known_hotels": KNOWN_HOTEL_ROWS,
         "impute_scores": IMPUTED_SCORES,

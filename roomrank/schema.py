@@ -135,10 +135,6 @@ TRAIN_SHARE = 0.8
 FACTOR_MU = -0.0692
 FACTOR_RANK = 10
 FACTOR_ITERATIONS = 50
-# Alternating least-squares sweeps of the end-to-end recommender; each sweep
-# solves every user and item exactly, so far fewer are needed than epochs of
-# stochastic gradient descent.
-ALS_SWEEPS = 10
 DEFAULT_TOP_K = 5
 VARIANT_TOP_K = 10
 

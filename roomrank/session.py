@@ -13,7 +13,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +23,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+#: Files that a stream takes in one batch, so that a backlog is read by many tasks.
+FILES_PER_BATCH = 1000
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a Parquet table, or no rows if its folder does not exist yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables of this session.
 

@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from roomrank import schema as S
-from roomrank.functions.columns import shortest_decimal
+from roomrank.functions.columns import DOUBLE_PATTERN, shortest_decimal
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def read_lines(spark: SparkSession, path, file_col: str = "file", base: str | None = None) -> DataFrame:
@@ -84,7 +83,7 @@ def _broadcast_if_small(df: DataFrame, limit: int = 200_000) -> DataFrame:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 INT_TOKEN = r"[+-]?[0-9]+"

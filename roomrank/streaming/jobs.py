@@ -21,6 +21,7 @@ from roomrank import schema as S
 from roomrank.operators import factors as FX
 from roomrank.operators import linear as L
 from roomrank.operators import prepare as P
+from roomrank.session import FILES_PER_BATCH, read_if_there
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -34,7 +35,7 @@ def _run(writer) -> None:
 
 def copy_rows(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    schema: T.StructType = S.IMPRESSION_SCHEMA, files_per_batch: int = 1,
+    schema: T.StructType = S.IMPRESSION_SCHEMA, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append every arriving row to a Parquet table, exactly once; returns the table."""
     rows = _source(spark, landing, schema, files_per_batch)
@@ -44,7 +45,7 @@ def copy_rows(
 
 def score_rows(
     spark: SparkSession, landing: str, weights: Mapping[int, float], target: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score arriving non-random log rows with a linear booking model (static weights)."""
     rows = _source(spark, landing, S.IMPRESSION_SCHEMA, files_per_batch).where(F.col("random_bool") == 0)
@@ -57,7 +58,7 @@ def score_rows(
 
 def running_mean_rating(
     spark: SparkSession, landing: str, target: str, checkpoint: str,
-    star_weight: float = 1.0, files_per_batch: int = 1,
+    star_weight: float = 1.0, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``(n, mu)`` of the ratings seen so far in checkpointed streaming state.
 
@@ -92,7 +93,7 @@ REQUEST_SCHEMA = T.StructType(
 
 def answer_requests(
     spark: SparkSession, landing: str, impressions: DataFrame, model: FX.FactorModel,
-    target: str, checkpoint: str, default_k: int = S.DEFAULT_TOP_K, files_per_batch: int = 1,
+    target: str, checkpoint: str, default_k: int = S.DEFAULT_TOP_K, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer recommendation requests as they arrive, each exactly once.
 
@@ -108,7 +109,4 @@ def answer_requests(
 
     _run(requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint))
     schema = "request_id bigint, srch_id bigint, rank int, prop_id int, predicted double, batch bigint"
-    try:
-        return spark.read.schema(schema).parquet(target).drop("batch")
-    except Exception:  # no batch has written yet
-        return spark.createDataFrame([], schema).drop("batch")
+    return read_if_there(spark, target, schema).drop("batch")

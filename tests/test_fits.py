@@ -151,7 +151,7 @@ def test_factor_model_finds_planted_interactions(spark):
         for i in rng.choice(items, size=25, replace=False):
             rows.append((u + 1, int(i) + 1, float(1.0 + bu[u] + bi[i] + pu[u] @ qi[i] + rng.normal(scale=0.1))))
     ratings = spark.createDataFrame(rows, "srch_id long, prop_id int, rating double")
-    model = FX.train_factors(ratings, rank=2, iterations=15, reg=0.05)
+    model = FX.train_factors(ratings, rank=2, iterations=15)
     scored = FX.predict_ratings(ratings, model)
     rmse_model = M.rating_errors(scored.select("predicted", F.col("rating").alias("actual"))).first()["rmse"]
     mu, items_b, users_b, _ = FX.bias_model(ratings)

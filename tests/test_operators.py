@@ -1,6 +1,7 @@
 """Small hand-built inputs with odd rows: NULLs, ties, empty rows, bad lines."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from roomrank.operators import factors as FX
 from roomrank.operators import linear as L
 from roomrank.operators import metrics as M
 from roomrank.operators import prepare as P
+from roomrank.operators import sampling as SA
 from roomrank.operators import sparse as SP
 from roomrank.operators import stats as ST
 from roomrank.sources import text as TX
@@ -296,7 +298,7 @@ def test_feature_lines_keep_first_line_and_only_backslash_n_is_null(spark):
     assert fields_rows["field"] is None
 
 
-def test_top_k_in_tasks_equals_the_join_path_with_many_ties(spark, monkeypatch):
+def test_recommendation_is_the_same_for_any_block_size(spark, monkeypatch):
     # Made-up model with small integer factors, so many scores tie exactly.
     users = [(u, [float(u % 3), float(u % 2)], float(u % 2)) for u in range(1, 40)]
     items = [(i, [float(i % 2), float(i % 3)], float(i % 4) / 2) for i in range(1, 60)]
@@ -304,9 +306,13 @@ def test_top_k_in_tasks_equals_the_join_path_with_many_ties(spark, monkeypatch):
     model.rank = 2
     log_rows = spark.createDataFrame([(u, i) for u in range(1, 40) for i in range(1, 60) if (u * i) % 7 == 0], "srch_id long, prop_id int")
     wanted = spark.createDataFrame([(u,) for u in range(1, 45)], "srch_id long")
+    pairs = FX.candidate_pairs(wanted, log_rows, model).select("srch_id", "prop_id", "predicted")
+    joined = sorted(tuple(r) for r in FX.top_k(pairs, 7).select("srch_id", "rank", "prop_id", "predicted").collect())
+    whole = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
+    monkeypatch.setattr(FX, "ITEM_BLOCK_ROWS", 9)
+    monkeypatch.setattr(FX, "USER_BLOCK_ROWS", 11)
     in_tasks = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
-    monkeypatch.setattr(FX, "LOCAL_CATALOGUE_ROWS", 0)
-    joined = sorted(tuple(r) for r in FX.recommend(wanted, log_rows, model, 7).collect())
+    assert whole == in_tasks
     # Users divisible by 7 have seen every item and get no rows.
     assert in_tasks == joined and len(in_tasks) == 34 * 7
 
@@ -317,3 +323,52 @@ def test_rename_by_position_and_mapping(spark):
     assert P.rename_columns(df, {"X5": "b"}).columns == ["X0", "b", "file"]
     with pytest.raises(ValueError):
         P.rename_columns(df, ["a", "b", "c", "d"])
+
+
+def test_a_bias_that_is_no_number_counts_as_missing(spark, monkeypatch):
+    model = _model(spark, [(1, [1.0], 0.0)], [(i, [1.0], float("nan") if i == 3 else float(i)) for i in range(1, 8)], mu=0.0)
+    model.rank = 1
+    nothing_seen = spark.createDataFrame([], "srch_id long, prop_id int")
+    wanted = spark.createDataFrame([(1,)], "srch_id long")
+    for rows in (50_000, 2):
+        monkeypatch.setattr(FX, "ITEM_BLOCK_ROWS", rows)
+        best = FX.recommend(wanted, nothing_seen, model, 7).orderBy("rank").collect()
+        assert [r["prop_id"] for r in best] == [7, 6, 5, 4, 2, 1, 3]
+
+
+def test_pairs_spread_over_blocks(spark):
+    users = spark.range(40).withColumnRenamed("id", "srch_id")
+    items = spark.range(30).select(F.col("id").cast("int").alias("prop_id"))
+    assert FX.blocked_pairs(users, items, item_rows=7, user_rows=9).distinct().count() == 1200
+    u, i = FX.in_blocks(users, items, 7, 9)
+    assert i.select("_user_block", "_item_block").distinct().count() == 25
+
+
+def test_number_text_keeps_every_digit(spark):
+    rng = random.Random(5)
+    values = [1.2345678901234567e-4, 1e-20, -2.5e-7, 1.2345678901e7, 12345678.5, 1e22, 1.5e300, 5e-324, 0.1, -3.0]
+    values += [rng.uniform(-1, 1) * 10 ** rng.randint(-30, 30) for _ in range(300)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", shortest_decimal(F.col("v")).alias("t")).collect()
+    assert all(float(r["t"]) == r["v"] and "E" not in r["t"] for r in rows)
+    assert {r["v"]: r["t"] for r in rows}[1.2345678901234567e-4] == "0.00012345678901234567"
+
+
+def test_sparse_text_rules(spark):
+    lines = spark.createDataFrame([("f", 1, "+1 1:3d 2:0x1p3 3:2.5"), ("f", 2, "-1 1:-1  2:4 ")], "file string, line_no long, line string")
+    parsed = lines.where("line_no = 1").select(SP.parse_features(F.col("line")).alias("x")).first()["x"]
+    assert [e["value"] for e in parsed] == [None, None, 2.5]
+    recoded = SP.recode_labels(lines).where("line_no = 2").first()
+    assert (recoded["label"], recoded["rest"]) == (0, "1:-1  2:4 ")
+    ends = spark.createDataFrame([("a\r",), ("a\r\r",)], "line string").select(TX.strip_cr(F.col("line"))).collect()
+    assert [r[0] for r in ends] == ["a", "a\r"]
+
+
+def test_rows_that_differ_only_in_nulls_get_own_keys(spark):
+    rows = spark.createDataFrame([(1, None), (None, 1), (None, None)], "a int, b int")
+    assert SA.shuffle_key(rows).select("rnd").distinct().count() == 3
+
+
+def test_row_ids_keep_large_numbers_beside_nulls(spark):
+    rows = spark.createDataFrame([(2**60 + 1, 1), (None, 2), (5, 3)], "big long, k int")
+    numbered = SA.assign_row_ids(rows, [F.col("k").asc()])
+    assert [tuple(r) for r in numbered.orderBy("rowid").collect()] == [(2**60 + 1, 1, 1), (None, 2, 2), (5, 3, 3)]

@@ -178,7 +178,7 @@ def test_rating_split_balance_counts(spark, small):
 def test_recommendation_plan_forms_no_pair_rows(spark, small):
     plan = _plan(recommender.recommend_for_requests(spark, small))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    assert "FlatMapCoGroupsInPandas" in plan
 
 
 def test_running_sums_use_no_single_partition_window(spark, small):
