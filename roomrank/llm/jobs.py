@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.llm import decontaminate, jaccard_join, language, line_dedup, nearest, page_text, piece_tokens, toxicity
+from roomrank.llm import decontaminate, jaccard_join, language, line_dedup, nearest, page_text, piece_tokens, repeated_passages, toxicity
 from roomrank.session import read_table
 
 #: Texts with at least this toxicity score count as toxic.
@@ -80,3 +80,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     table = read_table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(table, table.where(F.col("vec_id") % 50 == 0))
+
+
+def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"), least=50)

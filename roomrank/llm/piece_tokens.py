@@ -31,7 +31,7 @@ SPACE = "▁"
 #: Spaces with the letters, or with the other characters, that follow them.
 PARTS = re.compile(f"{SPACE}*[^\\W\\d_²³¹]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_²³¹])+|{SPACE}+")
 #: Most parts whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def _one_by_one(error: UnicodeError) -> tuple[str, int]:

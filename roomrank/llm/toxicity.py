@@ -38,7 +38,7 @@ NEAREST = 0.25
 #: Punctuation around words that says nothing.
 EDGES = string.punctuation
 #: Words whose kernel values a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Characters that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 #: Letters set apart by single spaces.
@@ -160,9 +160,9 @@ class _Features:
         return out**2
 
 
-def text_features(docs: DataFrame, runs: np.ndarray, text_col: str, features_col: str) -> DataFrame:
+def text_features(docs: DataFrame, runs: np.ndarray, text_col: str, features_col: str, keep_text: bool = False) -> DataFrame:
     kept = docs.select(*[f"`{c}`" for c in docs.columns if c != features_col or c == text_col])
-    fields = [f for f in kept.schema if f.name not in (text_col, features_col)] + [T.StructField(features_col, T.ArrayType(T.FloatType()))]
+    fields = [f for f in kept.schema if f.name != features_col and (keep_text or f.name != text_col)] + [T.StructField(features_col, T.ArrayType(T.FloatType()))]
     shared = docs.sparkSession.sparkContext.broadcast(runs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +258,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score", keep_text: bool = False) -> DataFrame:
     """Add a score from 0 to 1 for every whole text; the text goes unless ``keep_text``."""
     features = "__toxicity_features"
-    if keep_text:
-        docs = docs.withColumn("__toxicity_text", F.col(text_col))
-    found = text_features(docs.drop(score_col) if score_col != text_col else docs, model.runs, "__toxicity_text" if keep_text else text_col, features)
+    found = text_features(docs.drop(score_col) if score_col != text_col else docs, model.runs, text_col, features, keep_text)
     margin = F.lit(model.offset)
     for k, weight in enumerate(model.weights.tolist()):
         margin = margin + F.col(features)[k].cast("double") * weight
