@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from roomrank.llm.batches import bound_batches
 from roomrank.llm.words import SHINGLE_WORDS, shingle_hashes, shingle_sets, words
 
 #: Shingles of test items that one pass over the documents looks for (8 bytes each, and as much for the sketch).
@@ -114,6 +115,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
                     pa.array([n / len(wanted.sets[k]) for k, n in zip(item, count)], pa.float64()),
                 ], schema.names)
 
-        found = docs.select(doc_id, text_col).mapInArrow(run, schema)
+        found = bound_batches(docs).select(doc_id, text_col).mapInArrow(run, schema)
         out = found if out is None else out.unionByName(found)
     return out if out is not None else spark.createDataFrame([], schema)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomrank.llm.batches import bound_batches
 from roomrank.llm.words import slices
 
 SYMBOLS = 64
@@ -186,4 +187,4 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
             new = {lang_out: pa.array(names, pa.string()), score_out: pa.array(scores, pa.float64())}
             yield pa.RecordBatch.from_pydict({f.name: new.get(f.name, None) if f.name in new else batch.column(f.name) for f in fields})
 
-    return kept.mapInArrow(run, T.StructType(fields))
+    return bound_batches(kept).mapInArrow(run, T.StructType(fields))

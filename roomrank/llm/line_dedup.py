@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomrank.llm.batches import bound_batches
+
 #: Shorter lines recur by chance or form; they go only beside a long one.
 TELLING_CHARS = 40
 
@@ -94,7 +96,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "tex
 def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text", count_col: str = "n_cut_lines") -> DataFrame:
     """The documents without repeated lines, and how many each lost."""
     cut = repeated_lines(docs, doc_id, text_col).select(F.col("id").alias("__id"), F.col("cut").alias("__cut"))
-    joined = docs.drop(count_col).join(cut, F.col(doc_id) == F.col("__id"), "left")
+    joined = bound_batches(docs).drop(count_col).join(cut, F.col(doc_id) == F.col("__id"), "left")
     return (
         joined.withColumn(text_col, F.pandas_udf(_without_lines, "string")(F.col(text_col), F.col("__cut")))
         .withColumn(count_col, F.greatest(F.size("__cut"), F.lit(0)).cast("long"))

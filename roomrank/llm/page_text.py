@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomrank.llm.batches import bound_batches
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title|select|object)\b.*?(?:</\1\s*>|$)"
@@ -237,6 +239,6 @@ def extract_articles(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     def extract(source: pd.Series, wrapper: pd.Series) -> pd.Series:
         return pd.Series([article_text(s, json.loads(w) if w else None) if s else "" for s, w in zip(source, wrapper)], dtype=object)
 
-    joined = pages.join(F.broadcast(wrappers) if size < 64e6 else wrappers, host == F.col("__host"), "left")
+    joined = bound_batches(pages).join(F.broadcast(wrappers) if size < 64e6 else wrappers, host == F.col("__host"), "left")
     found = joined.withColumn("__text", F.pandas_udf(extract, "string")(F.col(html_col), F.col("__wrapper")))
     return found.drop("__host", "__wrapper", html_col, text_col).withColumnRenamed("__text", text_col)

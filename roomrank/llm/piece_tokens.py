@@ -27,6 +27,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from roomrank.llm.batches import bound_batches
+
 SPACE = "▁"
 #: Spaces with the letters, or with the other characters, that follow them.
 PARTS = re.compile(f"{SPACE}*[^\\W\\d_²³¹]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_²³¹])+|{SPACE}+")
@@ -158,6 +160,10 @@ class PieceModel:
             begin = end
         return array("I", out).tobytes()
 
+    def forget(self) -> None:
+        """Free the memory of remembered parts."""
+        self.known, self.earlier = {}, {}
+
     def encode(self, text: str) -> bytes:
         """Ids with begin and end, as little-endian unsigned 32-bit integers."""
         packed = [np.array([self.begin], "<u4").tobytes()]
@@ -209,8 +215,9 @@ def encode_texts(docs: DataFrame, model: str, text_col: str = "text", ids_col: s
                 if decoded_col:
                     new[decoded_col] = pa.array([pieces.decode(x) for x in ids], pa.string())
                 yield pa.RecordBatch.from_pydict({f.name: new[f.name] if f.name in new else part.column(f.name) for f in fields})
+        pieces.forget()
 
-    return kept.mapInArrow(run, T.StructType(fields))
+    return bound_batches(kept).mapInArrow(run, T.StructType(fields))
 
 
 def decode_ids(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -223,4 +230,4 @@ def decode_ids(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str
             texts = pa.array([pieces.decode(x or b"") for x in batch.column(ids_col).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
 
-    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(text_col, T.StringType())]))
+    return bound_batches(kept).mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField(text_col, T.StringType())]))

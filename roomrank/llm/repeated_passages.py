@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomrank.llm.batches import bound_batches
 from roomrank.llm.words import mix, shingle_hashes, words
 from roomrank.session import work_dir
 
@@ -139,7 +140,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         raise ValueError(f"passages under {SEED + WINDOW - 1} words may share no selected place")
     spark = docs.sparkSession
     work_dir(spark)
-    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias(id_col), text_col)
+    docs = bound_batches(docs).where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias(id_col), text_col)
     suffixes = docs.mapInArrow(_suffixes(id_col, text_col), "id long, place int, seed long, then long")
     order = ["seed", "then", "id", "place"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomrank.llm.batches import bound_batches
+
 LETTERS = 32
 #: Widest run that counts, and the weight lost with each place that a run is wide.
 SPAN, DECAY = 7, 0.7
@@ -173,7 +175,7 @@ def text_features(docs: DataFrame, runs: np.ndarray, text_col: str, features_col
             new = pa.array(rows, pa.list_(pa.float32()))
             yield pa.RecordBatch.from_pydict({f.name: new if f.name == features_col else batch.column(f.name) for f in fields})
 
-    return kept.mapInArrow(run, T.StructType(fields))
+    return bound_batches(kept).mapInArrow(run, T.StructType(fields))
 
 
 def fit_machine(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
