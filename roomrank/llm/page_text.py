@@ -7,7 +7,7 @@ elements become repeated groups, and texts that differ become slots. The
 pattern shows which part of the host's pages holds the changing text; the rest
 is frame. Inside that part, elements that are no article by their tag or their
 class (menus, adverts, forms, comments and the like) are left out, and so are
-texts that stay the same on every page where the host marks no article.
+blocks that stay the same on every page where the host marks no article.
 
 Null and empty pages have an empty text. Pages whose host can't be read from
 the address share one wrapper per missing host.
@@ -204,8 +204,7 @@ def article_text(page: str, wrapper: dict | None) -> str:
         if element is None:
             blocks.append([])
         elif element.tag == "#":
-            if element.text.strip() not in same:
-                blocks[-1].append(element.text)
+            blocks[-1].append(element.text)
         elif element.tag == "br":
             blocks[-1].append(" ")
         elif element in parts or element.tag == "header" or not element.is_frame:
@@ -213,7 +212,8 @@ def article_text(page: str, wrapper: dict | None) -> str:
             todo += [*([None] if block else []), *element.children[::-1]]
             if block:
                 blocks.append([])
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
+    changing = (b for b in blocks if not same or any(x.strip() and x.strip() not in same for x in b))
+    lines = (" ".join(html.unescape("".join(b)).split()) for b in changing)
     return "\n".join(x for x in lines if x)
 
 
