@@ -154,9 +154,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seeds = found.where("border < 0").select(*names).union(across.select(*names)).where("id <> other")
     pairs = seeds.groupBy("id", "other").agg(F.collect_list(F.struct("place", "other_place")).alias("at"))
     pairs = pairs.select("id", "other", F.col("at.place").alias("places"), F.col("at.other_place").alias("other_places"))
-    texts = docs.mapInArrow(_excerpts(id_col, text_col), "id long, words binary").distinct()
+    texts = docs.mapInArrow(_excerpts(id_col, text_col), "id long, words binary")
     needed = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = texts.join(needed, "id", "left_semi").checkpoint()
+    texts = texts.join(needed, "id", "left_semi").dropDuplicates(["id", "words"]).checkpoint()
     ready = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
     kinds = "id long, first_word long, end_word long, other_id long, other_first_word long"
     return ready.mapInPandas(_extended(least), kinds).distinct().withColumnRenamed("id", id_col)
