@@ -1,9 +1,9 @@
 """Delete lines that an earlier document already has, by aligning pairs of documents.
 
 Each long line that documents share leads from later documents to the first
-one that has it. Every such pair is aligned as a patience diff does: on lines
-that occur once in both, in the longest common order, then outward over equal
-neighbours, and at equal beginnings and ends. The aligned blocks go from the later document.
+one that has it. Every such pair is aligned as a patience diff does: on long
+lines that both have, in the longest common order, then outward over equal
+neighbours of any length. The aligned blocks go from the later document.
 
 Documents are ordered by id. Lines are equal if they differ at most in case
 and in outer white space. Null and empty texts stay as they are; of repeated
@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomrank.llm.batches import bound_batches
@@ -26,11 +26,21 @@ from roomrank.llm.batches import bound_batches
 TELLING_CHARS = 40
 
 
+def _telling_places(lines: list[int]) -> dict[tuple[int, int], int]:
+    """Where each telling line stands; recurring ones are told apart by how many came before."""
+    seen: Counter[int] = Counter()
+    places = {}
+    for k, x in enumerate(lines):
+        if x & 1:
+            places[x, seen[x]] = k
+            seen[x] += 1
+    return places
+
+
 def patience_blocks(later: list[int], earlier: list[int]) -> set[int]:
-    """Lines of ``later`` in the blocks that it shares with ``earlier``."""
-    ours, theirs = Counter(later), Counter(earlier)
-    place = {x: k for k, x in enumerate(earlier) if theirs[x] == 1}
-    anchors = [(k, place[x]) for k, x in enumerate(later) if ours[x] == 1 and x in place]
+    """Lines of ``later`` in the blocks that it shares with ``earlier``; odd numbers stand for telling lines."""
+    theirs = _telling_places(earlier)
+    anchors = [(k, theirs[x]) for x, k in _telling_places(later).items() if x in theirs]
     # Longest run of anchors that rises in both documents.
     tops: list[int] = []
     ends: list[int] = []
@@ -43,19 +53,16 @@ def patience_blocks(later: list[int], earlier: list[int]) -> set[int]:
             ends.append(n)
         else:
             tops[pile], ends[pile] = at, n
-    kept, n = [], ends[-1] if ends else -1
-    while n >= 0:
-        kept.append(anchors[n])
-        n = before[n]
-    # Equal beginnings and ends align too, also where their lines recur.
-    kept += [x for x in ((0, 0), (len(later) - 1, len(earlier) - 1)) if later[x[0]] == earlier[x[1]]]
     common: set[int] = set()
-    for at, other in kept:
+    n = ends[-1] if ends else -1
+    while n >= 0:
         for step in (-1, 1):
-            k, m = at, other
+            at = anchors[n][0]
+            k, m = anchors[n]
             while 0 <= k < len(later) and 0 <= m < len(earlier) and later[k] == earlier[m] and (k == at or k not in common):
                 common.add(k)
                 k, m = k + step, m + step
+        n = before[n]
     return common
 
 
@@ -75,19 +82,22 @@ def _without_lines(text: pd.Series, cut: pd.Series) -> pd.Series:
     return pd.Series([left(t, lines) for t, lines in zip(text, cut)], dtype=object)
 
 
+def _line_number(line: Column) -> Column:
+    """A hash of the line whose last bit tells whether the line is long."""
+    return F.shiftleft(F.xxhash64(F.lower(F.trim(line))), 1).bitwiseOR((F.length(F.trim(line)) >= TELLING_CHARS).cast("long"))
+
+
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, cut): the numbers from 0 of the lines that an earlier document has, for documents with any."""
     lines = F.split(F.col(text_col), "\n")
     same = docs.where(F.col(doc_id).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(doc_id).alias("id"),
-        F.transform(lines, lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("lines"),
-        F.transform(lines, lambda x: F.length(F.trim(x)) >= TELLING_CHARS).alias("telling"),
+        F.transform(lines, _line_number).alias("lines"),
     )
-    telling = same.select("id", F.explode(F.array_distinct(F.expr("filter(lines, (x, i) -> telling[i])"))).alias("line"))
+    telling = same.select("id", F.explode(F.array_distinct(F.filter("lines", lambda x: x.bitwiseAND(F.lit(1)) == 1))).alias("line"))
     first = telling.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("last > earlier")
     pairs = telling.join(first.select("line", "earlier"), "line").where("id > earlier").select("id", "earlier").distinct()
-    own = same.select("id", "lines")
-    ready = pairs.join(own, "id").join(own.select(F.col("id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
+    ready = pairs.join(same, "id").join(same.select(F.col("id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
     kind = docs.schema[doc_id].dataType.simpleString()
     cut = ready.select("id", "lines", "earlier_lines").mapInPandas(_aligned, f"id {kind}, cut array<int>")
     return cut.where("size(cut) > 0").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
