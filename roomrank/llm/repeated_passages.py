@@ -31,9 +31,8 @@ from roomrank.llm.batches import bound_batches
 from roomrank.llm.words import mix, shingle_hashes, words
 from roomrank.session import work_dir
 
-SEED, WINDOW = 10, 40
-#: Words after its start by which a suffix is sorted, beyond the seed.
-SORTED_WORDS = 30
+#: With short seeds, chance repeats would stand between the copies of a passage and hide it.
+SEED, WINDOW = 25, 25
 
 
 def selected_places(seeds: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -58,8 +57,7 @@ def _suffixes(id_col: str, text_col: str):
                     rows.append(np.full(len(chosen), row))
                     places.append(chosen)
                     first.append(seeds[chosen])
-                    ends = np.minimum(chosen[:, None] + [SEED, 2 * SEED, SORTED_WORDS], len(seeds) - 1)
-                    then.append(mix(seeds[ends] * np.array([3, 5, 7], np.uint64)).sum(axis=1, dtype=np.uint64))
+                    then.append(seeds[np.minimum(chosen + SEED, len(seeds) - 1)])
                 if rows:
                     yield pa.RecordBatch.from_arrays([
                         ids.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(places), pa.int32()),
@@ -131,8 +129,8 @@ def _extended(least: int):
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = SEED + WINDOW - 1) -> DataFrame:
     """(id, first_word, end_word, other_id, other_first_word) of passages of ``least`` words or more.
 
-    Word numbers count from 0. Occurrences of a passage form a chain, so each is
-    in the result as ``id`` or ``other_id``. Only where the seed of a passage
+    Word numbers count from 0. Occurrences of a passage form a chain, so each
+    document that holds it is in the result as ``id`` or ``other_id``. Only where the seed of a passage
     also begins other, shorter repeats can one of these stand between two
     occurrences and hide a passage that has no second selected place.
     """

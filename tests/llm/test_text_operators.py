@@ -94,6 +94,13 @@ def test_later_documents_lose_repeated_lines(spark):
     assert line_dedup.delete_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_beside_long_ones_and_recurring_lines_align(spark):
+    a, b, own = (prose(30 + k, 12) for k in range(3))
+    rows = [(1, f"title\n{a}\nend", "x", 1), (2, f"title\n{own}\n{a}\nlast", "x", 1), (3, f"{b}\nx\n{b}", "x", 1), (4, f"first\n{b}\nx\n{b}\nlast", "x", 1)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: rows[0][1], 2: f"title\n{own}\nlast", 3: rows[2][1], 4: "first\nlast"}
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(9, 60)
     rows = [*ODD, *((k, f"{prose(10 + k, 30 * k)} {shared} {prose(20 + k, 70)}", "x", 1) for k in range(6)), (8, prose(77, 500), "x", 1)]
@@ -105,6 +112,14 @@ def test_repeated_passages_are_found_whole(spark):
         assert size >= 60 and texts[r["doc_id"]][r["first_word"] : r["end_word"]] == texts[r["other_id"]][r["other_first_word"] : r["other_first_word"] + size]
 
 
+def test_short_repeats_hide_no_passage(spark):
+    shared = prose(9, 52).split()
+    whole = [(k, f"{prose(1000 + k, 90)} {' '.join(shared)} {prose(2000 + k, 70)}", "x", 1) for k in (0, 99)]
+    parts = [(1 + k, f"{prose(3000 + k, 60)} {' '.join(shared[k : k + 15])} {prose(4000 + k, 60)}", "x", 1) for k in range(38)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(whole + parts, DOCS)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} in ({(0, 99)}, {(99, 0)})
+
+
 def test_toxic_texts_of_held_out_rows(spark):
     # Made-up insults, some with inserted characters in the held-out rows.
     insults = ["blorgface", "snizzlewit", "grumphead"]
