@@ -113,11 +113,13 @@ def test_repeated_passages_are_found_whole(spark):
 
 
 def test_short_repeats_hide_no_passage(spark):
-    shared = prose(9, 52).split()
-    whole = [(k, f"{prose(1000 + k, 90)} {' '.join(shared)} {prose(2000 + k, 70)}", "x", 1) for k in (0, 99)]
-    parts = [(1 + k, f"{prose(3000 + k, 60)} {' '.join(shared[k : k + 15])} {prose(4000 + k, 60)}", "x", 1) for k in range(38)]
-    found = repeated_passages.repeated_passages(spark.createDataFrame(whole + parts, DOCS)).collect()
-    assert {(r["doc_id"], r["other_id"]) for r in found} in ({(0, 99)}, {(99, 0)})
+    rows = []
+    for n in range(12):
+        shared = prose(n, 52).split()
+        parts = [shared, *(shared[k : k + 15] for k in range(38)), shared]
+        rows += [(100 * n + k, f"{prose(10_000 + 100 * n + k, 60)} {' '.join(part)} {prose(20_000 + 100 * n + k, 60)}", "x", 1) for k, part in enumerate(parts)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {frozenset((r["doc_id"], r["other_id"])) for r in found} == {frozenset((100 * n, 100 * n + 39)) for n in range(12)}
 
 
 def test_toxic_texts_of_held_out_rows(spark):
