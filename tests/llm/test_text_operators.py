@@ -66,6 +66,11 @@ def test_links_equal_brute_force(spark):
     assert jaccard_join.link_near_copies(docs.limit(0)).count() == 0
 
 
+def test_packed_numbers_read_back():
+    for numbers in ([], [0], [7, 7, 300, 65_535, 65_535]):
+        assert jaccard_join.unpack_rising(jaccard_join.pack_rising(np.array(numbers, np.uint16))).tolist() == numbers
+
+
 def test_blocks_of_a_product_link_across_but_not_inside():
     sets = [np.arange(10, dtype=np.int64)] * 4
     assert {frozenset((a < 2, b < 2)) for a, b in jaccard_join.multiply_blocks(sets, 75, 2)} == {frozenset((True, False))}
