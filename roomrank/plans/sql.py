@@ -492,6 +492,79 @@ ALL_LOG_ROWS = f"SELECT {', '.join(S.IMPRESSION_NAMES)} FROM impressions"
 STREAM_SCORED_ROWS = f"SELECT srch_id, prop_id, position, date_time, probability, predicted FROM ({SCORED_FEATURE_ROWS})"
 
 
+# --------------------------------------------------------------------------
+# Ranking, hotel history and cold requests
+# --------------------------------------------------------------------------
+
+_GAIN = "sum(CASE WHEN {0} <= 38 THEN (power(2, grade) - 1) / log2({0} + 1) ELSE 0 END)"
+
+RANKING_GAINS = f"""
+WITH wp AS ({_WEIGHT_PIVOT}),
+items AS (
+  SELECT srch_id, prop_id, min(position) AS position, max(round({_SUM_TERMS}, 9)) AS score, max(random_bool) AS random_bool,
+    max(CASE WHEN booking_bool = 1 THEN 5 WHEN click_bool = 1 THEN 1 ELSE 0 END) AS grade
+  FROM impressions CROSS JOIN wp WHERE prop_id IS NOT NULL GROUP BY ALL
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY srch_id ORDER BY position NULLS LAST, prop_id) AS shown,
+    row_number() OVER (PARTITION BY srch_id ORDER BY score DESC, prop_id) AS model,
+    row_number() OVER (PARTITION BY srch_id ORDER BY grade DESC) AS best
+  FROM items
+),
+gains AS (
+  SELECT srch_id, max(random_bool) AS random_bool, {_GAIN.format("shown")} AS shown, {_GAIN.format("model")} AS model, {_GAIN.format("best")} AS best
+  FROM placed GROUP BY srch_id HAVING max(grade) > 0
+)
+SELECT 'shown' AS ordering, random_bool, count(*) AS searches, avg(shown / best) AS ndcg FROM gains GROUP BY random_bool
+UNION ALL
+SELECT 'model', random_bool, count(*), avg(model / best) FROM gains GROUP BY random_bool
+"""
+
+HOTEL_HISTORY = """
+WITH showings AS (
+  SELECT srch_id, prop_id, min(date_time) AS date_time, coalesce(bool_or(click_bool = 1), false) AS clicked, coalesce(bool_or(booking_bool = 1), false) AS booked
+  FROM impressions WHERE prop_id IS NOT NULL GROUP BY srch_id, prop_id
+),
+counted AS (
+  SELECT a.srch_id, a.prop_id, a.date_time, count(b.prop_id) AS prior_shown,
+    count(b.prop_id) FILTER (WHERE b.clicked) AS prior_clicked, count(b.prop_id) FILTER (WHERE b.booked) AS prior_booked
+  FROM showings a LEFT JOIN showings b ON a.prop_id = b.prop_id AND b.date_time < a.date_time
+  GROUP BY a.srch_id, a.prop_id, a.date_time
+)
+SELECT *, CASE WHEN prior_shown > 0 THEN prior_booked / prior_shown END AS booking_rate FROM counted
+"""
+
+COLD_REQUEST_ANSWERS = """
+WITH hotels AS (
+  SELECT prop_id, count(DISTINCT srch_id) FILTER (WHERE booking_bool = 1) AS booked, count(DISTINCT srch_id) FILTER (WHERE click_bool = 1) AS clicked
+  FROM impressions WHERE prop_id IS NOT NULL GROUP BY prop_id
+),
+cold AS (
+  SELECT row_number() OVER () AS n, request_id, srch_id, coalesce(k, 5) AS k FROM rec_requests r
+  WHERE NOT EXISTS (SELECT 1 FROM trainer_user_factors u WHERE u.srch_id = r.srch_id)
+),
+ranked AS (
+  SELECT c.*, h.*, row_number() OVER (PARTITION BY n ORDER BY booked DESC, clicked DESC, prop_id) AS rank
+  FROM cold c CROSS JOIN hotels h
+  WHERE NOT EXISTS (SELECT 1 FROM impressions i WHERE i.srch_id = c.srch_id)
+    OR (h.prop_id IN (SELECT o.prop_id FROM impressions o JOIN impressions i ON o.srch_destination_id = i.srch_destination_id WHERE i.srch_id = c.srch_id)
+      AND NOT EXISTS (SELECT 1 FROM impressions i WHERE i.srch_id = c.srch_id AND i.prop_id = h.prop_id))
+)
+SELECT request_id, srch_id, rank, prop_id, booked, clicked FROM ranked WHERE rank <= k
+"""
+
+
+DESTINATION_DAYS = """
+WITH searches AS (
+  SELECT srch_destination_id, substr(date_time, 1, 10) AS day, srch_id, coalesce(bool_or(click_bool = 1), false) AS clicked,
+    coalesce(bool_or(booking_bool = 1), false) AS booked, max(coalesce(gross_booking_usd, 0)) AS gross_usd
+  FROM impressions WHERE srch_id IS NOT NULL GROUP BY ALL
+)
+SELECT srch_destination_id, day, count(*) AS searches, count(*) FILTER (WHERE clicked) AS clicked, count(*) FILTER (WHERE booked) AS booked, sum(gross_usd) AS gross_usd
+FROM searches GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -547,8 +620,12 @@ def reference_sql() -> dict[str, str]:
         "top_k_scores": TOP_PREDICTED_PER_SEARCH,
         "recommend_top_k": TOP_UNSEEN_PER_SEARCH,
         "recommend_for_requests": TOP_UNSEEN_PER_REQUEST,
+        "evaluate_search_ranking": RANKING_GAINS,
+        "hotel_history_features": HOTEL_HISTORY,
+        "recommend_cold_requests": COLD_REQUEST_ANSWERS,
         "stream_load_impressions": ALL_LOG_ROWS,
         "stream_score_impressions": STREAM_SCORED_ROWS,
         "stream_global_mean_rating": GLOBAL_MEAN_RATING,
+        "stream_destination_days": DESTINATION_DAYS,
         "stream_recommend_requests": TOP_UNSEEN_PER_REQUEST,
     }

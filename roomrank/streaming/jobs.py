@@ -81,6 +81,45 @@ def running_mean_rating(
     return spark.read.parquet(target)
 
 
+def destination_days(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep searches, clicks, bookings and revenue per destination and day up to date.
+
+    A batch stores one row per destination, day and search under
+    ``target/searches``; these rows merge by their highest values, so late and
+    repeated log rows can't count twice. The daily table then goes to
+    ``target/days`` as a new version, which :func:`read_destination_days` finds.
+    """
+    rows = _source(spark, landing, S.IMPRESSION_SCHEMA, files_per_batch)
+    root, keys, outcomes = target.rstrip("/"), ["srch_destination_id", "day", "srch_id"], ["clicked", "booked", "gross_usd"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        found = batch.where("srch_id is not null").select(
+            "srch_destination_id", F.substring("date_time", 1, 10).alias("day"), "srch_id",
+            F.coalesce((F.col("click_bool") == 1).cast("int"), F.lit(0)).alias("clicked"),
+            F.coalesce((F.col("booking_bool") == 1).cast("int"), F.lit(0)).alias("booked"),
+            F.coalesce("gross_booking_usd", F.lit(0.0)).alias("gross_usd"),
+        )
+        merged = found.groupBy(*keys).agg(*[F.max(c).alias(c) for c in outcomes])
+        merged.write.mode("overwrite").parquet(f"{root}/searches/batch={batch_id}")
+        stored = batch.sparkSession.read.schema(merged.schema).parquet(f"{root}/searches")
+        searches = stored.groupBy(*keys).agg(*[F.max(c).alias(c) for c in outcomes])
+        days = searches.groupBy("srch_destination_id", "day").agg(F.count("*").alias("searches"), *[F.sum(c).alias(c) for c in outcomes])
+        days.write.mode("overwrite").parquet(f"{root}/days/version={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    return read_destination_days(spark, target)
+
+
+def read_destination_days(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of a ``destination_days`` table (empty before the first batch)."""
+    schema = "srch_destination_id int, day string, searches bigint, clicked bigint, booked bigint, gross_usd double, version bigint"
+    versions = read_if_there(spark, f"{target.rstrip('/')}/days", schema)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest).cast("long")).drop("version")
+
+
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from roomrank.plans import classifier, glm, loading, recommender, scoring, sparse_rows
+from roomrank.plans import classifier, glm, loading, ranking, recommender, scoring, sparse_rows
 from roomrank.plans.sql import reference_sql
 
 JOBS = {
@@ -33,6 +33,7 @@ JOBS = {
     "join_actuals": sparse_rows.join_actuals,
     "sparse_row_count": sparse_rows.sparse_row_count,
     "load_impressions_csv": loading.load_impressions_csv,
+    "assign_row_ids": loading.assign_row_ids,
     "load_feature_csv": glm.load_feature_csv,
     "sentinel_to_null": glm.sentinel_to_null,
     "cast_columns": glm.cast_columns,
@@ -55,6 +56,9 @@ JOBS = {
     "top_k_scores": recommender.top_k_scores,
     "recommend_top_k": recommender.recommend_top_k,
     "recommend_for_requests": recommender.recommend_for_requests,
+    "evaluate_search_ranking": ranking.evaluate_search_ranking,
+    "hotel_history_features": ranking.hotel_history_features,
+    "recommend_cold_requests": ranking.recommend_cold_requests,
 }
 
 SQL = reference_sql()
@@ -76,6 +80,6 @@ def test_every_library_sql_entry_has_a_job():
     staged = {
         "holdout_complement", "load_sparse_rows_tsv", "overwrite_impressions_table", "append_impression_drops",
         "union_export_parts", "stream_load_impressions", "stream_score_impressions",
-        "stream_global_mean_rating", "stream_recommend_requests",
+        "stream_global_mean_rating", "stream_destination_days", "stream_recommend_requests",
     }
     assert set(SQL) - staged == set(JOBS)

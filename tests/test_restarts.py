@@ -45,6 +45,16 @@ def test_running_mean_keeps_state_across_restarts(spark, tmp_path):
     assert row["n"] == expected[0] and row["mu"] == pytest.approx(expected[1])
 
 
+def test_daily_counts_ignore_rows_that_arrive_again(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / p) for p in ("landing", "target", "ckpt"))
+    _log_rows(spark, 0, 10).write.parquet(landing)
+    assert ST.destination_days(spark, landing, target, ckpt).first()["searches"] == 10
+    _log_rows(spark, 5, 10).write.mode("append").parquet(landing)
+    for _ in range(2):
+        rows = ST.destination_days(spark, landing, target, ckpt).collect()
+        assert [(r["day"], r["searches"], r["clicked"], r["booked"], r["gross_usd"]) for r in rows] == [("2026-01-01", 15, 0, 7, 0.0)]
+
+
 def test_overwrite_is_all_or_nothing(spark, tmp_path):
     root = str(tmp_path / "tables")
     old = spark.createDataFrame([(1,), (2,)], "v int")
