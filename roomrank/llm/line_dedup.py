@@ -1,9 +1,11 @@
-"""Delete lines that an earlier document already has, by aligning pairs of documents.
+"""Delete lines that an earlier document already has, alone or in runs.
 
-Each long line that documents share leads from later documents to the first
-one that has it. Every such pair is aligned as a patience diff does: on long
-lines that both have, in the longest common order, then outward over equal
-neighbours of any length. The aligned blocks go from the later document.
+A run is the shortest one that begins or ends at a line and has 40 characters:
+a long line by itself, short lines with their neighbours. Runs go from every
+document but the first that has them, and so does each line of any stretch of
+40 characters that two documents share. A short line also goes by itself once
+documents have spent as many characters on it as two do on a run: the shorter
+it is, the more documents must have it, as short lines also recur by chance.
 
 Documents are ordered by id. Lines are equal if they differ at most in case
 and in outer white space. Null and empty texts stay as they are; of repeated
@@ -12,64 +14,59 @@ ids each row is cut alike.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomrank.llm.batches import bound_batches
+from roomrank.llm.words import run_hashes
 
-#: Shorter lines recur by chance or form; they go only beside a long one.
+#: Characters of a run that tell a copy from chance when two documents have it.
 TELLING_CHARS = 40
 
 
-def _telling_places(lines: list[int]) -> dict[tuple[int, int], int]:
-    """Where each telling line stands; recurring ones are told apart by how many came before."""
-    seen: Counter[int] = Counter()
-    places = {}
-    for k, x in enumerate(lines):
-        if x & 1:
-            places[x, seen[x]] = k
-            seen[x] += 1
-    return places
-
-
-def patience_blocks(later: list[int], earlier: list[int]) -> set[int]:
-    """Lines of ``later`` in the blocks that it shares with ``earlier``; odd numbers stand for telling lines."""
-    theirs = _telling_places(earlier)
-    anchors = [(k, theirs[x]) for x, k in _telling_places(later).items() if x in theirs]
-    # Longest run of anchors that rises in both documents.
-    tops: list[int] = []
-    ends: list[int] = []
-    before = [-1] * len(anchors)
-    for n, (_, at) in enumerate(anchors):
-        pile = bisect_left(tops, at)
-        before[n] = ends[pile - 1] if pile else -1
-        if pile == len(tops):
-            tops.append(at)
-            ends.append(n)
-        else:
-            tops[pile], ends[pile] = at, n
-    common: set[int] = set()
-    n = ends[-1] if ends else -1
-    while n >= 0:
-        for step in (-1, 1):
-            at = anchors[n][0]
-            k, m = anchors[n]
-            while 0 <= k < len(later) and 0 <= m < len(earlier) and later[k] == earlier[m] and (k == at or k not in common):
-                common.add(k)
-                k, m = k + step, m + step
-        n = before[n]
-    return common
-
-
-def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        blocks = [sorted(patience_blocks(list(a), list(b))) for a, b in zip(pairs["lines"], pairs["earlier_lines"])]
-        yield pd.DataFrame({"id": pairs["id"], "cut": blocks})
+def line_runs(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end line of each lone line and run; text k has lines ``offsets[k]:offsets[k + 1]``."""
+    total = np.r_[0, np.cumsum(chars, dtype=np.int64)]
+    line, sizes = np.arange(len(chars)), np.diff(offsets)
+    end = np.searchsorted(total, total[:-1] + TELLING_CHARS, "left")
+    first = np.searchsorted(total, total[1:] - TELLING_CHARS, "right") - 1
+    onward, back, lone = end <= np.repeat(offsets[1:], sizes), first >= np.repeat(offsets[:-1], sizes), chars > 0
+    runs = np.unique(np.c_[np.r_[line[lone], line[onward], first[back]], np.r_[line[lone] + 1, end[onward], line[back] + 1]], axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        offsets = batch.column("lines").offsets.to_numpy().astype(np.int64)
+        offsets -= offsets[0]
+        hashes, chars = (batch.column(c).flatten().to_numpy() for c in ("lines", "chars"))
+        first, end = line_runs(chars, offsets)
+        row = np.searchsorted(offsets, first, "right") - 1
+        run = run_hashes(hashes.view(np.uint64), first, end).view(np.int64)
+        total = np.r_[0, np.cumsum(chars, dtype=np.int64)]
+        spent = np.zeros(len(run), np.int64)  # once a document
+        order = np.lexsort((run, row))
+        new = order[np.r_[True, (np.diff(row[order]) != 0) | (np.diff(run[order]) != 0)]] if len(run) else order
+        spent[new] = (total[end] - total[first])[new]
+        span = (first - offsets[row] << 32) + end - offsets[row]
+        yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), *map(pa.array, (run, span, spent))], ["id", "run", "span", "spent"])
+
+
+def _lines_of(spans: pd.Series) -> pd.Series:
+    def covered(own: np.ndarray) -> np.ndarray:
+        first, end = own >> 32, own & 0xFFFFFFFF
+        depth = np.zeros(end.max() + 1, np.int64)
+        np.add.at(depth, first, 1)
+        np.add.at(depth, end, -1)
+        return np.flatnonzero(np.cumsum(depth)).astype(np.int32)
+
+    return pd.Series([covered(np.asarray(s, np.int64)) for s in spans], dtype=object)
 
 
 def _without_lines(text: pd.Series, cut: pd.Series) -> pd.Series:
@@ -82,25 +79,20 @@ def _without_lines(text: pd.Series, cut: pd.Series) -> pd.Series:
     return pd.Series([left(t, lines) for t, lines in zip(text, cut)], dtype=object)
 
 
-def _line_number(line: Column) -> Column:
-    """A hash of the line whose last bit tells whether the line is long."""
-    return F.shiftleft(F.xxhash64(F.lower(F.trim(line))), 1).bitwiseOR((F.length(F.trim(line)) >= TELLING_CHARS).cast("long"))
-
-
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, cut): the numbers from 0 of the lines that an earlier document has, for documents with any."""
     lines = F.split(F.col(text_col), "\n")
-    same = docs.where(F.col(doc_id).isNotNull() & (F.length(text_col) > 0)).select(
+    hashed = bound_batches(docs).where(F.col(doc_id).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(doc_id).alias("id"),
-        F.transform(lines, _line_number).alias("lines"),
+        F.transform(lines, lambda x: F.xxhash64(F.lower(F.trim(x)))).alias("lines"),
+        F.transform(lines, lambda x: F.length(F.trim(x))).alias("chars"),
     )
-    telling = same.select("id", F.explode(F.array_distinct(F.filter("lines", lambda x: x.bitwiseAND(F.lit(1)) == 1))).alias("line"))
-    first = telling.groupBy("line").agg(F.min("id").alias("earlier"), F.max("id").alias("last")).where("last > earlier")
-    pairs = telling.join(first.select("line", "earlier"), "line").where("id > earlier").select("id", "earlier").distinct()
-    ready = pairs.join(same, "id").join(same.select(F.col("id").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
-    kind = docs.schema[doc_id].dataType.simpleString()
-    cut = ready.select("id", "lines", "earlier_lines").mapInPandas(_aligned, f"id {kind}, cut array<int>")
-    return cut.where("size(cut) > 0").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    numbers = [T.StructField(c, T.LongType()) for c in ("run", "span", "spent")]
+    runs = hashed.mapInArrow(_runs, T.StructType([T.StructField("id", docs.schema[doc_id].dataType), *numbers]))
+    known = runs.groupBy("run").agg(F.min("id").alias("earlier"), F.max("id").alias("last"), F.sum("spent").alias("spent"))
+    telling = known.where((F.col("last") > F.col("earlier")) & (F.col("spent") >= 2 * TELLING_CHARS)).select("run", "earlier")
+    spans = runs.select("id", "run", "span").join(telling, "run").where("id > earlier").groupBy("id").agg(F.collect_list("span").alias("spans"))
+    return spans.select("id", F.pandas_udf(_lines_of, "array<int>")("spans").alias("cut"))
 
 
 def delete_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text_col: str = "text", count_col: str = "n_cut_lines") -> DataFrame:

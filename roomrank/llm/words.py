@@ -125,6 +125,14 @@ def shingle_hashes(word: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(total)
 
 
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each run ``first:end`` of the given hashes, whatever its length."""
+    power, inverse = _power_tables(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes) * power[: len(hashes)], out=total[1:])
+    return mix((total[end] - total[first]) * inverse[first] + (end - first).astype(np.uint64))
+
+
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, ascending."""
     for part in words(column):

@@ -106,6 +106,14 @@ def test_short_lines_go_only_beside_long_ones_and_recurring_lines_align(spark):
     assert found == {1: rows[0][1], 2: f"title\n{own}\nlast", 3: rows[2][1], 4: "first\nlast"}
 
 
+def test_short_lines_go_in_runs_or_when_many_documents_have_them(spark):
+    menu = "Home\nAbout our rooms\nPrices\nContact and map"
+    rows = [(k, f"{prose(40 + k, 12)}\nAll rights reserved.\n{prose(60 + k, 12)}", "x", 1) for k in range(8)]
+    rows += [(10, f"{menu}\nfirst", "x", 1), (11, f"second\n{menu}", "x", 1), (12, "Prices\nHome", "x", 1)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {k: t if k in (0, 10, 12) else "second" if k == 11 else t.replace("All rights reserved.\n", "") for k, t, _, _ in rows}
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(9, 60)
     rows = [*ODD, *((k, f"{prose(10 + k, 30 * k)} {shared} {prose(20 + k, 70)}", "x", 1) for k in range(6)), (8, prose(77, 500), "x", 1)]
