@@ -198,6 +198,14 @@ def test_article_text_without_frame(spark):
     assert found == {**{k: f"T{k} <1>\na{k} b c\nd e" for k in range(6)}, 7: "", 8: ""}
 
 
+def test_rare_layouts_keep_their_articles(spark):
+    usual = '<body><div class="post"><p>{0}</p><p>{1}</p></div></body>'
+    rare = '<body><div class="post"><p>Read on</p></div><div class="story"><p>{0}</p><p>{1}</p></div></body>'
+    pages = [(k, "http://h.org/", (rare if k % 20 == 7 else usual).format(prose(k, 30), prose(100 + k, 30))) for k in range(60)]
+    found = {r["page_id"]: r["text"] for r in page_text.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"{prose(k, 30)}\n{prose(100 + k, 30)}" for k in range(60)}
+
+
 def test_wrapper_expression():
     a, b = page_text.parse("<div><h1>A</h1><p>x<p>y</div>"), page_text.parse("<div><h1>B</h1><p>x</p><i>1</i></div>")
     assert page_text.expression(page_text.merge(a, b)) == "<page><div><h1>#</h1>(<p>#</p>)+(<i>1</i>)?</div></page>"
