@@ -29,6 +29,8 @@ SYMBOLS = 64
 BREAK, OTHER = 0, SYMBOLS - 1
 #: Letters that are walked through at a time; a longer text starts a new phrase after so many.
 PIECE = 256
+#: Parts of a long text that a sample is taken from.
+PIECES = 5
 
 
 class LanguageModel(NamedTuple):
@@ -92,14 +94,19 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 24, chars: int = 1500) -> LanguageModel:
     """Learn from at most ``rows`` texts a language, up to ``chars`` characters of each.
 
-    The texts are those of lowest hash, so the choice doesn't depend on
-    partitions. The model takes at most ``512 * rows * chars`` bytes a language.
+    The texts are different ones of lowest hash, so the choice doesn't depend on
+    partitions or copies. Of longer texts, evenly spread pieces are taken. The model takes at most ``512 * rows * chars`` bytes a language.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0)).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.substring(text_col, 1, chars).alias("text")
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
     )
-    order = Window.partitionBy("lang").orderBy("hash", "text")
-    drawn = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = usable.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    size = max(1, chars // PIECES)
+    gap = (F.length("text") - size) / max(1, PIECES - 1)
+    spread = F.concat_ws(" ", *[F.substring("text", (gap * k).cast("int") + 1, F.lit(size)) for k in range(PIECES)])
+    sample = F.when(F.length("text") <= chars, F.col("text")).otherwise(spread)
+    drawn = usable.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "place", sample.alias("text")).dropDuplicates(["lang", "place"])
     texts: dict[str, list[str]] = {}
     for row in drawn.orderBy("lang", "place").collect():
         texts.setdefault(row["lang"], []).append(row["text"].lower())

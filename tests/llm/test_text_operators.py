@@ -211,6 +211,14 @@ def test_wrapper_expression():
     assert page_text.expression(page_text.merge(a, b)) == "<page><div><h1>#</h1>(<p>#</p>)+(<i>1</i>)?</div></page>"
 
 
+def test_language_samples_are_different_texts_from_end_to_end(spark):
+    texts = spark.createDataFrame([(prose(k, 20), "xx") for k in range(8)], "text string, lang string").orderBy(F.xxhash64("text")).collect()
+    once, copied = (spark.createDataFrame([texts[0]] * n + texts[1:], "text string, lang string") for n in (1, 30))
+    assert np.array_equal(language.learn_languages(once, rows=4).step, language.learn_languages(copied, rows=4).step)
+    late = spark.createDataFrame([("ab " * 900 + "yz " * 900, "xx")], "text string, lang string")
+    assert language.learn_languages(late).symbols[ord("z")] != language.OTHER
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
