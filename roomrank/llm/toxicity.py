@@ -29,8 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomrank.llm.batches import bound_batches
+from roomrank.llm.words import mix
 
 LETTERS = 32
+#: Runs of a-z have places of their own; those with other letters are hashed into as many more.
+RUNS = 2 * LETTERS**3
 #: Widest run that counts, and the weight lost with each place that a run is wide.
 SPAN, DECAY = 7, 0.7
 #: Longer words are compared in windows of this many letters, half a window apart.
@@ -58,13 +61,15 @@ class ToxicityModel(NamedTuple):
 
 
 class _Fold(dict):
-    """To a-z and, for all other characters, ``{``; marks on letters go."""
+    """Latin letters to a-z without marks, other letters to lower case, all else to ``{``."""
 
     def __missing__(self, point: int) -> str:
         c = chr(point)
         base = unicodedata.normalize("NFKD", c)[0]
         letter = LOOKALIKES.get(base, base).lower()
-        self[point] = found = "" if unicodedata.combining(c) else letter if "a" <= letter <= "z" and len(letter) == 1 else "{"
+        if not ("a" <= letter <= "z" and len(letter) == 1):
+            letter = c.lower()[0] if base > "\x7f" and unicodedata.category(c)[0] in "LM" else "{"
+        self[point] = found = "" if unicodedata.combining(c) else letter
         return found
 
 
@@ -72,9 +77,9 @@ _FOLD = _Fold({10: "\n"})
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters of all words as 1 to 27, and where each word begins and ends."""
+    """Letters of all words, a-z as 1 to 26 and those of other scripts from 32, and where each word begins and ends."""
     joined = "\n".join(words).translate(_FOLD) + "\n"
-    letters = np.frombuffer(joined.encode("ascii"), np.uint8)
+    letters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     end = np.flatnonzero(letters == 10)
     return letters.astype(np.int32) - 96, np.r_[0, end[:-1] + 1], end
 
@@ -92,12 +97,16 @@ def _runs(letters: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the runs in words of one length, a row a word, and the runs' weights."""
     places, weights = _places(length)
     one, two, three = (letters[:, places[:, k]] for k in range(3))
-    return (one * LETTERS + two) * LETTERS + three, weights
+    runs = (one * LETTERS + two) * LETTERS + three
+    if letters.max(initial=0) >= LETTERS:
+        mixed = mix((one.astype(np.uint64) << np.uint64(42)) + (two.astype(np.uint64) << np.uint64(21)) + three.astype(np.uint64))
+        runs = np.where((one | two | three) >= LETTERS, LETTERS**3 + (mixed % np.uint64(RUNS - LETTERS**3)).astype(np.int64), runs)
+    return runs, weights
 
 
 def landmark_runs(landmarks: list[str]) -> np.ndarray:
     """A row of landmark weights for every run of three letters."""
-    table = np.zeros((LETTERS**3, len(landmarks)), np.float32)
+    table = np.zeros((RUNS, len(landmarks)), np.float32)
     letters, begin, end = _codes(landmarks) if landmarks else (table, (), ())
     for k, (a, b) in enumerate(zip(begin, end)):
         if b - a >= 3:
@@ -227,7 +236,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     if len(counts) < 2:
-        return ToxicityModel(np.zeros((LETTERS**3, 0), np.float32), np.zeros(0), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        return ToxicityModel(np.zeros((RUNS, 0), np.float32), np.zeros(0), 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     order = F.xxhash64(id_col), F.col(id_col)
     chosen = usable.where("label = 1").orderBy(*order).limit(rows // 2).union(usable.where("label = 0").orderBy(*order).limit(rows // 2))
     sample = docs.join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), "label").persist()

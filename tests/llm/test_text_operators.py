@@ -219,6 +219,12 @@ def test_language_samples_are_different_texts_from_end_to_end(spark):
     assert language.learn_languages(late).symbols[ord("z")] != language.OTHER
 
 
+def test_words_in_other_scripts_are_told_apart():
+    runs = toxicity.landmark_runs(["придурок", "βλάκας"])
+    near = toxicity.kernel_values(["придурок", "придурки", "молочник", "θάλασσ"], runs)
+    assert near[0, 0] > 0.99 and near[1, 0] > 0.5 and near[2, 0] < toxicity.NEAREST and near[3, 1] < toxicity.NEAREST
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
