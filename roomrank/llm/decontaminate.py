@@ -7,8 +7,8 @@ any ``m - ceil(t * m) + 1``. The sketch finds every such document, and a count
 of all the item's shingles in it decides. Items are partitioned by size, and
 documents with too few shingles for a partition skip it.
 
-Items with fewer words than a shingle are found only in documents with just
-these words. Null or empty texts hold nothing and are found nowhere.
+Items with fewer words than a shingle are looked up among the documents' runs
+of the same length. Null or empty texts hold nothing and are found nowhere.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from roomrank.llm.batches import bound_batches
-from roomrank.llm.words import SHINGLE_WORDS, shingle_hashes, shingle_sets, words
+from roomrank.llm.words import SHINGLE_WORDS, shingle_hashes, words
 
 #: Shingles of test items that one pass over the documents looks for (8 bytes each, and as much for the sketch).
 PASS_SHINGLES = 2_000_000
@@ -32,18 +32,26 @@ PASS_SHINGLES = 2_000_000
 def _item_shingles(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(text_col)))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array([s.tobytes() for s in sets], pa.binary())], ["item", "shingles"])
+            texts = [part.hash[a:b] for part in words(batch.column(text_col)) for _, a, b in part.texts()]
+            sets = [np.unique(shingle_hashes(t)).tobytes() for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(sets, pa.binary()), pa.array([len(t) for t in texts], pa.int64())], ["item", "shingles", "size"])
 
-    schema = T.StructType([T.StructField("item", items.schema[id_col].dataType), T.StructField("shingles", T.BinaryType())])
+    schema = T.StructType([T.StructField("item", items.schema[id_col].dataType), T.StructField("shingles", T.BinaryType()), T.StructField("size", T.LongType())])
     return items.select(id_col, text_col).mapInArrow(run, schema).where("length(shingles) > 0")
 
 
 class _Items:
     """Test items of one pass: all shingles, and sketches by size."""
 
-    def __init__(self, ids: list, sets: list[np.ndarray], share: float):
+    def __init__(self, ids: list, sets: list[np.ndarray], sizes: list[int], share: float):
         self.ids, self.sets = ids, sets
+        #: By number of words, the items shorter than a shingle: their hashes, ascending, and numbers.
+        self.short = {}
+        for size in {n for n in sizes if n < SHINGLE_WORDS}:
+            own = np.array([k for k, n in enumerate(sizes) if n == size])
+            hashes = np.array([sets[k][0] for k in own])
+            order = np.argsort(hashes, kind="stable")
+            self.short[size] = hashes[order], own[order]
         self.least = np.array([int(np.ceil(share * len(s) - 1e-9)) for s in sets])
         sketched = [s[: len(s) - n + 1] for s, n in zip(sets, self.least)]
         hashes, owners = np.concatenate(sketched), np.repeat(np.arange(len(sets)), [len(s) for s in sketched])
@@ -57,6 +65,14 @@ class _Items:
         self.possible = np.zeros(1 << 22, bool)
         self.possible[hashes & np.uint64((1 << 22) - 1)] = True
 
+    def found_short(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, 1) for the items shorter than a shingle inside a longer text, given as word hashes."""
+        for size, (hashes, owners) in self.short.items():
+            if size < len(text):
+                runs = np.unique(shingle_hashes(text, size))
+                place = np.minimum(np.searchsorted(runs, hashes), len(runs) - 1)
+                yield from ((int(k), 1) for k in owners[runs[place] == hashes])
+
     def found(self, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, its shingles found) for the items of which a text holds enough."""
         likely = shingles[self.possible[shingles & np.uint64((1 << 22) - 1)]]
@@ -97,7 +113,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
         rows = known.where(F.pmod(F.xxhash64("shingles"), F.lit(passes)) == part).collect()
         if not rows:
             continue
-        shared = spark.sparkContext.broadcast(([r["item"] for r in rows], [np.frombuffer(r["shingles"], np.uint64) for r in rows]))
+        shared = spark.sparkContext.broadcast(([r["item"] for r in rows], [np.frombuffer(r["shingles"], np.uint64) for r in rows], [r["size"] for r in rows]))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             wanted = _Items(*shared.value, share)
@@ -107,6 +123,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
                     for row, a, b in part.texts():
                         if b > a:
                             hits += [(row, *hit) for hit in wanted.found(shingle_hashes(part.hash[a:b], SHINGLE_WORDS))]
+                            hits += [(row, *hit) for hit in wanted.found_short(part.hash[a:b])]
                 row, item, count = zip(*hits) if hits else ((), (), ())
                 yield pa.RecordBatch.from_arrays([
                     batch.column(doc_id).take(pa.array(row, pa.int64())),

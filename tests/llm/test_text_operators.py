@@ -225,6 +225,13 @@ def test_words_in_other_scripts_are_told_apart():
     assert near[0, 0] > 0.99 and near[1, 0] > 0.5 and near[2, 0] < toxicity.NEAREST and near[3, 1] < toxicity.NEAREST
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = spark.createDataFrame([(1, "alpha"), (2, "beta gamma"), (3, "one two three four"), (4, "gamma beta")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} Beta gamma {prose(2, 50)} alpha", "x", 1), (2, "one two three four five", "x", 1), (3, "beta gamma", "x", 1)], DOCS)
+    found = sorted((r["doc_id"], r["item_id"], r["containment"]) for r in decontaminate.find_leaks(docs, items).collect())
+    assert found == [(1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)]
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
