@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roomrank.llm import chat, decontaminate, jaccard_join, language, line_dedup, nearest, page_text, piece_tokens, repeated_passages, toxicity
 
 DOCS = "doc_id long, text string, lang string, id long"
@@ -232,6 +233,12 @@ def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
     assert found == [(1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0), (3, 2, 1.0)]
 
 
+def test_one_row_of_a_group_of_near_copies_stays(spark):
+    text = prose(1, 60)
+    docs = spark.createDataFrame([(1, text, "x", 1), (1, text, "x", 1), (2, text, "x", 1), (3, prose(2, 60), "x", 1)], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_nearest_vectors_recall(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
