@@ -63,10 +63,14 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     score = F.col("total") / F.col("length")
     order = Window.partitionBy("tree").orderBy(score.desc(), F.desc("length"), "id")
     chosen = leaves.withColumn("branch_rank", F.row_number().over(order)).where(F.col("branch_rank") <= branches)
-    path = chosen.select("tree", F.col("id").alias("leaf"), "branch_rank", score.alias("branch_score"), "id", F.lit(0).cast("long").alias("steps"))
-    for k, jump in enumerate(jumps[:-1]):
-        moved = path.join(jump.where("up is not null").select("tree", "id", "up"), ["tree", "id"])
-        path = path.unionByName(moved.withColumn("id", F.col("up")).withColumn("steps", F.col("steps") + 2**k).drop("up"))
+    steps = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("steps")
+    path = chosen.select("tree", F.col("id").alias("leaf"), "branch_rank", score.alias("branch_score"), "id", steps)
+    for k, jump in enumerate(jumps):
+        # A message n steps above the leaf is reached by the jumps that n is the sum of.
+        jumps_here = F.col("steps").bitwiseAND(F.lit(2**k).cast("long")) != 0
+        above = jump.where("up is not null").select("tree", F.col("id").alias("below"), "up")
+        path = path.withColumn("below", F.when(jumps_here, F.col("id"))).join(above, ["tree", "below"], "left")
+        path = path.withColumn("id", F.when(jumps_here, F.col("up")).otherwise(F.col("id"))).drop("below", "up")
     return path
 
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.llm import decontaminate, jaccard_join, language, line_dedup, nearest, page_text, piece_tokens, repeated_passages, toxicity
+from roomrank.llm import (
+    decontaminate, jaccard_join, language, line_dedup, nearest, page_text, periodic_runs, piece_tokens, repeated_passages, sharding, toxicity, whitening,
+)
 from roomrank.session import read_table
 
 #: Texts with at least this toxicity score count as toxic.
@@ -85,3 +87,35 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"), least=50)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of every text the number of runs, the one with most periods, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.collapse_runs(docs)
+
+    def better(best: Column, run: Column) -> Column:
+        # Exponents are compared as fractions; runs come by start and period, so the first of equals stays.
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best["period"].isNull() | more, run).otherwise(best)
+
+    none = F.struct(*[F.lit(None).cast("long").alias(c) for c in ("start", "length", "period")])
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.aggregate("runs", none, better)
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """The shard and the place in it of every document; ids decide, so a further shard moves only what fills it."""
+    placed = sharding.place_documents(read_table(spark, data_dir, "documents"), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 widest components; deviations beyond 64 bits are null."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))

@@ -1,7 +1,7 @@
 """Words and word shingles of whole Arrow text columns, as 64-bit hashes.
 
 A word is a longest run of bytes other than space, tab, line feed, vertical
-tab, form feed and carriage return; A-Z count as a-z. Everything works on the
+tab, form feed and carriage return; A-Z count as a-z unless case matters. Everything works on the
 column's bytes at once, so cost and memory follow the text's length. Texts are
 handled in slices of bounded size (a single longer text is a slice of its own).
 """
@@ -33,13 +33,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes() -> np.ndarray:
-    folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
-    return mix((folded + np.uint64(1)) * _MULTIPLIER)
+def _byte_codes(fold_case: bool) -> np.ndarray:
+    codes = np.arange(256, dtype=np.uint64)
+    if fold_case:
+        codes[65:91] += np.uint64(32)
+    return mix((codes + np.uint64(1)) * _MULTIPLIER)
 
 
-_CODES = _byte_codes()
+_CODES = {fold_case: _byte_codes(fold_case) for fold_case in (True, False)}
 _SHINGLE_FACTORS = mix(np.arange(1, 65, dtype=np.uint64) * _MULTIPLIER) | np.uint64(1)
 _tables = np.ones((2, 1), np.uint64)
 
@@ -92,8 +93,9 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = min(to, rows)
 
 
-def words(column: pa.Array) -> Iterator[Words]:
+def words(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
     data, offsets = text_bytes(column)
+    codes = _CODES[fold_case]
     for at, to in slices(offsets):
         own = offsets[at : to + 1] - offsets[at]
         part = data[offsets[at] : offsets[to]]
@@ -107,7 +109,7 @@ def words(column: pa.Array) -> Iterator[Words]:
         start, end = np.flatnonzero(starts), np.flatnonzero(ends)
         power, inverse = _power_tables(max(size + 1, SLICE_BYTES + 1))
         total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_CODES[part] * power[:size], out=total[1:])
+        np.cumsum(codes[part] * power[:size], out=total[1:])
         hashed = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
         base = own[np.searchsorted(own, start, "right") - 1] if len(start) else start
         yield Words(at, np.searchsorted(start, own), hashed, start - base, end - base)
