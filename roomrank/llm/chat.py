@@ -53,25 +53,28 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while reach < most and jumps[-1].where("up is not null").limit(1).count():
         last = jumps[-1]
         above = last.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("further"))
-        jumps.append(
-            last.join(above, ["tree", "up"], "left")
-            .select("tree", "id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"))
-            .checkpoint()
+        # Messages that have reached their root are carried along without another join.
+        further = (
+            last.join(above, ["tree", "up"])
+            .select("tree", "id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("further")).alias("length"))
         )
+        jumps.append(last.where("up is null").unionByName(further).checkpoint())
         reach *= 2
     leaves = jumps[-1].where("up is null").join(jumps[0].select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti")
     score = F.col("total") / F.col("length")
     order = Window.partitionBy("tree").orderBy(score.desc(), F.desc("length"), "id")
     chosen = leaves.withColumn("branch_rank", F.row_number().over(order)).where(F.col("branch_rank") <= branches)
-    steps = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("steps")
-    path = chosen.select("tree", F.col("id").alias("leaf"), "branch_rank", score.alias("branch_score"), "id", steps)
-    for k, jump in enumerate(jumps):
-        # A message n steps above the leaf is reached by the jumps that n is the sum of.
-        jumps_here = F.col("steps").bitwiseAND(F.lit(2**k).cast("long")) != 0
-        above = jump.where("up is not null").select("tree", F.col("id").alias("below"), "up")
-        path = path.withColumn("below", F.when(jumps_here, F.col("id"))).join(above, ["tree", "below"], "left")
-        path = path.withColumn("id", F.when(jumps_here, F.col("up")).otherwise(F.col("id"))).drop("below", "up")
-    return path
+    path = chosen.select("tree", F.col("id").alias("leaf"), "branch_rank", score.alias("branch_score"), "id", F.lit(0).cast("long").alias("steps"), "length")
+    for k in reversed(range(len(jumps))):
+        # A stretch of over 2**k messages is halved: its upper part begins one jump above its first message.
+        most = F.lit(2**k).cast("long")
+        lower = F.struct("steps", F.least("length", most).alias("length"), F.lit(None).cast(path.schema["id"].dataType).alias("below"))
+        upper = F.struct((F.col("steps") + most).alias("steps"), (F.col("length") - most).alias("length"), F.col("id").alias("below"))
+        parts = F.when(F.col("length") > most, F.array(lower, upper)).otherwise(F.array(lower))
+        above = jumps[k].where("up is not null").select("tree", F.col("id").alias("below"), "up")
+        path = path.select("tree", "leaf", "branch_rank", "branch_score", "id", F.inline(parts)).join(above, ["tree", "below"], "left")
+        path = path.withColumn("id", F.coalesce("up", "id")).drop("below", "up")
+    return path.drop("length")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
