@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _TWO_POW_53 = float(2**53)
 
 #: Plain decimal numbers; casts also take forms such as ``3d`` and ``0x1p3``.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def sigmoid(margin: Column) -> Column:

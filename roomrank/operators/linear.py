@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from roomrank import schema as S
 from roomrank.functions.columns import classify, sigmoid
 from roomrank.operators.sparse import add_bias
+from roomrank.operators.wide import predict_wide, train_wide
+
+#: Features that are fitted as dense columns at most, and weights that scoring holds in one expression.
+DENSE_FEATURES, MAP_WEIGHTS = 200, 2000
 
 
 # --------------------------------------------------------------------------
@@ -96,6 +100,19 @@ def sparse_margin(weights: Mapping[int, float], col: str = "features") -> Column
     return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda acc, t: acc + t))
 
 
+def predict_rows(rows: DataFrame, model: DataFrame, map_weights: int = MAP_WEIGHTS) -> DataFrame:
+    """``(rowid, margin, prob, label)`` per sparse row by a ``(feature, weight)`` table of any size.
+
+    A model of at most ``map_weights`` weights becomes a map in the row's own
+    expression, without a join; a larger one stays a table (``predict_wide``).
+    """
+    known = model.where("weight is not null").select("feature", "weight")
+    weights = known.limit(map_weights + 1).collect()
+    if len(weights) > map_weights:
+        return predict_wide(add_bias(rows), known)
+    return predict_sparse(rows, {int(r["feature"]): float(r["weight"]) for r in weights})
+
+
 def predict_sparse(rows: DataFrame, weights: Mapping[int, float], threshold: float = 0.5, with_bias: bool = True) -> DataFrame:
     """``(rowid, margin, prob, label)`` per sparse row: a per-row map lookup, no shuffle."""
     scored = add_bias(rows) if with_bias else rows
@@ -112,22 +129,27 @@ def predict_sparse(rows: DataFrame, weights: Mapping[int, float], threshold: flo
 # --------------------------------------------------------------------------
 
 
-def dense_from_sparse(col: str, size: int) -> Column:
-    """Sparse entries to ``size`` dense columns' values (feature i at position i-1, absent = 0)."""
-    lookup = F.map_from_entries(F.filter(F.col(col), lambda e: e["feature"].between(1, size)))
-    return F.array(*[F.coalesce(F.element_at(lookup, F.lit(i)), F.lit(0.0)) for i in range(1, size + 1)])
+def dense_from_sparse(col: str, features: Sequence[int]) -> Column:
+    """Sparse entries as an array with one value for each of ``features`` (absent = 0)."""
+    lookup = F.map_from_entries(F.filter(F.col(col), lambda e: e["feature"].isin(*features)))
+    return F.array(*[F.coalesce(F.element_at(lookup, F.lit(i)), F.lit(0.0)) for i in features])
 
 
-def train_logistic(sparse: DataFrame, size: int = len(S.FEATURE_COLUMNS), max_iter: int = 25) -> DataFrame:
-    """Fit an unpenalised logistic model with intercept on sparse rows; return ``(feature, weight)``.
+def train_logistic(sparse: DataFrame, max_iter: int = 25, dense_features: int = DENSE_FEATURES) -> DataFrame:
+    """Fit a logistic model with intercept on sparse rows, whatever features they hold; return ``(feature, weight)``.
 
-    Entries are laid out as dense columns (absent = 0) and fitted with
-    ``train_logistic_dense``.
+    Up to ``dense_features`` features are laid out as dense columns (absent =
+    0) and fitted without a penalty by ``train_logistic_dense``. With more,
+    weights are split over the cluster and have a penalty of 1 (``train_wide``).
     """
-    names = [f"x{i}" for i in range(1, size + 1)]
-    dense = sparse.select(F.col("label").cast("double").alias("label"), dense_from_sparse("features", size).alias("_x"))
+    found = sparse.select(F.inline("features")).where("feature > 0 and value <> 0").select("feature").distinct()
+    features = sorted(r[0] for r in found.limit(dense_features + 1).collect())
+    if len(features) > dense_features:
+        return train_wide(sparse)
+    names = [f"x{i}" for i in features]
+    dense = sparse.select(F.col("label").cast("double").alias("label"), (dense_from_sparse("features", features) if features else F.array()).alias("_x"))
     frame = dense.select("label", *[F.get(F.col("_x"), i).alias(n) for i, n in enumerate(names)])
-    return train_logistic_dense(frame, "label", names, list(range(1, size + 1)), max_iter)
+    return train_logistic_dense(frame, "label", names, features, max_iter)
 
 
 def train_logistic_dense(

@@ -74,7 +74,7 @@ def parse_features(text: Column) -> Column:
         colon = F.instr(tok, ":")
         idx_text = F.when(colon > 0, F.substring_index(tok, ":", 1)).otherwise(tok)
         val_text = F.when(colon > 0, F.substr(tok, colon + F.lit(1)))
-        idx = F.when(idx_text.rlike(r"^[+-]?[0-9]+$"), idx_text.try_cast("int"))
+        idx = F.when(idx_text.rlike(r"^[+-]?[0-9]+\z"), idx_text.try_cast("int"))
         return F.struct(idx.alias("feature"), F.when(val_text.rlike(DOUBLE_PATTERN), val_text.try_cast("double")).alias("value"))
 
     return F.transform(split_entries(text), one).cast(FEATURES_TYPE)

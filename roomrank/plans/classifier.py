@@ -1,8 +1,9 @@
 """The booking classifier: screen, feature view, sparse encoding, split, train, score.
 
 Each job reads the search log and returns one DataFrame. Intermediate
-tables the workflow keeps (screen, view, splits, model, report) are stored
-with a ``TableStore`` so later steps read them instead of recomputing.
+tables the workflow keeps (screen, view, splits, model, report) are stored, so
+that later steps read them instead of recomputing, and published by name, so
+that later jobs find them.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrank import schema as S
+from roomrank.catalogue import Catalogue, default_catalogue
 from roomrank.functions.columns import classify, sigmoid
 from roomrank.operators import linear as L
 from roomrank.operators import metrics as M
@@ -21,7 +23,7 @@ from roomrank.operators import sampling as SA
 from roomrank.operators import sparse as SP
 from roomrank.operators import stats as ST
 from roomrank.plans.common import impressions
-from roomrank.session import TableStore, default_store, scratch_path
+from roomrank.session import TableStore, scratch_path
 from roomrank.sources import text as TX
 
 log = logging.getLogger(__name__)
@@ -63,15 +65,17 @@ def split_feature_rows(rows: DataFrame, seed: int = S.SEED, train_share: float =
     return SA.split_by_rank(keyed, "rnd", lambda n: SA.train_test_sizes(n, train_share), ["train", "test"])
 
 
-def store_split_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
-    """Shuffled view rows with their split; shuffled, training and test tables stored."""
-    store = default_store(spark)
+def store_split_tables(spark: SparkSession, data_dir: str, seed: int = S.SEED, catalogue: Catalogue | None = None) -> DataFrame:
+    """Shuffled view rows with their split; shuffled, training and test tables published together as ``booking_split``."""
+    catalogue = catalogue or default_catalogue(spark)
+    store = catalogue.begin()
     view = P.feature_view(impressions(spark, data_dir))
     split = store.save(split_feature_rows(view, seed, store=store), "split")
     store.save(split.where(F.col("split") == "train").drop("split"), "train")
     store.save(split.where(F.col("split") == "test").drop("split"), "test")
     sizes = split.groupBy("split").count().collect()
     log.info("split sizes: %s", {r["split"]: r["count"] for r in sizes})
+    catalogue.publish("booking_split", store)
     return split
 
 
@@ -84,25 +88,29 @@ def split_sizes(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataF
     return total.unionByName(counts.select("split", F.col("rows").cast("long")))
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model of booking on the sparse feature rows, as ``(feature, weight)``."""
-    store = default_store(spark)
-    sparse = encode_sparse(spark, data_dir)
-    return store.save(L.train_logistic(sparse), "model")
+def train_logistic(spark: SparkSession, data_dir: str, catalogue: Catalogue | None = None) -> DataFrame:
+    """Logistic model of booking on the sparse feature rows, as ``(feature, weight)``; published as ``booking_model``."""
+    catalogue = catalogue or default_catalogue(spark)
+    store = catalogue.begin()
+    model = store.save(L.train_logistic(encode_sparse(spark, data_dir)), "model")
+    catalogue.publish("booking_model", store)
+    return model
 
 
 def _encode(rows: DataFrame) -> DataFrame:
     return SP.encode_sparse(rows, S.FEATURE_COLUMNS, S.LABEL, keep=ROW_KEYS)
 
 
-def booking_classifier(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
+def booking_classifier(spark: SparkSession, data_dir: str, seed: int = S.SEED, catalogue: Catalogue | None = None) -> DataFrame:
     """From the raw log to hold-out predictions of a logistic booking model.
 
     Steps: correlation screen table, feature view, sparse encoding, seeded
     80/20 split (tables stored), training on the training rows, scoring of
-    the test rows, accuracy report.
+    the test rows, accuracy report. All tables are published together as
+    ``booking_classifier``.
     """
-    store = default_store(spark)
+    catalogue = catalogue or default_catalogue(spark)
+    store = catalogue.begin()
     log_rows = impressions(spark, data_dir)
     store.save(ST.correlation_screen(log_rows.where(F.col("random_bool") == 0)), "correlation_screen")
     view = store.save(log_rows.where(F.col("random_bool") == 0).select(*ROW_KEYS, *S.FEATURE_VIEW_COLUMNS), "feature_view")
@@ -126,6 +134,7 @@ def booking_classifier(spark: SparkSession, data_dir: str, seed: int = S.SEED) -
     )
     report = store.save(M.accuracy(out), "accuracy")
     log.info("hold-out accuracy: %s", report.first().asDict())
+    catalogue.publish("booking_classifier", store)
     return out
 
 

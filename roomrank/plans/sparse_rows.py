@@ -12,7 +12,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.functions.columns import sigmoid
 from roomrank.operators import linear as L
 from roomrank.operators import sampling as SA
 from roomrank.operators import sparse as SP
@@ -76,28 +75,20 @@ def join_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.join_model_weights(long_rows, model).select("rowid", "feature", "value", "weight")
 
 
-def _weights(spark: SparkSession, data_dir: str) -> dict[int, float]:
-    # A sparse index can exceed the 18 known features; read every model row
-    # with a feature index in int range (one row per feature).
-    return L.model_weights(averaged_linear_model(spark, data_dir), 2**31 - 1)
-
-
 def sigmoid_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and probability per sparse row; NULL margin when no entry has a weight."""
-    rows = SP.add_bias(_rows(spark, data_dir))
-    margin = L.sparse_margin(_weights(spark, data_dir))
-    return rows.select("rowid", margin.alias("margin")).withColumn("probability", sigmoid(F.col("margin")))
+    scored = L.predict_rows(_rows(spark, data_dir), averaged_linear_model(spark, data_dir))
+    return scored.select("rowid", "margin", F.col("prob").alias("probability"))
 
 
 def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _rows(spark, data_dir)
-    return L.predict_sparse(rows, _weights(spark, data_dir)).select("rowid", "prob", "label")
+    return L.predict_rows(_rows(spark, data_dir), averaged_linear_model(spark, data_dir)).select("rowid", "prob", "label")
 
 
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """True label beside predicted class and probability, joined on rowid."""
     rows = _rows(spark, data_dir)
-    predicted = L.predict_sparse(rows, _weights(spark, data_dir))
+    predicted = L.predict_rows(rows, averaged_linear_model(spark, data_dir))
     return rows.select("rowid", F.col("label").alias("actual")).join(
         predicted.select("rowid", F.col("label").alias("predicted"), F.col("prob").alias("probability")), "rowid"
     )

@@ -565,6 +565,13 @@ FROM searches GROUP BY ALL
 """
 
 
+SHOWN_HOTELS = """
+SELECT srch_id, prop_id, min(date_time) AS first_shown, min(position) AS position,
+  max(CASE WHEN click_bool = 1 THEN 1 ELSE 0 END) AS clicked, max(CASE WHEN booking_bool = 1 THEN 1 ELSE 0 END) AS booked
+FROM impressions WHERE prop_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -627,5 +634,6 @@ def reference_sql() -> dict[str, str]:
         "stream_score_impressions": STREAM_SCORED_ROWS,
         "stream_global_mean_rating": GLOBAL_MEAN_RATING,
         "stream_destination_days": DESTINATION_DAYS,
+        "stream_shown_hotels": SHOWN_HOTELS,
         "stream_recommend_requests": TOP_UNSEEN_PER_REQUEST,
     }

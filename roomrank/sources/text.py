@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from roomrank import schema as S
 from roomrank.functions.columns import DOUBLE_PATTERN, shortest_decimal
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def read_lines(spark: SparkSession, path, file_col: str = "file", base: str | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def line_pattern(columns: Sequence[tuple[str, T.DataType]], null_tokens: Sequenc
     """One regex that accepts a line whose fields all have the right form."""
     import re
 
-    return "^" + re.escape(sep).join(_field_pattern(t, null_tokens, sep) for _, t in columns) + "$"
+    return "^" + re.escape(sep).join(_field_pattern(t, null_tokens, sep) for _, t in columns) + r"\z"
 
 
 def typed_field(text: Column, dtype: T.DataType, null_tokens: Sequence[str]) -> tuple[Column, Column]:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomrank import schema as S
+from roomrank.catalogue import Catalogue
 from roomrank.operators import factors as FX
 from roomrank.operators import linear as L
 from roomrank.operators import prepare as P
 from roomrank.session import FILES_PER_BATCH, read_if_there
+from roomrank.streaming.shown import read_shown_hotels
 
 
 def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -131,11 +133,14 @@ REQUEST_SCHEMA = T.StructType(
 
 
 def answer_requests(
-    spark: SparkSession, landing: str, impressions: DataFrame, model: FX.FactorModel,
+    spark: SparkSession, landing: str, catalogue: Catalogue, model: FX.FactorModel,
     target: str, checkpoint: str, default_k: int = S.DEFAULT_TOP_K, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer recommendation requests as they arrive, each exactly once.
 
+    What a search was shown comes from the stored table that
+    ``keep_shown_hotels`` publishes; a batch reads only the buckets of its searches.
+
     Requests are not windowed or watermarked, so late ones are answered like
     any other. Each batch writes its answers into ``batch=<id>``; a replayed
     batch rewrites that folder, so no request is answered twice.
@@ -143,7 +148,8 @@ def answer_requests(
     requests = _source(spark, landing, REQUEST_SCHEMA, files_per_batch)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        out = FX.recommend_requests(batch, impressions, model, default_k)
+        shown = read_shown_hotels(batch.sparkSession, catalogue, batch.select("srch_id"))
+        out = FX.recommend_requests(batch, shown, model, default_k)
         out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={batch_id}")
 
     _run(requests.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint))
