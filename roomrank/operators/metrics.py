@@ -157,6 +157,20 @@ def roc_auc(scored: DataFrame, score: str = "probability", actual: str = "actual
     return _auc_from_counts(_cumulative(score_counts(scored, score, actual, digits)))
 
 
+def roc_auc_by(scored: DataFrame, group: str, score: str = "probability", actual: str = "actual") -> DataFrame:
+    """``(group, auc)`` of every group, from one running sum over all of them; NULL where a class is missing."""
+    counts = scored.where(F.col(score).isNotNull()).groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(actual) == 1).alias("pos"), F.count_if(F.col(actual) == 0).alias("neg")
+    )
+    cum = prefix_sums(counts, [F.col(group).asc(), F.col("threshold").desc()], ["pos", "neg"])
+    above = F.col("pos_cum") - F.col("pos")  # includes all positives of earlier groups, which the group's least value is
+    found = cum.groupBy(group).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.min(above).alias("earlier"),
+        F.sum(F.col("neg") * (above + F.col("pos") * F.lit(0.5))).alias("pairs"),
+    )
+    return found.select(group, F.try_divide(F.col("pairs") - F.col("earlier") * F.col("N"), F.col("P").cast("double") * F.col("N")).alias("auc"))
+
+
 def approx_roc_auc(scored: DataFrame, margin: str = "margin", actual: str = "actual", step: float = 1e-3, clamp: float = 40.0) -> DataFrame:
     """AUC from score bins: one aggregation into at most 2*clamp/step+1 bins.
 

@@ -19,6 +19,7 @@ from roomrank.operators import linear as L
 from roomrank.operators import metrics as M
 from roomrank.operators import prepare as P
 from roomrank.operators import sampling as SA
+from roomrank.operators.penalty import cross_validate_lasso
 from roomrank.plans.common import glm_rows
 from roomrank.session import default_store, read_table, spread
 from roomrank.sources import text as TX
@@ -131,6 +132,19 @@ def lasso_classify(spark: SparkSession, data_dir: str, lam: float = S.LASSO_LAMB
         frame.unpersist()
 
 
+def choose_lasso_penalty(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = S.SEED) -> DataFrame:
+    """Held-out deviance of each penalty of the L1-penalised booking model, over random folds of equal size."""
+    keyed = SA.shuffle_key(glm_rows(spark, data_dir, S.LASSO_PREDICTORS), seed)
+    dealt = SA.split_by_rank(keyed, "rnd", lambda n: [n // folds + (k < n % folds) for k in range(folds)], [str(k) for k in range(folds)])
+    numbers = [F.col(c).cast("double").alias(c) for c in (S.LABEL, *S.LASSO_PREDICTORS)]
+    rows = spread(dealt.select(F.col("split").cast("int").alias("fold"), *numbers)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = cross_validate_lasso(rows, S.LABEL, S.LASSO_PREDICTORS, S.LASSO_PATH_STEPS, S.LASSO_PATH_MIN_RATIO)
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(found, "step int, lambda double, deviance double, se double, is_min boolean, is_1se boolean")
+
+
 def split_sampled(spark: SparkSession, data_dir: str, seed: int = S.SEED) -> DataFrame:
     """floor(0.8n) rows for training, then floor(0.2n) of the rest for testing."""
     rows = glm_rows(spark, data_dir)

@@ -565,6 +565,37 @@ FROM searches GROUP BY ALL
 """
 
 
+PRICE_BARGAINS = """
+WITH offers AS (
+  SELECT srch_id, prop_id, min(price_usd) AS price, min(date_time) AS moment
+  FROM impressions WHERE prop_id IS NOT NULL AND price_usd > 0 GROUP BY ALL
+), past AS (
+  SELECT *, count(*) OVER earlier AS prior_offers, avg(ln(price)) OVER earlier AS usual
+  FROM offers WINDOW earlier AS (PARTITION BY prop_id ORDER BY moment GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT srch_id, prop_id, price, count(*) OVER (PARTITION BY srch_id) AS hotels,
+  rank() OVER (PARTITION BY srch_id ORDER BY price) AS price_rank,
+  price / median(price) OVER (PARTITION BY srch_id) AS list_ratio, prior_offers, price / exp(usual) AS usual_ratio
+FROM past
+"""
+
+SIMILAR_HOTELS = """
+WITH counted AS (
+  SELECT guest_id, prop_id, rating FROM guest_ratings WHERE prop_id IS NOT NULL AND rating IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY guest_id, prop_id ORDER BY rated_at DESC, rating_id DESC) = 1
+), deviations AS (
+  SELECT guest_id, prop_id, round(rating - avg(rating) OVER (PARTITION BY guest_id), 9) AS off FROM counted
+), sizes AS (SELECT prop_id, sum(off * off) AS size FROM deviations GROUP BY ALL), pairs AS (
+  SELECT a.prop_id, b.prop_id AS similar_prop_id, sum(a.off * b.off) AS both_off, count(*) AS guests
+  FROM deviations a JOIN deviations b ON a.guest_id = b.guest_id AND a.prop_id <> b.prop_id GROUP BY ALL
+), scored AS (
+  SELECT p.prop_id, similar_prop_id, guests, CASE WHEN a.size * b.size > 0 THEN round(both_off / sqrt(a.size * b.size), 9) ELSE 0 END AS similarity
+  FROM pairs p JOIN sizes a ON p.prop_id = a.prop_id JOIN sizes b ON p.similar_prop_id = b.prop_id
+)
+SELECT prop_id, row_number() OVER (PARTITION BY prop_id ORDER BY similarity DESC, similar_prop_id) AS rank, similar_prop_id, similarity, guests
+FROM scored WHERE similarity > 0 QUALIFY rank <= 5
+"""
+
 SHOWN_HOTELS = """
 SELECT srch_id, prop_id, min(date_time) AS first_shown, min(position) AS position,
   max(CASE WHEN click_bool = 1 THEN 1 ELSE 0 END) AS clicked, max(CASE WHEN booking_bool = 1 THEN 1 ELSE 0 END) AS booked
@@ -635,5 +666,7 @@ def reference_sql() -> dict[str, str]:
         "stream_global_mean_rating": GLOBAL_MEAN_RATING,
         "stream_destination_days": DESTINATION_DAYS,
         "stream_shown_hotels": SHOWN_HOTELS,
+        "price_bargains": PRICE_BARGAINS,
+        "similar_hotels": SIMILAR_HOTELS,
         "stream_recommend_requests": TOP_UNSEEN_PER_REQUEST,
     }

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "impressions", "csv_lines", "libsvm_lines", "trainer_weights",
-    "trainer_user_factors", "trainer_item_factors", "rec_requests",
+    "trainer_user_factors", "trainer_item_factors", "rec_requests", "guest_ratings",
 )
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from roomrank.plans import classifier, glm, loading, ranking, recommender, scoring, sparse_rows
+from roomrank.plans import classifier, glm, loading, prices, ranking, recommender, scoring, similar, sparse_rows
 from roomrank.plans.sql import reference_sql
 
 JOBS = {
@@ -59,6 +59,8 @@ JOBS = {
     "evaluate_search_ranking": ranking.evaluate_search_ranking,
     "hotel_history_features": ranking.hotel_history_features,
     "recommend_cold_requests": ranking.recommend_cold_requests,
+    "price_bargains": prices.price_bargains,
+    "similar_hotels": similar.similar_hotels,
 }
 
 SQL = reference_sql()
@@ -80,6 +82,6 @@ def test_every_library_sql_entry_has_a_job():
     staged = {
         "holdout_complement", "load_sparse_rows_tsv", "overwrite_impressions_table", "append_impression_drops",
         "union_export_parts", "stream_load_impressions", "stream_score_impressions",
-        "stream_global_mean_rating", "stream_destination_days", "stream_recommend_requests",
+        "stream_global_mean_rating", "stream_destination_days", "stream_shown_hotels", "stream_recommend_requests",
     }
     assert set(SQL) - staged == set(JOBS)
