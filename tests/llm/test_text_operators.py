@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, against brute force, round trips and held-out rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -115,6 +116,42 @@ def test_short_lines_go_in_runs_or_when_many_documents_have_them(spark):
     assert found == {k: t if k in (0, 10, 12) else "second" if k == 11 else t.replace("All rights reserved.\n", "") for k, t, _, _ in rows}
 
 
+def test_closing_lines_of_different_snippets_stay(spark):
+    """Snippets made up for the test: only a chance line in common, however many there are."""
+    rows = [(k, f"def f{k}(x):\n{prose(500 + k, 8)}\nreturn x\n}}", "x", 1) for k in range(90)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {k: t for k, t, _, _ in rows}
+
+
+def test_cut_lines_equal_a_brute_force_alignment(spark):
+    """Documents of shared and own lines, some in another order; every pair is aligned by trying all series."""
+    draw, shared, texts = random.Random(8), [prose(700 + k, 6) for k in range(9)], []
+    for k in range(40):
+        lines = [prose(1000 + 20 * k + j, 6) for j in range(3)] + draw.sample(shared, 4)
+        draw.shuffle(lines)
+        texts.append(lines)
+    rows = [(k, "\n".join(lines), "x", 1) for k, lines in enumerate(texts)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        lines = texts[row["doc_id"]]
+        home = {x: min(k for k, other in enumerate(texts) if x in other) for x in lines}
+        least = most = 0
+        for earlier in set(home.values()) - {row["doc_id"]}:
+            theirs = [texts[earlier].index(x) for x in lines if home[x] == earlier]
+            series = max(n for n in range(1, len(theirs) + 1) for c in itertools.combinations(theirs, n) if list(c) == sorted(c))
+            least, most = least + series, most + len(theirs)
+        gone = [x for x in lines if x not in row["text"].split("\n")]
+        assert all(home[x] < row["doc_id"] for x in gone) and least <= len(gone) <= most
+
+
+def test_unrelated_documents_change_nothing(spark):
+    pair = [(1, f"top\n{prose(1, 9)}\nend", "x", 1), (2, f"{prose(2, 9)}\n{prose(1, 9)}\nend\nmore", "x", 1)]
+    more = pair + [(10 + k, f"{prose(50 + k, 9)}\nend\nmore", "x", 1) for k in range(60)]
+    few, many = ({r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()} for rows in (pair, more))
+    assert few[2] == many[2] == f"{prose(2, 9)}\nmore"
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(9, 60)
     rows = [*ODD, *((k, f"{prose(10 + k, 30 * k)} {shared} {prose(20 + k, 70)}", "x", 1) for k in range(6)), (8, prose(77, 500), "x", 1)]
