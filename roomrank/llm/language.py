@@ -11,6 +11,7 @@ when there was nothing to learn from.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,8 +30,6 @@ SYMBOLS = 64
 BREAK, OTHER = 0, SYMBOLS - 1
 #: Letters that are walked through at a time; a longer text starts a new phrase after so many.
 PIECE = 256
-#: Parts of a long text that a sample is taken from.
-PIECES = 5
 
 
 class LanguageModel(NamedTuple):
@@ -45,8 +44,8 @@ class LanguageModel(NamedTuple):
 
 def _symbol_table(texts: list[str]) -> np.ndarray:
     """The most frequent letters get symbols of their own, other letters share one."""
-    letters = Counter(c for text in texts for c in text if c.isalpha() and ord(c) < 0x10000)
-    table = np.fromiter((OTHER if chr(c).isalpha() else BREAK for c in range(0x10000)), np.uint8, 0x10000)
+    letters = Counter(c for text in texts for c in text if c.isalpha())
+    table = np.fromiter((OTHER if chr(c).isalpha() else BREAK for c in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
     for k, (letter, _) in enumerate(sorted(letters.items(), key=lambda x: (-x[1], x[0]))[: SYMBOLS - 2]):
         table[ord(letter)] = k + 1
     return table
@@ -55,7 +54,7 @@ def _symbol_table(texts: list[str]) -> np.ndarray:
 def _symbols(text: str, table: np.ndarray) -> np.ndarray:
     """The symbols of a text in lower case, with one break between words."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    found = table[np.minimum(points, 0xFFFF)]
+    found = table[points]
     kept = found != BREAK
     kept[1:] |= found[:-1] != BREAK
     return found[kept]
@@ -91,22 +90,19 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     return following
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 24, chars: int = 1500) -> LanguageModel:
-    """Learn from at most ``rows`` texts a language, up to ``chars`` characters of each.
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 24, usual_chars: int = 5000) -> LanguageModel:
+    """Learn from at most ``rows`` different texts a language, each taken whole.
 
-    The texts are different ones of lowest hash, so the choice doesn't depend on
-    partitions or copies. Of longer texts, evenly spread pieces are taken. The model takes at most ``512 * rows * chars`` bytes a language.
+    Texts of up to ``usual_chars`` characters come first, by hash, so the choice
+    doesn't depend on partitions or copies; if there are too few, the shortest
+    of the longer ones follow. The model takes at most 512 bytes a character.
     """
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0)).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text")
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.greatest(F.length(text_col), F.lit(usual_chars)).alias("size"), F.col(text_col).alias("text")
     )
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = usable.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
-    size = max(1, chars // PIECES)
-    gap = (F.length("text") - size) / max(1, PIECES - 1)
-    spread = F.concat_ws(" ", *[F.substring("text", (gap * k).cast("int") + 1, F.lit(size)) for k in range(PIECES)])
-    sample = F.when(F.length("text") <= chars, F.col("text")).otherwise(spread)
-    drawn = usable.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "place", sample.alias("text")).dropDuplicates(["lang", "place"])
+    order = Window.partitionBy("lang").orderBy("size", "hash")
+    chosen = usable.select("lang", "hash", "size").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows)
+    drawn = usable.drop("size").join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "place", "text").dropDuplicates(["lang", "place"])
     texts: dict[str, list[str]] = {}
     for row in drawn.orderBy("lang", "place").collect():
         texts.setdefault(row["lang"], []).append(row["text"].lower())

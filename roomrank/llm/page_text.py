@@ -56,6 +56,8 @@ FRAME_NAMES = set(
     "disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn such a name into a remark on the page, as in ``no-sidebar`` or ``has-comments``.
+REMARKS = {"no", "has", "with", "without"}
 ARTICLE_NAMES = {"article", "main", "post-content", "entry-content", "article-body", "articlebody"}
 
 
@@ -74,7 +76,10 @@ class Element:
     def is_frame(self) -> bool:
         if self.tag == "header":  # of the page; an article's own header holds its title
             return True
-        return self.tag in FRAME_TAGS or any(n in FRAME_NAMES or not FRAME_NAMES.isdisjoint(re.split("[-_]", n)) for n in self.names)
+        if self.tag in ("html", "body"):
+            return False
+        parts = [set(re.split("[-_]", n)) for n in self.names]
+        return self.tag in FRAME_TAGS or any(not FRAME_NAMES.isdisjoint(p) and REMARKS.isdisjoint(p) for p in parts)
 
     @property
     def is_article(self) -> bool:

@@ -236,6 +236,13 @@ def test_article_text_without_frame(spark):
     assert found == {**{k: f"T{k} <1>\na{k} b c\nd e" for k in range(6)}, 7: "", 8: ""}
 
 
+def test_remarks_in_class_names_hide_no_article(spark):
+    page = '<body class="no-sidebar"><nav>Menu</nav><article class="post has-comments"><p>Text {}</p></article><div class="sidebar">Links</div></body>'
+    rows = spark.createDataFrame([(k, "http://a.org", page.format(k)) for k in range(4)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in page_text.extract_articles(rows).collect()} == {k: f"Text {k}" for k in range(4)}
+    assert page_text.extract_articles(rows.limit(0)).count() == 0
+
+
 def test_rare_layouts_keep_their_articles(spark):
     usual = '<body><div class="post"><p>{0}</p><p>{1}</p></div></body>'
     rare = '<body><div class="post"><p>Read on</p></div><div class="story"><p>{0}</p><p>{1}</p></div></body>'
@@ -257,6 +264,14 @@ def test_language_samples_are_different_texts_from_end_to_end(spark):
     assert language.learn_languages(late).symbols[ord("z")] != language.OTHER
 
 
+def test_letters_of_every_plane_have_a_language(spark):
+    labelled = spark.createDataFrame([(prose(k, 20), "xx") for k in range(3)] + [("\U00020000\U00020001\U00020002 \U00020003", "yy")], "text string, lang string")
+    model = language.learn_languages(labelled)
+    docs = spark.createDataFrame([(1, "\U00020000\U00020001\U00020002"), (2, "\U0001F600 12"), (3, prose(1, 9)), (4, None)], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.detect_language(docs, model).collect()} == {1: "yy", 2: "und", 3: "xx", 4: "und"}
+    assert language.detect_language(docs.limit(0), model).count() == 0
+
+
 def test_words_in_other_scripts_are_told_apart():
     runs = toxicity.landmark_runs(["придурок", "βλάκας"])
     near = toxicity.kernel_values(["придурок", "придурки", "молочник", "θάλασσ"], runs)
