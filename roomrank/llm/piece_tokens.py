@@ -123,7 +123,7 @@ class PieceModel:
                 pair = before << 32 | piece
                 fit = fits.get(pair)
                 if fit is None:
-                    if len(fits) > 4 * REMEMBERED:
+                    if len(fits) > REMEMBERED:
                         fits.clear()
                     fit = fits[pair] = self._stay_apart(self.text[before], self.text[piece])
             if fit:
@@ -161,8 +161,9 @@ class PieceModel:
         return array("I", out).tobytes()
 
     def forget(self) -> None:
-        """Free the memory of remembered parts."""
+        """Free the memory of remembered parts and pairs."""
         self.known, self.earlier = {}, {}
+        self.fits.clear()
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end, as little-endian unsigned 32-bit integers."""
