@@ -565,6 +565,25 @@ FROM searches GROUP BY ALL
 """
 
 
+NEWEST_MONTH_RATINGS = """
+WITH offers AS (SELECT *, substr(date_time, 1, 7) AS month FROM impressions WHERE prop_id IS NOT NULL),
+newest AS (SELECT max(month) AS month FROM offers),
+scale AS (
+  SELECT avg(prop_location_score2) AS location, nullif(stddev_pop(prop_location_score2), 0) AS location_sd,
+         avg(prop_review_score) AS review, nullif(stddev_pop(prop_review_score), 0) AS review_sd,
+         avg(promotional_flag) AS promotion, nullif(stddev_pop(promotional_flag), 0) AS promotion_sd,
+         avg(prop_starrating) AS stars, nullif(stddev_pop(prop_starrating), 0) AS stars_sd
+  FROM offers WHERE month < (SELECT month FROM newest)
+)
+SELECT srch_id, prop_id,
+  4.0 * (coalesce(prop_location_score2, location) - location) / location_sd
+  + 2.0 * (coalesce(promotional_flag, promotion) - promotion) / promotion_sd
+  + (coalesce(prop_review_score, review) - review) / review_sd
+  + (coalesce(prop_starrating, stars) - stars) / stars_sd AS rating
+FROM offers CROSS JOIN scale WHERE month = (SELECT month FROM newest)
+"""
+
+
 PRICE_BARGAINS = """
 WITH offers AS (
   SELECT srch_id, prop_id, min(price_usd) AS price, min(date_time) AS moment
@@ -667,6 +686,7 @@ def reference_sql() -> dict[str, str]:
         "stream_destination_days": DESTINATION_DAYS,
         "stream_shown_hotels": SHOWN_HOTELS,
         "price_bargains": PRICE_BARGAINS,
+        "rate_newest_month": NEWEST_MONTH_RATINGS,
         "similar_hotels": SIMILAR_HOTELS,
         "stream_recommend_requests": TOP_UNSEEN_PER_REQUEST,
     }

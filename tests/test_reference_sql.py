@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from roomrank.plans import classifier, glm, loading, prices, ranking, recommender, scoring, similar, sparse_rows
+from roomrank.plans import classifier, glm, loading, prices, ranking, recommender, scaling, scoring, similar, sparse_rows
 from roomrank.plans.sql import reference_sql
 
 JOBS = {
@@ -60,6 +60,7 @@ JOBS = {
     "hotel_history_features": ranking.hotel_history_features,
     "recommend_cold_requests": ranking.recommend_cold_requests,
     "price_bargains": prices.price_bargains,
+    "rate_newest_month": scaling.rate_newest_month,
     "similar_hotels": similar.similar_hotels,
 }
 
