@@ -14,6 +14,9 @@ Scale notes:
   so each task scores one user batch against one item block; the top k per
   user is kept inside each task (``WindowGroupLimit``) before the final
   per-user ranking, so only k rows per user and block are shuffled.
+* In a catalogue of several blocks, items are sorted by how high they can
+  score. Users first meet the top block; after that only blocks that can
+  still hold one of their k best.
 * A user's seen set is a subset of the catalogue, so it is bounded by the
   same size check as the broadcast item table.
 """
@@ -216,25 +219,86 @@ def _best_of_block(mu: float, rank: int):
     return run
 
 
+def _number(col: str) -> Column:
+    """A bias, with 0 for what is missing or no number."""
+    return F.coalesce(F.nanvl(F.col(col).cast("double"), F.lit(0.0)), F.lit(0.0))
+
+
+def _length(vector: str) -> Column:
+    squares = F.transform(vector, lambda v: F.coalesce(v.cast("double"), F.lit(0.0)) * F.coalesce(v.cast("double"), F.lit(0.0)))
+    return F.coalesce(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)), F.lit(0.0))
+
+
+def sorted_blocks(items: DataFrame, user_length: float, rows: int) -> DataFrame:
+    """Items with ``_item_block``: blocks of ``rows`` items, from 0 with those that score highest at best.
+
+    That is for users whose factors have the length ``user_length``.
+    """
+    from roomrank.operators.sampling import assign_row_ids
+
+    best = items.withColumn("_best", _number("Bi") + _length("Qi") * user_length)
+    placed = assign_row_ids(best, [F.col("_best").desc()], col="_place")
+    return placed.withColumn("_item_block", F.floor((F.col("_place") - 1) / rows).cast("int")).drop("_best", "_place")
+
+
+def blocks_in_reach(users: DataFrame, items: DataFrame, mu: float) -> DataFrame:
+    """Each user with every ``_item_block`` but the first whose items may score ``_reached`` or more.
+
+    No item scores above the block's largest bias plus the product of the
+    user's length and the block's longest factors. A NULL ``_reached`` keeps all blocks.
+    """
+    limits = items.groupBy("_item_block").agg(F.max(_number("Bi")).alias("_top_bias"), F.max(_length("Qi")).alias("_top_length"))
+    last = items.agg(F.max("_item_block")).first()[0]
+    if not last:
+        return users.where("false").withColumn("_item_block", F.lit(0))
+    parts = [F.lit(float(mu)), _number("Bu"), F.col("_top_bias"), _length("Pu") * F.col("_top_length")]
+    rounding = 1e-9 * sum((F.abs(p) for p in parts), F.lit(0.0))
+    met = users.withColumn("_item_block", F.explode(F.sequence(F.lit(1), F.lit(last)))).join(F.broadcast(limits), "_item_block")  # a row a block
+    return met.where(F.col("_reached").isNull() | (sum(parts, rounding) >= F.col("_reached"))).drop("_top_bias", "_top_length")
+
+
 def best_unseen(users: DataFrame, model: FactorModel, k_col: str, item_rows: int | None = None, user_rows: int | None = None) -> DataFrame:
     """Each user's k best unseen catalogue items: ``(srch_id, rank, prop_id, predicted)``.
 
     ``users`` holds srch_id, Pu, Bu, seen (array of prop_id) and the wanted
     count ``k_col``. Blocks of users meet blocks of items, and only a user's k
-    best of each block leave a task; the best of these are the answer. A NaN
-    bias counts as missing; items whose score is NaN are never recommended.
+    best of each block leave a task; the best of these are the answer. Blocks
+    that can't hold one of a user's k best are skipped. A NaN bias counts as
+    missing; items whose score is NaN are never recommended.
     """
+    from roomrank.session import work_dir
+
     rank = model.rank
     if rank is None:
         longest = [t.agg(F.max(F.size("factors"))).first()[0] or 0 for t in (model.users, model.items)]
         rank = max(0, *longest)
+    item_rows = item_rows or ITEM_BLOCK_ROWS
     users = users.select("srch_id", "Pu", "Bu", "seen", F.col(k_col).cast("int").alias("k"))
     items = model.items.select("prop_id", F.col("factors").alias("Qi"), F.col("bias").alias("Bi"))
-    users, items = in_blocks(users, items, item_rows, user_rows)
     keys = ["_user_block", "_item_block"]
-    of_blocks = users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(
-        _best_of_block(float(model.mu), rank), "srch_id bigint, k int, prop_id int, predicted double"
-    )
+
+    def scored(users: DataFrame, items: DataFrame) -> DataFrame:
+        return users.groupBy(*keys).cogroup(items.groupBy(*keys)).applyInPandas(
+            _best_of_block(float(model.mu), rank), "srch_id bigint, k int, prop_id int, predicted double"
+        )
+
+    if catalogue_size(model) <= item_rows:
+        of_blocks = scored(*in_blocks(users, items, item_rows, user_rows))
+    else:
+        work_dir(users.sparkSession)
+        user_blocks = max(1, -(-users.count() // (user_rows or USER_BLOCK_ROWS)))
+        users = users.withColumn("_user_block", F.pmod(F.xxhash64("srch_id"), F.lit(user_blocks)).cast("int")).checkpoint()
+        usual = users.agg(F.avg(F.nanvl(_length("Pu"), F.lit(0.0)))).first()[0] or 0.0
+        items = sorted_blocks(items, usual, item_rows).checkpoint()
+
+        def met(users: DataFrame) -> DataFrame:
+            wanted = users.select(*[F.col(c).alias(c) for c in keys]).distinct()  # aliases, as users and items meet again
+            return scored(users, items.join(maybe_broadcast(wanted), "_item_block"))
+
+        top = met(users.withColumn("_item_block", F.lit(0))).checkpoint()
+        reached = top.groupBy("srch_id").agg(F.when(F.count("*") >= F.max("k"), F.min("predicted")).alias("_reached"))
+        left = blocks_in_reach(users.join(reached, "srch_id", "left"), items, model.mu).drop("_reached")
+        of_blocks = top.unionByName(met(left))
     return top_k(of_blocks, "k").select("srch_id", "rank", "prop_id", "predicted")
 
 
