@@ -38,6 +38,14 @@ class Router(NamedTuple):
         odds = np.maximum(unit @ self.inner + self.inner_bias, 0) @ self.outer + self.outer_bias
         return np.argsort(-odds, axis=1, kind="stable")[:, :count]
 
+    def searched(self, vectors: np.ndarray, filled: np.ndarray, least: int) -> np.ndarray:
+        """Whether each vector's search takes in each partition: the likeliest ``probes``, and more until they hold ``least`` rows."""
+        order = self.partitions(vectors, len(filled))
+        before = np.cumsum(filled[order], axis=1) - filled[order]
+        taken = np.zeros(order.shape, bool)
+        np.put_along_axis(taken, order, (np.arange(len(filled)) < self.probes) | (before < least), axis=1)
+        return taken
+
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) of the vectors that take part, whatever their length."""
@@ -143,8 +151,12 @@ def learn_partitions(vectors: DataFrame, k: int, recall: float, sample: int = 50
     return router._replace(probes=needed_probes(router, unit, held_out, k, recall))
 
 
-def _blocks(router: Router, probes: int):
-    """Rows of each batch as one block a partition, of ids and vectors."""
+def _blocks(router: Router, filled: np.ndarray | None = None, least: int = 0):
+    """Rows of each batch as one block a partition, of ids and vectors.
+
+    Rows to store go to their likeliest partition. Queries, which come with the
+    number of rows ``filled`` into each partition, go to all that they search.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -152,8 +164,11 @@ def _blocks(router: Router, probes: int):
             if not len(rows):
                 continue
             ids, vectors = rows["id"].to_numpy(np.int64), np.stack(rows["vector"].to_numpy()).astype(float)
-            parts = router.partitions(vectors, probes)
-            found = [(int(p), (parts == p).any(axis=1)) for p in np.unique(parts)]
+            if filled is None:
+                home = router.partitions(vectors, 1)
+                found = [(int(p), home[:, 0] == p) for p in np.unique(home)]
+            else:
+                found = [(p, rows) for p, rows in enumerate(router.searched(vectors, filled, least).T) if rows.any()]
             yield pd.DataFrame({"part": [p for p, _ in found], "ids": [ids[m].tobytes() for _, m in found], "vectors": [vectors[m].tobytes() for _, m in found]})
 
     return run
@@ -183,7 +198,8 @@ def _nearest(k: int, size: int):
 def nearest_neighbours(table: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, recall: float = 0.95) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query, but itself.
 
-    Ties go to the smaller id. Equal ids count as one row.
+    Ties go to the smaller id. Equal ids count as one row. A query whose likeliest
+    partitions hold too few rows searches more of them, so it finds ``k`` where there are so many.
     """
     vectors = usable_vectors(table, id_col, vector_col)
     empty = "query_id long, vec_id long, score double"
@@ -192,8 +208,11 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, id_col: str = "vec_
         found = table.sparkSession.createDataFrame([], empty)
     else:
         kind = "part int, ids binary, vectors binary"
-        stored = vectors.mapInPandas(_blocks(router, 1), kind)
-        asked = usable_vectors(queries, id_col, vector_col).mapInPandas(_blocks(router, router.probes), kind)
+        stored = vectors.mapInPandas(_blocks(router), kind)
+        filled = np.zeros(len(router.outer_bias), np.int64)
+        for row in stored.groupBy("part").agg(F.sum(F.length("ids") / 8).alias("rows")).collect():  # a row a partition
+            filled[row["part"]] = row["rows"]
+        asked = usable_vectors(queries, id_col, vector_col).mapInPandas(_blocks(router, filled, k + 1), kind)  # one may be the query itself
         pairs = stored.join(asked.withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"}), "part").drop("part")
         found = pairs.mapInPandas(_nearest(k, router.size), empty).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

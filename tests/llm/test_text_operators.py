@@ -309,3 +309,10 @@ def test_nearest_vectors_recall(spark):
     assert np.mean([len(set(found[q]) & set(best[q])) / 5 for q in best]) >= 0.9
     few = table.where("vec_id < 3")
     assert nearest.nearest_neighbours(few, few).count() == 6 and nearest.nearest_neighbours(table.limit(0), few).count() == 0
+
+
+def test_searches_go_on_until_they_have_enough_rows():
+    router = nearest.Router(2, np.eye(2), np.zeros(2), np.array([[3.0, 2, 1, 0], [0, 1, 2, 3]]), np.zeros(4), probes=1)
+    vectors = np.array([[1.0, 0.0], [0.0, 1.0]])
+    assert router.searched(vectors, np.array([2, 0, 9, 9]), 6).tolist() == [[True, True, True, False], [False, False, False, True]]
+    assert router.searched(vectors, np.array([1, 1, 1, 1]), 6).all()
