@@ -6,7 +6,7 @@ pattern without alternatives, a union-free regular expression:
 elements on both sides stay, those on one side become optional, runs of alike
 elements become repeated groups, and texts that differ become slots. The
 pattern shows which part of the layout's pages holds the changing text; the rest
-is frame. Inside that part, elements that are no article by their tag or their
+is frame, whatever its length. Inside that part, elements that are no article by their tag or their
 class (menus, adverts, forms, comments and the like) are left out, and so are
 blocks that stay the same on every page where the layout marks no article.
 A page with a layout of its own is read by itself.
@@ -120,20 +120,24 @@ def _walk(root: Element, backwards: bool = False) -> list[Element]:
     return found[::-1] if backwards else found
 
 
-def merge(a: Element, b: Element, depth: int = 0) -> Element:
-    """The pattern that both match."""
-    out = Element(a.tag, a.names, a.text if a.text == b.text else None)
-    out.chars, out.pages = a.chars + b.chars, a.pages + b.pages
+def merge(a: Element, b: Element, depth: int = 0, one_page: bool = False) -> Element:
+    """The pattern that both match; of two elements of ``one_page`` it keeps both texts."""
+    if one_page:
+        text, pages = f"{a.text} {b.text}" if a.text and b.text else None, max(a.pages, b.pages)
+    else:
+        text, pages = a.text if a.text == b.text else None, a.pages + b.pages
+    out = Element(a.tag, a.names, text)
+    out.chars, out.pages = a.chars + b.chars, pages
     out.optional, out.repeated = a.optional or b.optional, a.repeated or b.repeated
     if depth > DEEPEST:
         return out
     left, right = fold(a.children), fold(b.children)
     if [x.key for x in left] == [x.key for x in right]:
-        out.children = [merge(x, y, depth + 1) for x, y in zip(left, right)]
+        out.children = [merge(x, y, depth + 1, one_page) for x, y in zip(left, right)]
         return out
     for how, i, j, k, m in SequenceMatcher(None, [x.key for x in left], [x.key for x in right], autojunk=False).get_opcodes():
         if how == "equal":
-            out.children += [merge(x, y, depth + 1) for x, y in zip(left[i:j], right[k:m])]
+            out.children += [merge(x, y, depth + 1, one_page) for x, y in zip(left[i:j], right[k:m])]
         else:
             for x in left[i:j] + right[k:m]:
                 x.optional = True
@@ -143,17 +147,22 @@ def merge(a: Element, b: Element, depth: int = 0) -> Element:
 
 def fold(children: list[Element]) -> list[Element]:
     """Turn runs of alike elements into repeated groups."""
-    out: list[Element] = []
+    runs: list[list[Element]] = []
     for child in children:
         if child.tag == "#" and not (child.text is None or child.text.strip()):
             continue
-        if out and out[-1].key == child.key:
-            pages = out[-1].pages
-            out[-1] = merge(out[-1], child) if child.tag != "#" else out[-1]
-            out[-1].pages, out[-1].repeated = pages, True
+        if runs and runs[-1][0].key == child.key:
+            runs[-1].append(child)
         else:
-            out.append(child)
-    return out
+            runs.append([child])
+    return [_group(run) if len(run) > 1 else run[0] for run in runs]
+
+
+def _group(run: list[Element]) -> Element:
+    while len(run) > 1:  # in pairs, as joined texts grow
+        run = [merge(*run[k : k + 2], one_page=True) if k + 1 < len(run) else run[k] for k in range(0, len(run), 2)]
+    run[0].repeated = True
+    return run[0]
 
 
 def expression(pattern: Element) -> str:
@@ -187,6 +196,18 @@ def main_part(pattern: Element) -> tuple[list[str], bool]:
         way, element = [*way, best.key], best
 
 
+def fixed_texts(pattern: Element) -> list[str]:
+    """The texts that every page has in the same place; they no longer count in ``chars``."""
+    found: set[str] = set()
+    for x in _walk(pattern, backwards=True):
+        if x.tag != "#":
+            x.chars = sum(c.chars for c in x.children)
+        elif x.text and x.pages == pattern.pages:
+            found.update(x.text.split())
+            x.chars = 0
+    return sorted(found)
+
+
 def _digest(text: str) -> str:
     return hashlib.blake2b(text.strip().encode("utf-8", "replace"), digest_size=8).hexdigest()
 
@@ -267,7 +288,11 @@ def _wrapper(group: pd.DataFrame) -> pd.DataFrame:
     for other in packed[1:]:
         pattern = merge(pattern, unpack(other))
     way, marked = main_part(pattern)
-    same = [] if marked or len(hashes) < 3 else sorted({x.text for x in _walk(pattern) if x.tag == "#" and x.text and x.pages == pattern.pages})
+    same: list[str] = []
+    if not marked and len(hashes) > 2:
+        same = fixed_texts(pattern)
+        if pattern.chars:
+            way, _ = main_part(pattern)
     return pd.DataFrame({"host": group["host"].iloc[:1], "layout": group["layout"].iloc[:1], "wrapper": [json.dumps({"way": way, "same": same})]})
 
 

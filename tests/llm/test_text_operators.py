@@ -251,6 +251,17 @@ def test_rare_layouts_keep_their_articles(spark):
     assert found == {k: f"{prose(k, 30)}\n{prose(100 + k, 30)}" for k in range(60)}
 
 
+def test_changing_text_is_the_article_where_no_name_tells(spark):
+    """Pages without telling tags or names, whose fixed parts are longer than their articles."""
+    terms = prose(900, 200)
+    page = "<body><div class=left><ul><li>Home</li><li>Rooms</li><li>Prices</li></ul></div><div class=mid><h2>{}</h2><p>{}</p><p>{}</p></div><div class=low><p>" + terms + "</p><p>Call us</p></div></body>"
+    texts = {k: (f"Title {k}", prose(k, 20), prose(100 + k, 25)) for k in range(9)}
+    rows = spark.createDataFrame([(k, "http://h.org/", page.format(*t)) for k, t in texts.items()], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_articles(rows).collect()}
+    assert found == {k: "\n".join(t) for k, t in texts.items()}
+    assert all(terms in page_text.article_text(page.format(*t), {}) for t in texts.values())
+
+
 def test_wrapper_expression():
     a, b = page_text.parse("<div><h1>A</h1><p>x<p>y</div>"), page_text.parse("<div><h1>B</h1><p>x</p><i>1</i></div>")
     assert page_text.expression(page_text.merge(a, b)) == "<page><div><h1>#</h1>(<p>#</p>)+(<i>1</i>)?</div></page>"
