@@ -344,6 +344,14 @@ def test_pairs_spread_over_blocks(spark):
     assert i.select("_user_block", "_item_block").distinct().count() == 25
 
 
+def test_pairs_with_few_items_are_formed_by_many_tasks_and_move_each_user_once(spark, monkeypatch):
+    monkeypatch.setattr(FX, "PAIRS_PER_TASK", 100)
+    users = spark.range(40).withColumnRenamed("id", "srch_id")
+    items = spark.range(30).select(F.col("id").cast("int").alias("prop_id"))
+    pairs = FX.blocked_pairs(users, items)
+    assert pairs.distinct().count() == 1200 and pairs.rdd.getNumPartitions() == 12
+
+
 def test_number_text_keeps_every_digit(spark):
     rng = random.Random(5)
     values = [1.2345678901234567e-4, 1e-20, -2.5e-7, 1.2345678901e7, 12345678.5, 1e22, 1.5e300, 5e-324, 0.1, -3.0]
