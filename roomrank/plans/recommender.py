@@ -18,7 +18,7 @@ from roomrank.operators import metrics as M
 from roomrank.operators import prepare as P
 from roomrank.operators import sampling as SA
 from roomrank.plans.common import impressions, rating_rows, trainer_factor_model
-from roomrank.session import TableStore, default_store, read_table
+from roomrank.session import TableStore, default_store, read_table, split_by
 
 log = logging.getLogger(__name__)
 
@@ -182,7 +182,9 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_scores(spark: SparkSession, data_dir: str, k: int = S.DEFAULT_TOP_K) -> DataFrame:
     """The k best distinct predictions per search among its rating rows."""
-    scored = predict_ratings(spark, data_dir).select("srch_id", "prop_id", "predicted").distinct()
+    ratings = rating_rows(spark, data_dir).select("srch_id", "prop_id")
+    ratings = split_by(ratings, "srch_id", rows=impressions(spark, data_dir).count())
+    scored = FX.predict_ratings(ratings, trainer_factor_model(spark, data_dir)).select("srch_id", "prop_id", "predicted").distinct()
     return FX.top_k(scored, k).select("srch_id", "rank", "prop_id", "predicted")
 
 

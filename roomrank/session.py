@@ -93,6 +93,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Rows that one task sorts or groups, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 1_000_000
+
+
+def split_by(df: DataFrame, *keys: str, rows: int, per_task: int | None = None) -> DataFrame:
+    """Deal a frame of about ``rows`` rows by ``keys`` to tasks of about ``per_task`` rows.
+
+    Spark sizes the tasks after a shuffle by compressed bytes, and rows that
+    compress well can be many times larger in memory. A frame that fits one
+    task is returned as it is.
+    """
+    per_task = per_task or ROWS_PER_TASK
+    if rows <= per_task:
+        return df
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // per_task)), *keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a frame over the cluster's cores when it has fewer partitions.
 
