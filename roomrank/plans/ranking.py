@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roomrank import schema as S
 from roomrank.operators import linear as L
 from roomrank.plans.common import averaged_linear_model, impressions
-from roomrank.session import TableStore, default_store, read_table
+from roomrank.session import TableStore, default_store, read_table, split_by
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +59,18 @@ def hotel_history_features(spark: SparkSession, data_dir: str, store: TableStore
     hotel that is shown everywhere never has more rows in one group than a
     day has seconds.
     """
-    showings = impressions(spark, data_dir).where("prop_id is not null").groupBy("srch_id", "prop_id").agg(
+    shown = impressions(spark, data_dir)
+    size = shown.count()
+    shown = shown.where("prop_id is not null").select("srch_id", "prop_id", "date_time", "click_bool", "booking_bool")
+    showings = split_by(shown, "srch_id", "prop_id", rows=size).groupBy("srch_id", "prop_id").agg(
         F.min("date_time").alias("date_time"),
         F.max((F.col("click_bool") == 1).cast("long")).alias("clicked"),
         F.max((F.col("booking_bool") == 1).cast("long")).alias("booked"),
     )
     counts = ["shown", "clicked", "booked"]
-    moments = showings.where("date_time is not null").groupBy("prop_id", "date_time").agg(F.count("*").alias("shown"), F.sum("clicked").alias("clicked"), F.sum("booked").alias("booked"))
-    moments = moments.withColumn("day", F.substring("date_time", 1, 10))
+    dated = split_by(showings.where("date_time is not null"), "prop_id", "date_time", rows=size)
+    moments = dated.groupBy("prop_id", "date_time").agg(F.count("*").alias("shown"), F.sum("clicked").alias("clicked"), F.sum("booked").alias("booked"))
+    moments = split_by(moments.withColumn("day", F.substring("date_time", 1, 10)), "prop_id", "day", rows=size)
 
     def before(rows: DataFrame, window, suffix: str) -> list:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +80,7 @@ def hotel_history_features(spark: SparkSession, data_dir: str, store: TableStore
     days = days.select("prop_id", "day", *before(days, Window.partitionBy("prop_id").orderBy("day"), "days"))
     seconds = moments.select("prop_id", "day", "date_time", *before(moments, Window.partitionBy("prop_id", "day").orderBy("date_time"), "today"))
     prior = seconds.join(days, ["prop_id", "day"]).select("prop_id", "date_time", *[(F.col(f"{c}_days") + F.col(f"{c}_today")).alias(f"prior_{c}") for c in counts])
-    found = showings.select("srch_id", "prop_id", "date_time").join(prior, ["prop_id", "date_time"], "left")
+    found = split_by(showings.select("srch_id", "prop_id", "date_time"), "prop_id", "date_time", rows=size).join(prior, ["prop_id", "date_time"], "left")
     features = found.select("srch_id", "prop_id", "date_time", *[F.coalesce(f"prior_{c}", F.lit(0)).cast("long").alias(f"prior_{c}") for c in counts])
     store = store or default_store(spark)
     log.info("hotel_history is stored under %s", store.root)

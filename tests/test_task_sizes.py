@@ -1,7 +1,7 @@
 """Tasks hold a bounded number of rows, however well these compress."""
 
 from roomrank import session
-from roomrank.plans import recommender
+from roomrank.plans import ranking, recommender
 
 
 def test_rows_are_dealt_by_their_number(spark):
@@ -19,3 +19,11 @@ def test_best_scores_are_found_in_bounded_tasks(spark, small, monkeypatch):
     found = recommender.top_k_scores(spark, small)
     assert sorted(map(tuple, found.collect())) == expected
     assert found.rdd.getNumPartitions() >= tasks
+
+
+def test_hotel_history_is_counted_in_bounded_tasks(spark, small, monkeypatch):
+    expected = sorted(map(tuple, ranking.hotel_history_features(spark, small).collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    found = ranking.hotel_history_features(spark, small)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert len(found.inputFiles()) > 10
