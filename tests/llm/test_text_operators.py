@@ -78,6 +78,22 @@ def test_blocks_of_a_product_link_across_but_not_inside():
     assert {frozenset((a < 2, b < 2)) for a, b in jaccard_join.multiply_blocks(sets, 75, 2)} == {frozenset((True, False))}
 
 
+def test_shingles_are_shuffled_once_and_groups_of_any_blocks_link_alike(spark, monkeypatch):
+    sets = spark.createDataFrame([(1, 2, [7, 8]), (2, 2, [8, 9]), (3, 1, [5])], "id long, n long, shingles array<long>")
+    cells = jaccard_join.shared_cells(sets)
+    assert sorted(map(tuple, cells.collect())) == [(1, 2, 2, 1), (2, 2, 2, 1)]
+    assert cells._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+    # Near copies made up for the test: each differs from the next by one word.
+    base = prose(9, 60).split()
+    docs = spark.createDataFrame([(k, " ".join(base[: 59 - k % 5] + [f"edit{k}"]), "x", 1) for k in range(60)], DOCS)
+    found = []
+    for rows in (2048, 8):
+        monkeypatch.setattr(jaccard_join, "ROW_BLOCK", rows)
+        found.append(sorted(map(tuple, jaccard_join.link_near_copies(docs).collect())))
+    assert found[0] == found[1] and {r[2] for r in found[0]} == {0}
+
+
 def test_leaks_equal_brute_force(spark):
     items = [(k, prose(k, 12 + 9 * k), 1) for k in range(8)] + [(50, None, 1), (51, "", 1), (52, "one two", 1)]
     rows = list(ODD)
