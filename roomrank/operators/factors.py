@@ -401,15 +401,12 @@ def train_factors(
 ) -> FactorModel:
     """Fit mu, user and item biases, then ALS factors on what the biases leave.
 
-    Spark's ALS has no bias terms, so the biases are grouped means and ALS
-    models the residual ``r - mu - bu - bi``. ALS needs 32-bit ids: search
-    ids are mapped to dense ints when any falls outside that range.
-    Repeated (user, item) pairs count as separate observations. Without
-    ``reg`` the penalty is the one of ``PENALTIES`` with the smallest error on a
-    tenth of the rows, held out by hash.
+    The biases are grouped means, and the factors model the residual
+    ``r - mu - bu - bi``. Repeated (user, item) pairs count as separate
+    observations. Without ``reg`` the penalty is the one of ``PENALTIES`` with
+    the smallest error on a tenth of the rows, held out by hash.
     """
-    from pyspark.ml.recommendation import ALS
-
+    from roomrank.operators.als import fit_factors
     from roomrank.session import work_dir
 
     work_dir(ratings.sparkSession)
@@ -427,52 +424,7 @@ def train_factors(
             (F.col("rating") - F.lit(mu) - F.coalesce(F.col("bi"), F.lit(0.0)) - F.coalesce(F.col("bu"), F.lit(0.0))).alias("resid"),
         )
     )
-    bounds = ratings.agg(F.min("srch_id"), F.max("srch_id")).first()
-    in_range = bounds[0] is None or (bounds[0] >= -(2**31) and bounds[1] < 2**31)
-    if in_range:
-        data = resid.withColumn("user", F.col("srch_id").cast("int"))
-        id_map = None
-    else:
-        from roomrank.operators.sampling import assign_row_ids
-
-        id_map = assign_row_ids(ratings.select("srch_id").distinct(), [F.col("srch_id").asc()], col="user", tiebreak=False)
-        id_map = id_map.withColumn("user", F.col("user").cast("int"))
-        data = resid.join(id_map, "srch_id")
-    data = data.select("user", "prop_id", "resid").checkpoint()
-    blocks = max(10, data.rdd.getNumPartitions())
-
-    def fit(rows: DataFrame, penalty: float):
-        return ALS(
-            rank=rank,
-            maxIter=iterations,
-            regParam=penalty,
-            userCol="user",
-            itemCol="prop_id",
-            ratingCol="resid",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            coldStartStrategy="nan",
-            seed=seed,
-            checkpointInterval=10,
-        ).fit(rows)
-
-    if reg is None:
-        held_out = F.pmod(F.xxhash64(F.lit(seed), "user", "prop_id"), F.lit(10)) == 0
-        errors = []
-        for penalty in PENALTIES:
-            tried = fit(data.where(~held_out), penalty).transform(data.where(held_out))
-            # A user or item without other rows gets no factors, which counts as 0.
-            error = tried.agg(F.avg((F.nanvl("prediction", F.lit(0.0)) - F.col("resid")) ** 2)).first()[0]
-            errors.append((float("inf") if error is None else error, penalty))
-        reg = min(errors)[1]
-    fitted = fit(data, reg)
-    uf = fitted.userFactors.select(F.col("id").alias("user"), F.col("features").alias("factors"))
-    if id_map is None:
-        uf = uf.select(F.col("user").cast("bigint").alias("srch_id"), "factors")
-    else:
-        uf = uf.join(id_map, "user").select("srch_id", "factors")
-    itf = fitted.itemFactors.select(F.col("id").alias("prop_id"), F.col("features").alias("factors"))
-    to_double = F.transform(F.col("factors"), lambda v: v.cast("double"))
-    users = users_b.join(uf, "srch_id", "left").select("srch_id", to_double.alias("factors"), F.col("bu").alias("bias"))
-    items = items_b.join(itf, "prop_id", "left").select("prop_id", to_double.alias("factors"), F.col("bi").alias("bias"))
+    uf, itf = fit_factors(resid, rank, iterations, PENALTIES if reg is None else (reg,), seed)
+    users = users_b.join(uf, "srch_id", "left").select("srch_id", "factors", F.col("bu").alias("bias"))
+    items = items_b.join(itf, "prop_id", "left").select("prop_id", "factors", F.col("bi").alias("bias"))
     return FactorModel(users, items, mu, rank)

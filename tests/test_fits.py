@@ -170,3 +170,39 @@ def test_factor_ids_outside_int_range_are_mapped(spark):
     ids = sorted(r["srch_id"] for r in model.users.collect())
     assert ids == [big + u for u in range(6)]
     assert all(r["factors"] is not None and len(r["factors"]) == 2 for r in model.users.collect())
+
+
+def test_linked_groups_are_fitted_alone_and_large_ones_alike(spark, monkeypatch):
+    from roomrank.operators import als
+
+    # Made-up ratings of three towns; no search shows hotels of two of them.
+    rng = np.random.default_rng(7)
+    rows = []
+    for town in range(3):
+        p, q = rng.normal(size=(40 + 60 * town, 2)), rng.normal(size=(15, 2))
+        rows += [(2**40 * town + s, 100 * town + int(h), float(p[s] @ q[h])) for s in range(len(p)) for h in rng.choice(15, 10)]
+    table = spark.createDataFrame(rows, "srch_id long, prop_id int, resid double").repartition(5)
+
+    def products():
+        searches, hotels = als.fit_factors(table, 2, 60, (0.01,), 31)
+        found = table.join(searches.withColumnRenamed("factors", "p"), "srch_id").join(hotels.withColumnRenamed("factors", "q"), "prop_id").toPandas()
+        assert len(found) == len(rows)
+        found["product"] = [np.dot(p, q) for p, q in zip(found["p"], found["q"])]
+        return found.sort_values(["srch_id", "prop_id"])
+
+    fits = []
+    monkeypatch.setattr(als._LargeGroups, "factors", lambda self, penalty, usual=als._LargeGroups.factors: fits.append(self.ratings) or usual(self, penalty))
+    alone = products()
+    assert not fits and (alone["product"] - alone["resid"]).abs().max() < 0.5
+    monkeypatch.setattr(als, "GROUP_RATINGS", 500)  # the two larger towns are now fitted over many tasks
+    assert np.allclose(products()["product"], alone["product"], atol=0.02) and fits == [2600]
+
+
+def test_sparse_groups_get_the_factors_of_full_ones():
+    from roomrank.operators import als
+
+    rng = np.random.default_rng(3)
+    search, hotel = rng.integers(0, 150, 2000), rng.integers(0, 40, 2000)
+    rating = rng.normal(size=2000)
+    full, sparse = (als.fit_group(search, hotel, rating, (151, 41), 3, 20, 0.1, 1, dense=cells) for cells in (10**6, 0))
+    assert np.allclose(full[0] @ full[1].T, sparse[0] @ sparse[1].T, atol=1e-8) and not full[0][150].any()
