@@ -5,9 +5,14 @@ number a feature and block travels, not one a row: even a feature that every
 row has is no hot key. Weights are a table split by feature, as are the
 gradients and search directions; only a few sums reach the driver.
 
-Training takes Newton steps, each solved by conjugate gradients with the
-Hessian's diagonal as preconditioner. One pass over the blocks gives the
-product of the Hessian with a direction.
+Where rows that have rare features in common lie together, only a few features
+are in more than one block. For given weights of these, each block finds the best
+weights of its own features by itself; what is left is a small problem in the
+shared weights, solved by Newton steps of one pass over the blocks each.
+
+With many shared features, training takes Newton steps over all weights, each
+solved by conjugate gradients with the Hessian's diagonal as preconditioner. One
+pass over the blocks gives the product of the Hessian with a direction.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ log = logging.getLogger(__name__)
 #: Rows of a block at most, and about as many as a task is worth starting for; entries that a feature has at least for its weight to be sent to all tasks.
 BLOCK_ROWS, TASK_ROWS = 100_000, 20_000
 FREQUENT_ENTRIES = 1_000_000
+#: Features in several blocks up to which each block solves its own features by itself, and the length of the gradient where it stops.
+SHARED_FEATURES, OWN_TOLERANCE = 200, 1e-5
 
 _BLOCK = "block long, features binary, row binary, place binary, value binary, n binary, k binary"
 
@@ -39,8 +46,7 @@ def _pack(batches):
     """The rows of a partition as blocks: entries by row and by place among the block's own features."""
     number, held, count = TaskContext.get().partitionId() << 32, [], 0
 
-    def block() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held)
+    def block(rows: pa.Table) -> pa.RecordBatch:
         sizes = rows["features"].combine_chunks().value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         entries = rows["features"].combine_chunks().flatten()
         features, place = np.unique(entries.field("feature").to_numpy(zero_copy_only=False), return_inverse=True)
@@ -53,10 +59,15 @@ def _pack(batches):
         held.append(batch)
         count += len(batch)
         if count >= BLOCK_ROWS:
-            yield block()
-            number, held, count = number + 1, [], 0
+            # Equal values of near stay in one block, if a block can hold them.
+            rows = pa.Table.from_batches(held)
+            near = rows["near"].to_numpy()
+            ends = np.flatnonzero(near[1:] != near[:-1]) + 1
+            end = int(ends[-1]) if len(ends) else len(rows)
+            yield block(rows.slice(0, end))
+            number, held, count = number + 1, rows.slice(end).to_batches(), len(rows) - end
     if count:
-        yield block()
+        yield block(pa.Table.from_batches(held))
 
 
 def _features_of(blocks):
@@ -110,9 +121,10 @@ class WideLogit:
     def __init__(self, rows: DataFrame, near: str | None = None):
         work_dir(rows.sparkSession)
         parts = max(1, rows.count() // TASK_ROWS)
-        rows = rows.repartition(parts, near) if near else rows.repartition(parts)
+        rows = rows.withColumn("near", F.xxhash64(near) if near else F.monotonically_increasing_id())
+        rows = rows.repartition(parts, "near").sortWithinPartitions("near") if near else rows.repartition(parts)
         entry = "transform(features, e -> named_struct('feature', cast(e.feature as bigint), 'value', cast(e.value as double))) as features"
-        packed = rows.selectExpr(entry, "cast(n as double) as n", "cast(k as double) as k").mapInArrow(_pack, _BLOCK)
+        packed = rows.selectExpr(entry, "cast(n as double) as n", "cast(k as double) as k", "near").mapInArrow(_pack, _BLOCK)
         # Written down, since a repeated task could deal the rows to blocks in another order.
         self.blocks = packed.checkpoint().repartition(parts, "block").persist(StorageLevel.MEMORY_AND_DISK)
         self.places = self.blocks.select("block", "features").mapInPandas(_features_of, "feature long, block long, place long").repartition(parts, "feature").persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,6 +144,129 @@ class WideLogit:
         self.blocks.unpersist()
 
 
+class _Block:
+    """A block's rows, with the features of its own apart from those that it shares with other blocks."""
+
+    def __init__(self, held: pd.Series, shared: np.ndarray):
+        features, row, place = (np.frombuffer(held[c], np.int64) for c in ("features", "row", "place"))
+        value, self.n, self.k, penalty, start = (np.frombuffer(held[c], np.float64) for c in ("value", "n", "k", "penalty", "w"))
+        own = ~np.isin(features, shared)
+        self.features, self.penalty, self.start = features[own], penalty[own], start[own]
+        here = own[place]
+        self.row, self.place, self.value = row[here], (np.cumsum(own) - 1)[place[here]], value[here]
+        cell = row[~here] * len(shared) + np.searchsorted(shared, features[place[~here]])
+        self.shared = np.bincount(cell, value[~here], len(self.n) * len(shared)).reshape(len(self.n), len(shared))
+
+    def of_rows(self, v: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * v[self.place], len(self.n))
+
+    def of_features(self, v: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(self.place, self.value**power * v[self.row], len(self.features))
+
+    def solve(self, right: np.ndarray, spread: np.ndarray, diagonal: np.ndarray, exact: float, turns: int = 1000) -> np.ndarray:
+        """What the Hessian of the own features turns into ``right``, by conjugate gradients."""
+        x, r, p = np.zeros(len(right)), right, right / diagonal
+        first = rest = r @ p
+        for _ in range(turns):
+            if rest <= exact**2 * first:
+                break
+            u = self.of_features(spread * self.of_rows(p)) + self.penalty * p
+            a = rest / (p @ u)
+            x, r = x + a * p, r - a * u
+            left = r @ (r / diagonal)
+            p, rest = r / diagonal + left / rest * p, left
+        return x
+
+    def fit(self, weights: np.ndarray, turns: int = 200) -> tuple[np.ndarray, ...]:
+        """The own features' best weights for those of the shared ones, their loss's slope, then each row's surplus and spread, and the Hessian's diagonal."""
+        given, w, x, step, fall = self.shared @ weights, self.start, np.zeros(len(self.start)), 1.0, 0.0
+        for _ in range(turns):
+            here = w + step * x
+            chance = 1 / (1 + np.exp(-np.clip(given + self.of_rows(here), -700, 700)))
+            surplus, spread = self.n * chance - self.k, self.n * chance * (1 - chance)
+            slope = self.of_features(surplus)
+            g = slope + self.penalty * here
+            if fall and g @ x > fall / 2:  # too far: half the step
+                step /= 2
+                continue
+            diagonal, length = np.maximum(self.of_features(spread, 2) + self.penalty, 1e-12), np.linalg.norm(g)
+            if length <= OWN_TOLERANCE:
+                return here, slope, surplus, spread, diagonal
+            w, x, step = here, self.solve(-g, spread, diagonal, min(0.1, length)), 1.0
+            fall = -g @ x
+        raise RuntimeError(f"the gradient of a block was still {length} after {turns} steps")
+
+
+def _with_start(block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+    sent = sent.sort_values("place")
+    return block.assign(penalty=[sent["penalty"].to_numpy(float).tobytes()] * len(block), w=[sent["w"].to_numpy(float).tobytes()] * len(block))
+
+
+def _shared_sums(shared: np.ndarray, weights: np.ndarray):
+    """Slope and curvature of the loss in the shared weights, while all other weights follow as their best."""
+
+    def run(frames):
+        slope, curvature = np.zeros(len(shared)), np.zeros((len(shared), len(shared)))
+        for frame in frames:
+            for _, held in frame.iterrows():
+                block = _Block(held, shared)
+                _, _, surplus, spread, diagonal = block.fit(weights)
+                slope += block.shared.T @ surplus
+                curvature += block.shared.T @ (spread[:, None] * block.shared)
+                mixed = np.array([block.of_features(spread * x) for x in block.shared.T])
+                curvature -= mixed @ np.array([block.solve(m, spread, diagonal, 0.01) for m in mixed]).T
+        found = np.concatenate([slope, curvature.ravel()])
+        yield pd.DataFrame({"place": np.arange(len(found)), "value": found})
+
+    return run
+
+
+def _own_weights(shared: np.ndarray, weights: np.ndarray):
+    def run(frames):
+        for frame in frames:
+            for _, held in frame.iterrows():
+                block = _Block(held, shared)
+                weight, slope, *_ = block.fit(weights)
+                yield pd.DataFrame({"feature": block.features, "weight": weight, "slope": slope})
+
+    return run
+
+
+def _fit_inside_blocks(data: WideLogit, start: DataFrame, shared: list, tolerance: float, newton_steps: int) -> DataFrame:
+    """As ``fit_wide``, for the few features ``shared`` (feature, penalty, w) that lie in several blocks."""
+    spark, path = start.sparkSession, scratch_path(start.sparkSession, "weights")
+    shared = sorted(shared)
+    ids, penalty, w = np.array([r[0] for r in shared], np.int64), np.array([r[1] for r in shared], float), np.array([r[2] for r in shared], float)
+    sent = data.places.join(start, "feature").select("block", "place", "penalty", "w")
+    blocks = data.blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInPandas(_with_start, f"{_BLOCK}, penalty binary, w binary").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        slope, x, step, fall, length = np.zeros(len(ids)), np.zeros(len(ids)), 1.0, 0.0, 0.0
+        for turn in range(newton_steps if len(ids) else 0):
+            here = w + step * x
+            sums = blocks.mapInPandas(_shared_sums(ids, here), "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+            found = np.array([r["value"] for r in sorted(sums.collect())])
+            slope, curvature = found[: len(ids)], found[len(ids) :].reshape(len(ids), -1)
+            g = slope + penalty * here
+            length = np.linalg.norm(g)
+            log.info("newton step %d: gradient %.3g", turn, length)
+            if length > tolerance / 2 and fall and g @ x > fall / 2:  # too far: half the step
+                step /= 2
+                continue
+            w = here
+            if length <= tolerance / 2:
+                break
+            x, step = np.linalg.solve((curvature + curvature.T) / 2 + np.diag(penalty + 1e-12), -g), 1.0
+            fall = -g @ x
+        else:
+            if len(ids):
+                raise RuntimeError(f"the gradient was still {length} after {newton_steps} steps")
+        schema = "feature long, weight double, slope double"
+        blocks.mapInPandas(_own_weights(ids, w), schema).write.parquet(path)
+    finally:
+        blocks.unpersist()
+    return spark.read.schema(schema).parquet(path).unionByName(spark.createDataFrame([(int(f), float(a), float(b)) for f, a, b in zip(ids, w, slope)], schema))
+
+
 def _keep(vectors: DataFrame, **sums: Column) -> tuple[DataFrame, dict[str, float]]:
     """Store a table of vectors and add up expressions of it in the same job."""
     spark, path, seen = vectors.sparkSession, scratch_path(vectors.sparkSession, "vectors"), Observation()
@@ -148,6 +283,9 @@ def fit_wide(data: WideLogit, start: DataFrame, tolerance: float = 3e-3, newton_
     error is raised. ``slope`` is the loss's own, without the penalty.
     """
     c = F.col
+    common = data.places.groupBy("feature").count().where("count > 1").join(start, "feature").select("feature", "penalty", "w").limit(SHARED_FEATURES + 1).collect()
+    if len(common) <= SHARED_FEATURES:
+        return _fit_inside_blocks(data, start, common, tolerance, newton_steps)
     state, step, fall = start.select("feature", "penalty", "w", F.lit(0.0).alias("x")), 1.0, 0.0
     for turn in range(newton_steps):
         here = state.withColumn("w", c("w") + step * c("x"))

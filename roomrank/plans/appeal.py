@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roomrank.catalogue import Catalogue, default_catalogue
 from roomrank.operators.wide import WideLogit, fit_wide
 from roomrank.plans.common import impressions
+from roomrank.session import default_store
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,7 @@ def hotel_appeal(spark: SparkSession, data_dir: str, catalogue: Catalogue | None
     log_rows = impressions(spark, data_dir).where("random_bool = 0 and prop_id is not null")
     booked = F.coalesce((F.col("booking_bool") == 1).cast("long"), F.lit(0))
     rows = log_rows.groupBy("position", "prop_id", "visitor_location_country_id").agg(F.count("*").alias("n"), F.sum(booked).alias("k"))
+    rows = default_store(spark).save(rows, "shown")
     place, hotel = F.concat(F.lit("position:"), "position"), F.concat(F.lit("hotel:"), "prop_id")
     names = F.array(F.lit("intercept"), place, hotel, F.concat(hotel, F.lit(",country:"), "visitor_location_country_id"))
     rows = rows.withColumn("names", names)
@@ -36,7 +38,7 @@ def hotel_appeal(spark: SparkSession, data_dir: str, catalogue: Catalogue | None
     if not hits or hits == total:
         return spark.createDataFrame([], _SCHEMA)
     features = rows.select("n", "k", F.explode("names").alias("name")).groupBy("name").agg(F.sum("n").alias("shown"), F.sum("k").alias("booked"))
-    features = features.withColumn("feature", F.xxhash64("name")).checkpoint()
+    features = default_store(spark).save(features.withColumn("feature", F.xxhash64("name")), "features")
     if features.select("feature").distinct().count() < features.count():
         raise RuntimeError("two features have the same 64-bit hash")
     entries = F.transform("names", lambda name: F.struct(F.xxhash64(name).alias("feature"), F.lit(1.0).alias("value")))

@@ -57,6 +57,29 @@ def test_wide_fit_equals_a_dense_one(spark):
     assert set(weights) == set(exact) and max(abs(weights[f] - exact[f]) for f in exact) < 5e-3
 
 
+@pytest.mark.parametrize("shared", [200, 0])
+def test_rare_features_are_solved_inside_their_blocks(spark, monkeypatch, shared):
+    """Weights of features that one block has need not travel, if few others are shared; both ways reach the minimum."""
+    monkeypatch.setattr(wide, "TASK_ROWS", 60)
+    monkeypatch.setattr(wide, "SHARED_FEATURES", shared)
+    passes = []
+    monkeypatch.setattr(wide.WideLogit, "sums", lambda *a, usual=wide.WideLogit.sums, **k: passes.append(1) or usual(*a, **k))
+    draw, rows = random.Random(2), []
+    for k in range(400):  # everyone has one of three places; one of 40 groups; and one of three parts of that group
+        group = draw.randrange(40)
+        entries = [(draw.choice([1, 2, 3]), 1.0), (100 + group, 2.0), (1000 + 3 * group + draw.randrange(3), 1.0)]
+        rows.append((k, int(draw.random() < (0.7 if group % 4 else 0.1)), entries, group))
+    table = spark.createDataFrame(rows, ROWS + ", grp int").selectExpr("array_append(features, struct(0 as feature, 1.0d as value)) as features", "1.0d as n", "double(label) as k", "grp")
+    data = wide.WideLogit(table, near="grp")
+    start = data.features().select("feature", F.when(F.col("feature") == 0, 0.0).otherwise(1.0).alias("penalty"), F.lit(0.0).alias("w"))
+    found = {r["feature"]: r for r in wide.fit_wide(data, start).collect()}
+    data.close()
+    exact = ridge_solution([r[:3] for r in rows])
+    assert set(found) == set(exact) and max(abs(found[f]["weight"] - exact[f]) for f in exact) < 5e-3
+    assert all(abs(r["slope"] + (f > 0) * r["weight"]) < 5e-3 for f, r in found.items())
+    assert bool(passes) == (shared == 0)
+
+
 def test_large_models_score_like_small_ones(spark):
     rows = list(made_up_rows(300, 40)) + [(1000, 0, []), (1001, 0, None), (1002, 1, [(999, 1.0)])]
     table = spark.createDataFrame(rows, ROWS)
