@@ -21,7 +21,7 @@ from roomrank.operators import prepare as P
 from roomrank.operators import sampling as SA
 from roomrank.operators.penalty import cross_validate_lasso
 from roomrank.plans.common import glm_rows
-from roomrank.session import default_store, read_table, spread
+from roomrank.session import ROWS_PER_TASK, default_store, read_table, spread
 from roomrank.sources import text as TX
 
 log = logging.getLogger(__name__)
@@ -134,10 +134,12 @@ def lasso_classify(spark: SparkSession, data_dir: str, lam: float = S.LASSO_LAMB
 
 def choose_lasso_penalty(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = S.SEED) -> DataFrame:
     """Held-out deviance of each penalty of the L1-penalised booking model, over random folds of equal size."""
-    keyed = SA.shuffle_key(glm_rows(spark, data_dir, S.LASSO_PREDICTORS), seed)
+    # Stored, as the split looks at the key many times for each row.
+    keyed = default_store(spark).save(SA.shuffle_key(glm_rows(spark, data_dir, S.LASSO_PREDICTORS), seed), "keyed")
     dealt = SA.split_by_rank(keyed, "rnd", lambda n: [n // folds + (k < n % folds) for k in range(folds)], [str(k) for k in range(folds)])
     numbers = [F.col(c).cast("double").alias(c) for c in (S.LABEL, *S.LASSO_PREDICTORS)]
-    rows = spread(dealt.select(F.col("split").cast("int").alias("fold"), *numbers)).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-keyed.count() // ROWS_PER_TASK))
+    rows = dealt.select(F.col("split").cast("int").alias("fold"), *numbers).repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         found = cross_validate_lasso(rows, S.LABEL, S.LASSO_PREDICTORS, S.LASSO_PATH_STEPS, S.LASSO_PATH_MIN_RATIO)
     finally:

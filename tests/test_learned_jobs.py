@@ -49,6 +49,17 @@ def test_fits_of_all_folds_meet_the_conditions_of_a_minimum(spark):
         assert abs(found[step - 1][2] - total / 600) < 1e-6 and abs(found[step - 1][3] - np.std(means, ddof=1) / np.sqrt(3)) < 1e-6
 
 
+def test_few_passes_look_at_every_fold_apart(spark, monkeypatch):
+    """Coefficients of all folds' fits lie close together, so most passes need only one point for each penalty."""
+    points = []
+    monkeypatch.setattr(penalty, "_pass", lambda *a, usual=penalty._pass: points.append(len(a[4])) or usual(*a))
+    draw = np.random.default_rng(3)
+    x = draw.standard_normal((20_000, 2))
+    table = pd.DataFrame({"fold": np.arange(len(x)) % 5, "y": (draw.random(len(x)) < 1 / (1 + np.exp(2 - x[:, 0]))).astype(float), "a": x[:, 0], "b": x[:, 1]})
+    assert len(penalty.cross_validate_lasso(spark.createDataFrame(table).cache(), "y", ["a", "b"], steps=10)) == 10
+    assert points.count(1) >= 3 and 1 <= points.count(5) <= 3
+
+
 def test_penalty_needs_both_classes(spark):
     rows = spark.createDataFrame([(0, 1.0, 2.0), (1, 1.0, 3.0)], "fold int, y double, a double")
     assert penalty.cross_validate_lasso(rows, "y", ["a"]) == []
