@@ -406,25 +406,22 @@ def train_factors(
     observations. Without ``reg`` the penalty is the one of ``PENALTIES`` with
     the smallest error on a tenth of the rows, held out by hash.
     """
-    from roomrank.operators.als import fit_factors
-    from roomrank.session import work_dir
+    from roomrank.operators.als import fit_lists, rated_hotels
+    from roomrank.session import default_store, work_dir
 
     work_dir(ratings.sparkSession)
-    mu, items_b, users_b, _ = bias_model(ratings)
-    # One row per hotel and per search; checkpointed so the residuals and the
-    # final model tables read them instead of recomputing the grouped means.
+    mu, items_b, _, _ = bias_model(ratings)
+    # One row per hotel, checkpointed so that the grouped means aren't computed again.
     items_b = items_b.checkpoint()
-    users_b = users_b.checkpoint()
-    resid = (
-        ratings.join(maybe_broadcast(items_b), "prop_id", "left")
-        .join(users_b, "srch_id", "left")
-        .select(
-            "srch_id",
-            "prop_id",
-            (F.col("rating") - F.lit(mu) - F.coalesce(F.col("bi"), F.lit(0.0)) - F.coalesce(F.col("bu"), F.lit(0.0))).alias("resid"),
-        )
-    )
-    uf, itf = fit_factors(resid, rank, iterations, PENALTIES if reg is None else (reg,), seed)
+    left = (F.col("rating") - F.lit(mu) - F.coalesce(F.col("bi"), F.lit(0.0))).alias("left")
+    rows = ratings.join(maybe_broadcast(items_b), "prop_id", "left").select("srch_id", "prop_id", left)
+    # A search's bias and its list of hotels come from the same grouping, so each rating is shuffled once.
+    lists = rows.groupBy("srch_id").agg((F.sum("left") / F.count(F.lit(1))).alias("bu"), rated_hotels("left", seed).alias("rated"))
+    lists = default_store(ratings.sparkSession).save(lists, "lists")
+    users_b = lists.select("srch_id", "bu")
+    resid = F.transform("rated", lambda r: r.withField("rating", r["rating"] - F.col("bu")))
+    lists = lists.where("not isnan(bu)").select("srch_id", resid.alias("rated"))
+    uf, itf = fit_lists(lists, rank, iterations, PENALTIES if reg is None else (reg,), seed)
     users = users_b.join(uf, "srch_id", "left").select("srch_id", "factors", F.col("bu").alias("bias"))
     items = items_b.join(itf, "prop_id", "left").select("prop_id", "factors", F.col("bi").alias("bias"))
     return FactorModel(users, items, mu, rank)

@@ -198,6 +198,30 @@ def test_linked_groups_are_fitted_alone_and_large_ones_alike(spark, monkeypatch)
     assert np.allclose(products()["product"], alone["product"], atol=0.02) and fits == [2600]
 
 
+def test_parts_of_a_large_group_send_sums_and_find_the_same_factors(spark, monkeypatch):
+    from roomrank.operators import als
+
+    # Made-up ratings of one town, with a hotel that only one search shows.
+    rng = np.random.default_rng(5)
+    p, q = rng.normal(size=(150, 2)), rng.normal(size=(20, 2))
+    rows = [(s, int(h), float(p[s] @ q[h])) for s in range(150) for h in rng.choice(19, 10, replace=False)] + [(3, 19, 1.0)]
+    table = spark.createDataFrame(rows, "srch_id long, prop_id int, resid double")
+    monkeypatch.setattr(als, "GROUP_RATINGS", 500)
+    monkeypatch.setattr(als, "PART_RATINGS", (400, 1000))
+    monkeypatch.setattr(als, "HOTELS_AT_A_TIME", 8)
+    monkeypatch.setattr(als, "HOTEL_RATINGS", 10)
+    parts = []
+    monkeypatch.setattr(als._LargeGroups, "factors", lambda self, penalty, usual=als._LargeGroups.factors: parts.append((self.parts, self.slices, penalty)) or usual(self, penalty))
+    searches, hotels = (dict(t.collect()) for t in als.fit_factors(table, 2, 25, (0.01, 5.0), 31))
+    assert parts == [(4, 3, 0.01)] and len(searches) == 150 and len(hotels) == 20
+    search, hotel, rating = (np.array(c) for c in zip(*rows))
+    alone = als.fit_group(search, hotel, rating, (150, 20), 2, 25, 0.01, 1)
+    found = np.array([searches[s] for s in range(150)]) @ np.array([hotels[h] for h in range(20)]).T
+    # One rating leaves the direction of the last hotel open, so only that pair counts.
+    alone = alone[0] @ alone[1].T
+    assert np.allclose(found[:, :19], alone[:, :19], atol=0.02) and abs(found[3, 19] - alone[3, 19]) < 0.02
+
+
 def test_sparse_groups_get_the_factors_of_full_ones():
     from roomrank.operators import als
 
