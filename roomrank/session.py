@@ -27,10 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 FILES_PER_BATCH = 1000
 
 
-def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a Parquet table, or no rows if its folder does not exist yet; other errors are raised."""
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str, source: str = "parquet") -> DataFrame:
+    """Read a table, or no rows if its folder does not exist yet; other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.format(source).schema(schema).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -34,12 +34,17 @@ def _merge(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parts(spark: SparkSession, store: TableStore, before: int | None = None) -> DataFrame:
-    """All parts that count: of each bucket the last whole one and those behind it."""
-    parts = read_if_there(spark, store.path("parts"), _PART)
-    parts = parts if before is None else parts.where(F.col("batch") < before)
-    last = parts.where("whole = 1").groupBy("bucket").agg(F.max("batch").alias("since"))
-    return parts.join(F.broadcast(last), "bucket", "left").where("since is null or batch >= since")  # a row a bucket
+def _files(spark: SparkSession, store: TableStore) -> DataFrame:
+    """(batch, bucket, whole) of every stored file, from the names of its folders: a row a file, and none is opened."""
+    files = read_if_there(spark, store.path("parts"), "path string, modificationTime timestamp, length bigint, content binary", "binaryFile")
+    folders = r"/batch=(\d+)/bucket=(-?\d+)/whole=(\d)/[^/]*$"
+    return files.select(*[F.regexp_extract("path", folders, i).cast("bigint").alias(c) for i, c in enumerate(["batch", "bucket", "whole"], 1)])
+
+
+def _that_count(parts: DataFrame, files: DataFrame) -> DataFrame:
+    """Of each bucket the last whole part and those behind it."""
+    last = files.where("whole = 1").groupBy("bucket").agg(F.max("batch").alias("since"))
+    return parts.join(F.broadcast(last), "bucket", "left").where("since is null or batch >= since").drop("since")  # a row a bucket
 
 
 def keep_shown_hotels(spark: SparkSession, landing: str, catalogue: Catalogue, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -58,13 +63,14 @@ def keep_shown_hotels(spark: SparkSession, landing: str, catalogue: Catalogue, f
         def happened(flag: str) -> Column:
             return F.coalesce((F.col(flag) == 1).cast("int"), F.lit(0))
 
-        new = _merge(batch.where("srch_id is not null and prop_id is not null").select(
+        new = batch.where("srch_id is not null and prop_id is not null").select(
             "srch_id", "prop_id", F.col("date_time").alias("first_shown"), "position", happened("click_bool").alias("clicked"), happened("booking_bool").alias("booked")
-        )).withColumn("bucket", _bucket())
-        stored = _parts(batch.sparkSession, store, before=batch_id)
-        many = stored.select("bucket", "batch").distinct().groupBy("bucket").count().where(F.col("count") >= PARTS)
-        full = F.broadcast(many.join(new.select("bucket").distinct(), "bucket").select("bucket", F.lit(1).alias("whole")))
-        old = stored.drop("whole").join(full, "bucket").select(*new.columns)
+        )
+        files = _files(batch.sparkSession, store).where(F.col("batch") < batch_id)
+        many = _that_count(files, files).select("bucket", "batch").distinct().groupBy("bucket").count().where(F.col("count") >= PARTS)
+        full = F.broadcast(many.select("bucket", F.lit(1).alias("whole")))
+        stored = read_if_there(batch.sparkSession, store.path("parts"), _PART).where(F.col("batch") < batch_id)
+        old = _that_count(stored.drop("whole").join(full, "bucket"), files).select(*new.columns)
         rows = _merge(new.unionByName(old)).withColumn("bucket", _bucket()).join(full, "bucket", "left")
         rows.fillna(0, ["whole"]).repartition("bucket").write.mode("overwrite").partitionBy("bucket", "whole").parquet(store.path(f"parts/batch={batch_id}"))
 
@@ -75,7 +81,8 @@ def keep_shown_hotels(spark: SparkSession, landing: str, catalogue: Catalogue, f
 
 def read_shown_hotels(spark: SparkSession, catalogue: Catalogue, searches: DataFrame | None = None) -> DataFrame:
     """(srch_id, prop_id, first_shown, position, clicked, booked), of all searches or those of ``searches`` (srch_id)."""
-    parts = _parts(spark, catalogue.find(NAME))
+    store = catalogue.find(NAME)
+    parts = _that_count(read_if_there(spark, store.path("parts"), _PART), _files(spark, store))
     if searches is not None:
         buckets = [row[0] for row in searches.where("srch_id is not null").select(_bucket()).distinct().limit(NAMED_BUCKETS + 1).collect()]
         if len(buckets) <= NAMED_BUCKETS:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from roomrank import schema as S
 from roomrank.catalogue import Catalogue
@@ -151,3 +152,49 @@ def test_shown_hotels_after_many_small_arrivals(spark, small, shelf, tmp_path):
     some = rows.select("srch_id").distinct().limit(3)
     few = shown.read_shown_hotels(spark, shelf, some).toPandas()
     assert set(few["srch_id"]) <= {r[0] for r in some.collect()} and len(few) == sum(found.loc[s].shape[0] for s in set(few["srch_id"]))
+
+
+class RowsRead(StreamingQueryListener):
+    """Counts the rows that streams read, each as often as it is read."""
+
+    total = 0
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.total += event.progress.numInputRows
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+def test_shown_hotels_read_arriving_rows_once(spark, small, shelf, tmp_path):
+    landing, read = str(tmp_path / "landing"), RowsRead()
+    rows = read_table(spark, small, "impressions").select(*S.IMPRESSION_NAMES)
+    rows.repartition(3).write.parquet(landing)
+    spark.streams.addListener(read)
+    try:
+        shown.keep_shown_hotels(spark, landing, shelf, files_per_batch=1)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(read)
+    assert read.total == rows.count()
+
+
+def test_shown_hotels_of_odd_rows(spark, shelf, tmp_path):
+    """Rows made up for the test: the first arrival names no hotel, later ones lack values, repeat or have ids below 0."""
+    arrivals = [
+        [(None, 1, "2013-01-01 00:00:00", 1, 1, 1), (5, None, "2013-01-01 00:00:00", 1, 1, 1)],
+        [(5, 1, None, None, None, None), (-5, 1, "2013-01-02 00:00:00", 3, 0, 0), (-5, 1, "2013-01-02 00:00:00", 3, 0, 0)],
+        *[[(-5, 1, "2013-01-03 00:00:00", place, 1, None)] for place in range(10, 1, -1)],
+        [(20_005, 2, "", 4, 0, 1)],
+    ]
+    names = ["srch_id", "prop_id", "date_time", "position", "click_bool", "booking_bool"]
+    for rows in arrivals:
+        table = spark.createDataFrame(rows, "srch_id bigint, prop_id int, date_time string, position int, click_bool int, booking_bool int")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in S.IMPRESSION_SCHEMA.fields if f.name not in names]
+        table.select("*", *missing).select(*S.IMPRESSION_NAMES).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+    found = shown.keep_shown_hotels(spark, str(tmp_path / "landing"), shelf, files_per_batch=1)
+    assert sorted(map(tuple, found.collect())) == [(-5, 1, "2013-01-02 00:00:00", 2, 1, 0), (5, 1, None, None, 0, 0), (20_005, 2, "", 4, 0, 1)]
+    assert {row[0] for row in spark.read.parquet(shelf.find(shown.NAME).path("parts")).where("whole = 1").select("bucket").distinct().collect()} == {-1}
