hotel_history_features: shuffle each showing twice instead of up to eight times

Symptom: The job shuffled many times the size of its input, as counts for every hotel and second were joined back to the showings.
Evidence: Over 0.4 million log rows it wrote 61 MB of shuffled data and read the log 3 times. Its plan grouped the same showings anew for each of its branches.
Fix: Showings are grouped once by search and hotel and dealt once by hotel and day. Counts of the same day come from windows over the showings themselves, so only totals of a hotel's days are joined. The largest group is one hotel's showings of one day, and its window can spill.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1193 -> 675 s, shuffle 7.04 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.98 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 84 -> 80 MB; at 6 GB of input CPU 5172 -> 3136 s, shuffle 41.36 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 6.67 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 419 -> 403 MB; with hot keys, at 1 GB of input CPU 1261 -> 717 s, shuffle 6.12 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.86 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -55,33 +55,30 @@ def evaluate_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_history_features(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Each shown hotel's showings, clicks and bookings before that search; stored as ``hotel_history``.
 
-    Counts run over days, then over the seconds of a day, so that even a
-    hotel that is shown everywhere never has more rows in one group than a
-    day has seconds.
+    Earlier days count by their totals, the same day by its single showings.
+    A hotel that is shown everywhere so has no more rows in one group than a
+    day has searches.
     """
     shown = impressions(spark, data_dir)
     size = shown.count()
     shown = shown.where("prop_id is not null").select("srch_id", "prop_id", "date_time", "click_bool", "booking_bool")
     showings = split_by(shown, "srch_id", "prop_id", rows=size).groupBy("srch_id", "prop_id").agg(
         F.min("date_time").alias("date_time"),
-        F.max((F.col("click_bool") == 1).cast("long")).alias("clicked"),
-        F.max((F.col("booking_bool") == 1).cast("long")).alias("booked"),
+        F.coalesce(F.max((F.col("click_bool") == 1).cast("int")), F.lit(0)).alias("clicked"),
+        F.coalesce(F.max((F.col("booking_bool") == 1).cast("int")), F.lit(0)).alias("booked"),
+    ).withColumns({"shown": F.lit(1), "day": F.substring("date_time", 1, 10)})
+    counts, day = ["shown", "clicked", "booked"], ["prop_id", "day"]
+
+    totals = showings.where("day is not null").groupBy(*day).agg(*[F.sum(c).alias(c) for c in counts])
+    earlier = Window.partitionBy("prop_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = totals.select(*day, *[F.sum(c).over(earlier).alias(f"{c}_days") for c in counts])
+
+    until, same = Window.partitionBy(*day).orderBy("date_time"), Window.partitionBy(*day, "date_time")  # both with all of the same second
+    today = split_by(showings, *day, rows=size).select(
+        "srch_id", "date_time", *day, *[(F.sum(c).over(until) - F.sum(c).over(same)).alias(f"{c}_today") for c in counts]
     )
-    counts = ["shown", "clicked", "booked"]
-    dated = split_by(showings.where("date_time is not null"), "prop_id", "date_time", rows=size)
-    moments = dated.groupBy("prop_id", "date_time").agg(F.count("*").alias("shown"), F.sum("clicked").alias("clicked"), F.sum("booked").alias("booked"))
-    moments = split_by(moments.withColumn("day", F.substring("date_time", 1, 10)), "prop_id", "day", rows=size)
-
-    def before(rows: DataFrame, window, suffix: str) -> list:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_{suffix}") for c in counts]
-
-    days = moments.groupBy("prop_id", "day").agg(*[F.sum(c).alias(c) for c in counts])
-    days = days.select("prop_id", "day", *before(days, Window.partitionBy("prop_id").orderBy("day"), "days"))
-    seconds = moments.select("prop_id", "day", "date_time", *before(moments, Window.partitionBy("prop_id", "day").orderBy("date_time"), "today"))
-    prior = seconds.join(days, ["prop_id", "day"]).select("prop_id", "date_time", *[(F.col(f"{c}_days") + F.col(f"{c}_today")).alias(f"prior_{c}") for c in counts])
-    found = split_by(showings.select("srch_id", "prop_id", "date_time"), "prop_id", "date_time", rows=size).join(prior, ["prop_id", "date_time"], "left")
-    features = found.select("srch_id", "prop_id", "date_time", *[F.coalesce(f"prior_{c}", F.lit(0)).cast("long").alias(f"prior_{c}") for c in counts])
+    priors = [(F.coalesce(f"{c}_days", F.lit(0)) + F.col(f"{c}_today")).alias(f"prior_{c}") for c in counts]
+    features = today.join(days, day, "left").select("srch_id", "prop_id", "date_time", *priors)
     store = store or default_store(spark)
     log.info("hotel_history is stored under %s", store.root)
     return store.save(features.withColumn("booking_rate", F.try_divide("prior_booked", "prior_shown")), "hotel_history")

@@ -27,3 +27,34 @@ def test_hotel_history_is_counted_in_bounded_tasks(spark, small, monkeypatch):
     found = ranking.hotel_history_features(spark, small)
     assert sorted(map(tuple, found.collect())) == expected
     assert len(found.inputFiles()) > 10
+
+
+class PlanStore(session.TableStore):
+    """A store that also keeps the plan of the last table."""
+
+    def save(self, df, name):
+        self.plan = df._jdf.queryExecution().executedPlan().toString()
+        return super().save(df, name)
+
+
+def test_hotel_history_moves_each_showing_twice(spark, small, monkeypatch, tmp_path):
+    """By search and hotel, then by hotel and day; all else that moves is a row for a hotel and day."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    store = PlanStore(spark, str(tmp_path))
+    ranking.hotel_history_features(spark, small, store)
+    assert store.plan.count("REPARTITION_BY_NUM") == 3  # the first is planned twice and reused
+
+
+def test_hotel_history_of_odd_rows(spark, tmp_path):
+    """Rows made up for the test: repeats, equal seconds, and missing searches, hotels, dates and outcomes."""
+    rows = [
+        (1, 7, "2013-01-01 10:00:00", 1, 1), (1, 7, "2013-01-02 10:00:00", 0, 0), (2, 7, "2013-01-01 10:00:00", None, None),
+        (3, 7, "2013-01-01 10:00:01", 1, 0), (None, 7, "2013-01-03 00:00:00", 0, 1), (None, 7, "2013-01-03 00:00:00", 0, 1),
+        (4, 7, None, 1, 1), (5, 7, None, 1, 1), (6, 7, "2013-01-04 00:00:00", 0, 0), (6, None, "2013-01-01 10:00:00", 1, 1), (6, 8, "", 1, 1), (7, 8, "2013", 0, 0),
+    ]
+    spark.createDataFrame(rows, "srch_id bigint, prop_id int, date_time string, click_bool int, booking_bool int").write.parquet(str(tmp_path / "impressions.parquet"))
+    found = {(row[0], row[1]): tuple(row[3:6]) for row in ranking.hotel_history_features(spark, str(tmp_path)).collect()}
+    assert found == {
+        (1, 7): (0, 0, 0), (2, 7): (0, 0, 0), (3, 7): (2, 1, 1), (None, 7): (3, 2, 1), (6, 7): (4, 2, 2),
+        (4, 7): (0, 0, 0), (5, 7): (0, 0, 0), (6, 8): (0, 0, 0), (7, 8): (1, 1, 1),
+    }
